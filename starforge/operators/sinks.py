@@ -35,6 +35,7 @@ def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """
     (df.write.mode(mode).option("header", "true").option("quoteAll", "true")
      .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("emptyValue", "").csv(path))
     return path
 
