@@ -416,3 +416,41 @@ def load_incremental_star(spark: SparkSession, catalog: DataFrame, log: DataFram
 
 def new_root(spark: SparkSession, name: str) -> str:
     return run_folder(spark, name)
+
+
+# Reading raw song and log files -------------------------------------------------------------------
+
+SONG_FILE_SCHEMA = ("num_songs bigint, artist_id string, artist_latitude double, artist_longitude double, "
+                    "artist_location string, artist_name string, song_id string, title string, duration double, "
+                    "year bigint")
+LOG_FILE_TYPES = [("artist", "string"), ("auth", "string"), ("firstName", "string"), ("gender", "string"),
+                  ("itemInSession", "bigint"), ("lastName", "string"), ("length", "double"), ("level", "string"),
+                  ("location", "string"), ("method", "string"), ("page", "string"), ("registration", "double"),
+                  ("sessionId", "bigint"), ("song", "string"), ("status", "bigint"), ("ts", "bigint"),
+                  ("userAgent", "string"), ("userId", "string"), ("source_file", "string")]
+
+
+def read_song_json_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Song JSON files at any depth below ``root``, typed like the songs staging table.
+
+    ``source_file`` is each record's path relative to the root; non-JSON files are ignored.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+    from ..sources.files import read_json_tree
+    raw = read_json_tree(spark, root, _parse_datatype_string(SONG_FILE_SCHEMA), "source_file")
+    return raw.select("source_file", *[F.col(c).try_cast(t).alias(c) for c, t in STAGING_SONGS.columns])
+
+
+def read_log_csv_tree(spark: SparkSession, root: str, header_lines: int = 1) -> DataFrame:
+    """Quoted event CSV files at any depth, ``header_lines`` skipped per file, typed by position.
+
+    CSV cannot tell an empty text from NULL, so empty text fields are read as NULL.
+    ``source_file`` is each row's file path relative to the root.
+    """
+    from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+    from ..sources.files import read_csv_tree
+    fields = [(c, t) for c, t in LOG_FILE_TYPES if c != "source_file"]
+    schema = StructType([StructField(c, _parse_datatype_string(t)) for c, t in fields])
+    rows = read_csv_tree(spark, root, schema, header_lines, source_column="source_file")
+    return rows.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
+                         for c, t in fields], "source_file")

@@ -288,6 +288,17 @@ def run_daily_listeners_approx(spark: SparkSession, source_dir: str) -> DataFram
     return li.daily_listeners_approx(log)
 
 
+def run_backfill_log_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill every month of the log, out of order and with one month loaded twice."""
+    from ..streaming import backfill as bf
+    (log,) = _inputs(spark, source_dir, "activity_log")
+    months = bf.months_in_log(log)
+    target = f"{run_folder(spark, 'backfill_log_months')}/plays"
+    bf.backfill_months(spark, log, list(reversed(months[1:])), target)
+    bf.backfill_months(spark, log, months[:2], target)
+    return bf.read_backfill(spark, target)
+
+
 # Checks -------------------------------------------------------------------------------------------------
 
 INPUT_TABLES = ["song_catalog", "activity_log", "prior_users", "arrivals", "city_temperatures",
@@ -641,3 +652,11 @@ SELECT CAST({_UID} AS BIGINT) AS user_id, CAST(count(*) AS BIGINT) AS plays FROM
 WHERE page = 'NextSong' AND {_UID} IS NOT NULL AND {_UID} NOT IN (SELECT user_id FROM prior_users)
 GROUP BY 1
 """
+
+BACKFILL_LOG_MONTHS_SQL = f"""
+SELECT make_date(CAST(regexp_extract(source_file, '^log_data/([0-9]+)/', 1) AS INTEGER),
+                 CAST(regexp_extract(source_file, '^log_data/[0-9]+/([0-9]+)/', 1) AS INTEGER), 1) AS load_month,
+       {_MS} AS start_time, {_UID} AS user_id, level, sessionId AS session_id, itemInSession AS item_in_session,
+       song, artist, length, location, userAgent AS user_agent
+FROM activity_log WHERE page = 'NextSong'
+"""
