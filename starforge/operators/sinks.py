@@ -17,13 +17,23 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
-def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite") -> str:
+def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite",
+                      tasks: int | None = None) -> str:
     """Replace a table partitioned on ``columns``; NULL values get their own partition.
 
-    A rebalance on the partition columns gives each partition few files, and adaptive
-    execution splits a partition value that holds a large share of the rows.
+    By default a rebalance on the partition columns gives each partition few files, and
+    adaptive execution splits a partition value that holds a large share of the rows.
+    That suits few, large partitions (a fact by year and month).  A small table split
+    into very many partition values (songs by year and artist) is bound by the cost of
+    each file rather than by bytes, and adaptive execution would fold it into one task;
+    ``tasks`` then hashes the partition values over that many writer tasks instead, so
+    each value is still written by exactly one task.
     """
-    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
+    if tasks:
+        df = df.repartition(tasks, *columns)
+    else:
+        df = df.hint("rebalance", *columns)
+    df.write.mode(mode).partitionBy(*columns).parquet(path)
     return path
 
 

@@ -374,7 +374,9 @@ def load_warehouse_star(spark: SparkSession, catalog: DataFrame, log: DataFrame,
 def load_lake_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> dict[str, str]:
     """Write the five lake tables as Parquet, partitioned as the lake layout asks, replacing all."""
     paths = {n: f"{root}/{n}" for n in ("songs", "artists", "users", "time", "songplays")}
-    write_partitioned(dim_songs_distinct(catalog), paths["songs"], ["year", "artist_id"])
+    writers = max(spark.sparkContext.defaultParallelism,
+                  int(spark.conf.get("spark.sql.shuffle.partitions")))
+    write_partitioned(dim_songs_distinct(catalog), paths["songs"], ["year", "artist_id"], tasks=writers)
     write_parquet(dim_artists_distinct(catalog), paths["artists"])
     write_parquet(dim_users_distinct(log), paths["users"])
     write_partitioned(dim_time_lake(log), paths["time"], ["year", "month"])
