@@ -438,6 +438,20 @@ SELECT start_time, {_TIME_COLS}, strftime(start_time, '%a') AS weekday
 FROM (SELECT DISTINCT {_MS} AS start_time FROM activity_log WHERE page = 'NextSong')
 """
 
+# The lake's songplays without their open id: every distinct pairing of a play with a
+# catalogue song on exact title, artist name and duration.
+_LOG_NO_FILE = ", ".join(f"p.{c}" for c in mu.LOG_COLUMNS if c != "source_file")
+_SONG_NO_FILE = ", ".join(f"s.{c}" for c in mu.SONG_COLUMNS if c not in ("source_file", "line_in_file"))
+MUSIC_STAR_LAKE_ROWS_SQL = f"""
+SELECT {_MS} AS start_time, {_UID} AS user_id, level, song_id, artist_id, CAST(sessionId AS INTEGER) AS session_id,
+       location, userAgent AS user_agent, CAST(year({_MS}) AS INTEGER) AS year,
+       CAST(month({_MS}) AS INTEGER) AS month
+FROM (SELECT DISTINCT {_LOG_NO_FILE}, {_SONG_NO_FILE}
+      FROM activity_log p JOIN song_catalog s
+        ON p.song = s.title AND p.artist = s.artist_name AND p.length = s.duration
+      WHERE p.page = 'NextSong')
+"""
+
 SONG_FILES_FIRST_RECORD_SQL = """
 SELECT source_file, song_id, title, artist_id, artist_name, duration, CAST(year AS INTEGER) AS year
 FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_in_file, song_id, title, artist_id,
