@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_folder
+
 
 def _winner(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str] | None,
             pick) -> DataFrame:
@@ -39,14 +41,33 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def duplicates_after_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None,
-                           occurrence_col: str = "occurrence") -> DataFrame:
+                           occurrence_col: str = "occurrence", work_path: str | None = None) -> DataFrame:
     """Every row after the first of its key, numbered from 2 within the key.
 
-    Rows are ordered by ``order`` (default: the non-key columns in table order), NULLs first.
-    The window sorts each key's rows once; it is partitioned by the key, never global.
+    Rows are ordered by ``order`` (default: the non-key columns in table order), NULLs first;
+    NULL keys form groups of their own.  A window partitioned by the key would put all rows
+    of a hot key into one task, so instead the rows are range-partitioned on (key, order):
+    the sampled bounds split a hot key over several ranges, each holding a contiguous run of
+    its order.  Positions inside each range are stored once under ``work_path`` (default: a
+    new run folder), which fixes them against recomputation.  A count table with one row
+    per (key, range) then gives each range the number of the key's rows in earlier ranges.
     """
-    from pyspark.sql import Window
+    spark = df.sparkSession
+    keys = list(keys)
     order = list(order) if order is not None else [c for c in df.columns if c not in keys]
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return (df.withColumn(occurrence_col, F.row_number().over(w).cast("int"))
-            .where(F.col(occurrence_col) >= 2))
+    sort_cols = [F.col(c).asc_nulls_first() for c in [*keys, *order]]
+    ranged = (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    path = work_path or run_folder(spark, "duplicates")
+    ranged.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_pos", 33))
+    stats = stored.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_range").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*[f"_k{i}" for i in range(len(keys))]).orderBy("_range").rowsBetween(
+        Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    cond = [stored[k].eqNullSafe(stats[f"_k{i}"]) for i, k in enumerate(keys)] + [
+        stored["_range"] == stats["_range"]]
+    numbered = stored.join(stats, cond).withColumn(
+        occurrence_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+    return numbered.where(F.col(occurrence_col) >= 2).select(*df.columns, occurrence_col)

@@ -25,6 +25,30 @@ def test_duplicates_after_first(spark):
     assert [(r.v, r.occurrence) for r in rows] == [(1, 2), (2, 3)]
 
 
+def test_duplicates_after_first_with_hot_and_null_keys_matches_brute_force(spark, scratch):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        k = "hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{rnd.randrange(300)}")
+        rows.append((k, rnd.randrange(50), None if i % 11 == 0 else rnd.choice("xyz")))
+    df = spark.createDataFrame(rows, "k string, v int, w string").repartition(9)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = sorted((r.k or "", r.v, r.w or "", r.occurrence)
+                     for r in duplicates_after_first(df, ["k"], work_path=os.path.join(scratch, "d")).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    groups = {}
+    for k, v, w in rows:
+        groups.setdefault(k, []).append((v, w))
+    want = []
+    for k, members in groups.items():
+        members.sort(key=lambda t: (t[0], t[1] is not None, t[1] or ""))
+        want += [(k or "", v, w or "", n) for n, (v, w) in enumerate(members, 1) if n >= 2]
+    assert got == sorted(want)
+
+
 def test_sequential_ids_are_consecutive_in_order(spark, scratch):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("x")).repartition(13)
     out = sequential_ids(df, ["x"], "sid", 1, os.path.join(scratch, "seq")).collect()
