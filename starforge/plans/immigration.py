@@ -3,9 +3,10 @@
 Inputs are the raw arrival records (numbers stored as doubles), monthly city
 temperatures, the ';'-separated city demographics and the label-description file.
 Transforms take and return DataFrames; ``build_immigration_star`` stores the eight
-tables and checks them.  Code tables and demographics are fixed-size lookups (a few
-hundred to a few thousand rows whatever the data volume), so they are broadcast;
-arrivals and temperatures grow and are never broadcast.
+tables and checks them.  Code tables are fixed code lists (a few hundred rows whatever
+the data volume), so they are broadcast.  Every other join, demographics included, is
+left to adaptive execution, which broadcasts a side only when its measured size is
+under the threshold; arrivals and temperatures grow and are never hinted.
 """
 
 from __future__ import annotations
@@ -280,7 +281,7 @@ def arrivals_by_city_demographics(fact: DataFrame, city_codes: DataFrame, demogr
             .groupBy("city", "port_state")
             .agg(F.max("total_population").alias("total_population"), F.max("foreign_born").alias("foreign_born")))
     return (ports.join(labelled, "city_code")
-            .join(F.broadcast(demo), ["city", "port_state"], "left")
+            .join(demo, ["city", "port_state"], "left")
             .select("city_code", "city", "port_state", "arrivals", "total_population", "foreign_born"))
 
 
