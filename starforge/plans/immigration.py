@@ -237,6 +237,23 @@ def arrivals_by_mode_and_visa(fact: DataFrame) -> DataFrame:
                          "arrivals")
 
 
+def stay_length_by_visa_and_mode(fact: DataFrame) -> DataFrame:
+    """Length of stay in days (departure minus arrival date) per (travel mode, visa category).
+
+    ``departed`` counts rows with a departure date; the mean and longest stay use only
+    stays of zero days or more, and a departure before its arrival counts as invalid.
+    """
+    stay = F.datediff("departure_date", "arrival_date")
+    valid = F.when(stay >= 0, stay)
+    counts = fact.groupBy("i94_mode", "i94_visa").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count("departure_date").alias("departed"),
+        F.avg(valid).alias("avg_stay_days"), F.max(valid).cast("int").alias("max_stay_days"),
+        F.count_if(stay < 0).alias("invalid_stays"))
+    return counts.select("i94_mode", _map_label(F.col("i94_mode"), TRAVEL_MODES).alias("mode_label"),
+                         "i94_visa", _map_label(F.col("i94_visa"), VISA_CATEGORIES).alias("visa_label"),
+                         "arrivals", "departed", "avg_stay_days", "max_stay_days", "invalid_stays")
+
+
 def arrivals_by_residence_and_airline(fact: DataFrame, traveller: DataFrame, airline: DataFrame,
                                       country_codes: DataFrame) -> DataFrame:
     """Arrivals per (country of residence, airline) over the star joined on cic_id."""

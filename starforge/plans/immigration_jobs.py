@@ -104,6 +104,12 @@ def run_arrivals_by_mode_and_visa(spark: SparkSession, source_dir: str) -> DataF
     return im.arrivals_by_mode_and_visa(im.fact_immigration(arrivals))
 
 
+def run_stay_length_by_visa_and_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest stay per travel mode and visa category over the arrivals fact."""
+    (arrivals,) = _inputs(spark, source_dir, "arrivals")
+    return im.stay_length_by_visa_and_mode(im.fact_immigration(arrivals))
+
+
 def run_arrivals_by_residence_and_airline(spark: SparkSession, source_dir: str) -> DataFrame:
     arrivals, lines = _inputs(spark, source_dir, "arrivals", "label_file_lines")
     staged = im.stage_arrivals(arrivals)
@@ -283,6 +289,20 @@ SELECT i94_mode,
 FROM fact GROUP BY i94_mode, i94_visa
 """
 
+STAY_LENGTH_BY_VISA_AND_MODE_SQL = f"""
+WITH fact AS ({FACT_IMMIGRATION_SQL}), s AS (SELECT *, departure_date - arrival_date AS stay FROM fact)
+SELECT i94_mode,
+       CASE i94_mode WHEN 1 THEN 'Air' WHEN 2 THEN 'Sea' WHEN 3 THEN 'Land' WHEN 9 THEN 'Not reported' END
+         AS mode_label,
+       i94_visa,
+       CASE i94_visa WHEN 1 THEN 'Business' WHEN 2 THEN 'Pleasure' WHEN 3 THEN 'Student' END AS visa_label,
+       CAST(count(*) AS BIGINT) AS arrivals, CAST(count(departure_date) AS BIGINT) AS departed,
+       avg(CASE WHEN stay >= 0 THEN stay END) AS avg_stay_days,
+       CAST(max(CASE WHEN stay >= 0 THEN stay END) AS INTEGER) AS max_stay_days,
+       CAST(count(*) FILTER (WHERE stay < 0) AS BIGINT) AS invalid_stays
+FROM s GROUP BY i94_mode, i94_visa
+"""
+
 ARRIVALS_BY_RESIDENCE_AND_AIRLINE_SQL = f"""
 WITH fact AS ({FACT_IMMIGRATION_SQL}), trav AS ({DIM_TRAVELLER_SQL}), air AS ({DIM_AIRLINE_SQL}),
 codes AS ({CODE_TABLES_SQL}),

@@ -33,6 +33,19 @@ def plays_by_hour_and_level(log: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners"))
 
 
+def plays_by_weekday_and_level(log: DataFrame) -> DataFrame:
+    """Plays and distinct identified listeners per (UTC weekday, level); repeats count once.
+
+    ``weekday_number`` runs 1 (Monday) to 7 (Sunday) and ``weekday`` is its short name.
+    """
+    p = plays(log).distinct()
+    st = sf.epoch_millis("ts")
+    return p.groupBy((F.weekday(st) + 1).cast("int").alias("weekday_number"),
+                     F.date_format(st, "EEE").alias("weekday"), "level").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct(F.when(F.col("userId") != "", F.col("userId"))).alias("listeners"))
+
+
 def daily_listeners_approx(log: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct listeners per UTC day (HyperLogLog++, ~1% standard error)."""
     rows = log.where(F.col("userId") != "")

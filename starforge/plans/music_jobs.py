@@ -283,6 +283,11 @@ def run_plays_by_hour_and_level(spark: SparkSession, source_dir: str) -> DataFra
     return li.plays_by_hour_and_level(log)
 
 
+def run_plays_by_weekday_and_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    (log,) = _inputs(spark, source_dir, "activity_log")
+    return li.plays_by_weekday_and_level(log)
+
+
 def run_daily_listeners_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     (log,) = _inputs(spark, source_dir, "activity_log")
     return li.daily_listeners_approx(log)
@@ -621,6 +626,13 @@ SELECT CAST(hour({_MS}) AS INTEGER) AS hour, level, CAST(count(*) AS BIGINT) AS
 FROM (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong') GROUP BY 1, 2
 """
 
+PLAYS_BY_WEEKDAY_AND_LEVEL_SQL = f"""
+SELECT CAST(isodow({_MS}) AS INTEGER) AS weekday_number, strftime({_MS}, '%a') AS weekday, level,
+       CAST(count(*) AS BIGINT) AS plays,
+       CAST(count(DISTINCT CASE WHEN userId <> '' THEN userId END) AS BIGINT) AS listeners
+FROM (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong') GROUP BY 1, 2, 3
+"""
+
 CHECK_NOT_EMPTY_SQL = " UNION ALL ".join(
     f"SELECT CAST({i} AS INTEGER) AS position, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
     for i, t in enumerate(INPUT_TABLES, start=1))

@@ -24,6 +24,7 @@ CASES = {
     "arrivals_vs_foreign_born_per_city": (ij.run_arrivals_vs_foreign_born_per_city,
                                           ij.ARRIVALS_VS_FOREIGN_BORN_PER_CITY_SQL),
     "arrivals_by_mode_and_visa": (ij.run_arrivals_by_mode_and_visa, ij.ARRIVALS_BY_MODE_AND_VISA_SQL),
+    "stay_length_by_visa_and_mode": (ij.run_stay_length_by_visa_and_mode, ij.STAY_LENGTH_BY_VISA_AND_MODE_SQL),
     "arrivals_by_residence_and_airline": (ij.run_arrivals_by_residence_and_airline,
                                           ij.ARRIVALS_BY_RESIDENCE_AND_AIRLINE_SQL),
     "arrivals_vs_temperature_by_month": (ij.run_arrivals_vs_temperature_by_month,
@@ -64,6 +65,7 @@ CASES = {
     "event_tables_build": (mj.run_event_tables_build, mj.EVENT_TABLES_BUILD_SQL),
     "top_songs_by_plays": (mj.run_top_songs_by_plays, mj.TOP_SONGS_BY_PLAYS_SQL),
     "plays_by_hour_and_level": (mj.run_plays_by_hour_and_level, mj.PLAYS_BY_HOUR_AND_LEVEL_SQL),
+    "plays_by_weekday_and_level": (mj.run_plays_by_weekday_and_level, mj.PLAYS_BY_WEEKDAY_AND_LEVEL_SQL),
     "check_not_empty": (mj.run_check_not_empty, mj.CHECK_NOT_EMPTY_SQL),
     "check_sql_expected": (mj.run_check_sql_expected, mj.CHECK_SQL_EXPECTED_SQL),
     "check_unique_key": (mj.run_check_unique_key, mj.CHECK_UNIQUE_KEY_SQL),
