@@ -55,13 +55,8 @@ def backfill_months(spark: SparkSession, log: DataFrame, months: Iterable[dt.dat
     months = sorted(set(months))
     if not months:
         return target
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (month_rows(log, months).hint("rebalance", "load_month").write.mode("overwrite")
-         .partitionBy("load_month").parquet(target))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (month_rows(log, months).hint("rebalance", "load_month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_month").parquet(target))
     return target
 
 
