@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import functions as sf
-from .music import plays
+from .music import dim_songs_distinct, plays
 
 
 def top_songs_by_plays(log: DataFrame, catalog: DataFrame, k: int = 20) -> DataFrame:
@@ -51,3 +51,11 @@ def daily_listeners_approx(log: DataFrame, relative_error: float = 0.01) -> Data
     rows = log.where(F.col("userId") != "")
     return rows.groupBy(F.to_date(sf.epoch_millis("ts")).alias("day")).agg(
         F.approx_count_distinct("userId", relative_error).cast("double").alias("listeners_estimate"))
+
+
+def songs_per_artist_year(catalog: DataFrame) -> DataFrame:
+    """Songs (distinct song ids) and distinct titles per (artist_id, release year) of the
+    songs dimension.  Song records write an unknown year as 0; it stays a group of its own."""
+    songs = dim_songs_distinct(catalog)
+    return songs.groupBy("artist_id", "year").agg(
+        F.count_distinct("song_id").alias("songs"), F.count_distinct("title").alias("titles"))

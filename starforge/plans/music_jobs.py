@@ -288,6 +288,11 @@ def run_plays_by_weekday_and_level(spark: SparkSession, source_dir: str) -> Data
     return li.plays_by_weekday_and_level(log)
 
 
+def run_songs_per_artist_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    (catalog,) = _inputs(spark, source_dir, "song_catalog")
+    return li.songs_per_artist_year(catalog)
+
+
 def run_daily_listeners_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     (log,) = _inputs(spark, source_dir, "activity_log")
     return li.daily_listeners_approx(log)
@@ -633,6 +638,12 @@ SELECT CAST(isodow({_MS}) AS INTEGER) AS weekday_number, strftime({_MS}, '%a') A
 FROM (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong') GROUP BY 1, 2, 3
 """
 
+SONGS_PER_ARTIST_YEAR_SQL = f"""
+SELECT artist_id, year, CAST(count(DISTINCT song_id) AS BIGINT) AS songs,
+       CAST(count(DISTINCT title) AS BIGINT) AS titles
+FROM ({DIM_SONGS_DISTINCT_SQL}) GROUP BY artist_id, year
+"""
+
 CHECK_NOT_EMPTY_SQL = " UNION ALL ".join(
     f"SELECT CAST({i} AS INTEGER) AS position, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
     for i, t in enumerate(INPUT_TABLES, start=1))
