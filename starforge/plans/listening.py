@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import functions as sf
-from .music import dim_songs_distinct, plays
+from .music import dim_songs_distinct, listener_plays, plays
 
 
 def top_songs_by_plays(log: DataFrame, catalog: DataFrame, k: int = 20) -> DataFrame:
@@ -59,3 +59,19 @@ def songs_per_artist_year(catalog: DataFrame) -> DataFrame:
     songs = dim_songs_distinct(catalog)
     return songs.groupBy("artist_id", "year").agg(
         F.count_distinct("song_id").alias("songs"), F.count_distinct("title").alias("titles"))
+
+
+def sessions_per_user_day(log: DataFrame) -> DataFrame:
+    """Listening sessions per identified listener and UTC day of play.
+
+    Identical repeated log rows count once.  A session's span on a day runs from its first
+    to its last play of that day, so a session crossing midnight counts on both days.
+    Both aggregates are partial-then-final, so a very active listener is combined on the
+    map side rather than gathered into one task.
+    """
+    p = listener_plays(log.distinct())
+    per_session = p.groupBy("user_id", F.to_date(sf.epoch_millis("ts")).alias("day"), "sessionId").agg(
+        F.count(F.lit(1)).alias("_plays"), ((F.max("ts") - F.min("ts")) / F.lit(60000.0)).alias("_minutes"))
+    return per_session.groupBy("user_id", "day").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("_plays").alias("plays"),
+        F.avg("_minutes").alias("avg_session_minutes"), F.max("_minutes").alias("max_session_minutes"))

@@ -293,6 +293,11 @@ def run_songs_per_artist_year(spark: SparkSession, source_dir: str) -> DataFrame
     return li.songs_per_artist_year(catalog)
 
 
+def run_sessions_per_user_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    (log,) = _inputs(spark, source_dir, "activity_log")
+    return li.sessions_per_user_day(log)
+
+
 def run_daily_listeners_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     (log,) = _inputs(spark, source_dir, "activity_log")
     return li.daily_listeners_approx(log)
@@ -644,6 +649,17 @@ SELECT artist_id, year, CAST(count(DISTINCT song_id) AS BIGINT) AS songs,
 FROM ({DIM_SONGS_DISTINCT_SQL}) GROUP BY artist_id, year
 """
 
+SESSIONS_PER_USER_DAY_SQL = f"""
+WITH p AS (SELECT *, {_UID} AS user_id FROM (SELECT DISTINCT * FROM activity_log)
+           WHERE page = 'NextSong' AND {_UID} IS NOT NULL),
+s AS (SELECT user_id, CAST({_MS} AS DATE) AS day, sessionId, count(*) AS n,
+             (max(ts) - min(ts)) / 60000.0 AS minutes
+      FROM p GROUP BY 1, 2, 3)
+SELECT user_id, day, CAST(count(*) AS BIGINT) AS sessions, CAST(sum(n) AS BIGINT) AS plays,
+       avg(minutes) AS avg_session_minutes, max(minutes) AS max_session_minutes
+FROM s GROUP BY user_id, day
+"""
+
 CHECK_NOT_EMPTY_SQL = " UNION ALL ".join(
     f"SELECT CAST({i} AS INTEGER) AS position, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
     for i, t in enumerate(INPUT_TABLES, start=1))
