@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import functions as sf
+from ..operators.sequence import with_previous
 from .music import dim_songs_distinct, listener_plays, plays
 
 
@@ -75,3 +76,20 @@ def sessions_per_user_day(log: DataFrame) -> DataFrame:
     return per_session.groupBy("user_id", "day").agg(
         F.count(F.lit(1)).alias("sessions"), F.sum("_plays").alias("plays"),
         F.avg("_minutes").alias("avg_session_minutes"), F.max("_minutes").alias("max_session_minutes"))
+
+
+def level_changes_per_user(log: DataFrame) -> DataFrame:
+    """Each listener's moves between subscription levels, in play order.
+
+    Plays are ordered by (ts, sessionId, itemInSession, level); identical repeated rows
+    count once.  A change is a play whose level differs from the listener's previous
+    play.  One row per (user_id, from_level, to_level) with the number of such changes
+    and the first and last time one happened.
+    """
+    p = listener_plays(log.distinct()).select("user_id", "ts", "sessionId", "itemInSession", "level")
+    ordered = with_previous(p, ["user_id"], ["ts", "sessionId", "itemInSession", "level"], ["level"])
+    changes = ordered.where(F.col("previous_level").isNotNull() & (F.col("previous_level") != F.col("level")))
+    return changes.groupBy("user_id", F.col("previous_level").alias("from_level"),
+                           F.col("level").alias("to_level")).agg(
+        F.count(F.lit(1)).alias("changes"), F.min(sf.epoch_millis("ts")).alias("first_change_at"),
+        F.max(sf.epoch_millis("ts")).alias("last_change_at"))

@@ -298,6 +298,11 @@ def run_sessions_per_user_day(spark: SparkSession, source_dir: str) -> DataFrame
     return li.sessions_per_user_day(log)
 
 
+def run_level_changes_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    (log,) = _inputs(spark, source_dir, "activity_log")
+    return li.level_changes_per_user(log)
+
+
 def run_daily_listeners_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     (log,) = _inputs(spark, source_dir, "activity_log")
     return li.daily_listeners_approx(log)
@@ -660,6 +665,19 @@ SELECT user_id, day, CAST(count(*) AS BIGINT) AS sessions, CAST(sum(n) AS BIGINT
 FROM s GROUP BY user_id, day
 """
 
+LEVEL_CHANGES_PER_USER_SQL = f"""
+WITH p AS (SELECT *, {_UID} AS user_id FROM (SELECT DISTINCT * FROM activity_log)
+           WHERE page = 'NextSong' AND {_UID} IS NOT NULL),
+o AS (SELECT user_id, ts, level,
+             lag(level) OVER (PARTITION BY user_id ORDER BY ts NULLS FIRST, sessionId NULLS FIRST,
+                              itemInSession NULLS FIRST, level NULLS FIRST) AS from_level
+      FROM p)
+SELECT user_id, from_level, level AS to_level, CAST(count(*) AS BIGINT) AS changes,
+       min(make_timestamp(ts * 1000)) AS first_change_at, max(make_timestamp(ts * 1000)) AS last_change_at
+FROM o WHERE from_level IS NOT NULL AND from_level <> level
+GROUP BY user_id, from_level, level
+"""
+
 CHECK_NOT_EMPTY_SQL = " UNION ALL ".join(
     f"SELECT CAST({i} AS INTEGER) AS position, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}"
     for i, t in enumerate(INPUT_TABLES, start=1))

@@ -68,6 +68,7 @@ CASES = {
     "plays_by_weekday_and_level": (mj.run_plays_by_weekday_and_level, mj.PLAYS_BY_WEEKDAY_AND_LEVEL_SQL),
     "songs_per_artist_year": (mj.run_songs_per_artist_year, mj.SONGS_PER_ARTIST_YEAR_SQL),
     "sessions_per_user_day": (mj.run_sessions_per_user_day, mj.SESSIONS_PER_USER_DAY_SQL),
+    "level_changes_per_user": (mj.run_level_changes_per_user, mj.LEVEL_CHANGES_PER_USER_SQL),
     "check_not_empty": (mj.run_check_not_empty, mj.CHECK_NOT_EMPTY_SQL),
     "check_sql_expected": (mj.run_check_sql_expected, mj.CHECK_SQL_EXPECTED_SQL),
     "check_unique_key": (mj.run_check_unique_key, mj.CHECK_UNIQUE_KEY_SQL),

@@ -49,6 +49,29 @@ def test_duplicates_after_first_with_hot_and_null_keys_matches_brute_force(spark
     assert got == sorted(want)
 
 
+def test_with_previous_spreads_a_hot_key_and_matches_brute_force(spark, scratch):
+    import random
+
+    from starforge.operators.sequence import with_previous
+    rnd = random.Random(11)
+    rows = []
+    for i in range(4000):
+        k = 1 if i % 3 == 0 else (None if i % 19 == 0 else rnd.randrange(200))
+        rows.append((k, i, rnd.choice(["free", "paid", None])))
+    df = spark.createDataFrame(rows, "k int, t int, v string").repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        out = with_previous(df, ["k"], ["t"], ["v"], work_path=os.path.join(scratch, "p"))
+        got = sorted(((r.k, r.t, r.v, r.previous_v) for r in out.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    last, want = {}, []
+    for k, t, v in sorted(rows, key=lambda r: r[1]):
+        want.append((k, t, v, last[k][0] if k in last else None))
+        last[k] = (v,)
+    assert got == sorted(want, key=repr)
+
+
 def test_sequential_ids_are_consecutive_in_order(spark, scratch):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5000).alias("x")).repartition(13)
     out = sequential_ids(df, ["x"], "sid", 1, os.path.join(scratch, "seq")).collect()
