@@ -26,11 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.text_arrays import FOLDED_BYTES, PLAIN_WORD, slices
+from starforge.llm.token_bitmaps import flagged, token_bitmap
 from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
-#: Bits of the bitmap of benchmark shingles that every task gets (2 MB).
-BITMAP_BITS = 1 << 24
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -61,22 +60,6 @@ def passage_shingles(windows: DataFrame, shingle: int) -> DataFrame:
     return windows.select("passage").distinct().mapInArrow(run, "passage string, n int, size int, at int, token long")
 
 
-def token_bitmap(tokens: DataFrame) -> np.ndarray:
-    """Flags for the tokens' lowest bits; its size does not depend on how many there are."""
-    bit = F.col("token").bitwiseAND(BITMAP_BITS - 1) + 1
-    blocks = tokens.groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    flags = np.zeros(BITMAP_BITS, bool)
-    for block, bits in blocks:
-        at = (block - 1) << 15
-        flags[at:at + (1 << 15)] = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")[:1 << 15]
-    return np.packbits(flags)
-
-
-def _flagged(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & np.uint64(BITMAP_BITS - 1)
-    return (bitmap[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
-
-
 def _sizes(shingles: DataFrame) -> list[int]:
     """The shingle sizes in use, at most `shingle` different ones."""
     return sorted(r[0] for r in shingles.select("size").distinct().collect())
@@ -93,7 +76,7 @@ def token_frequencies(documents: DataFrame, shingles: DataFrame) -> DataFrame:
                 words = texts.words(PLAIN_WORD, FOLDED_BYTES)
                 for size in sizes:
                     hashes = words.windows(size)[1]
-                    token, seen = np.unique(hashes[_flagged(bitmap.value, hashes)], return_counts=True)
+                    token, seen = np.unique(hashes[flagged(bitmap.value, hashes)], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(seen)], ["token", "seen"])
 
     return documents.select("text").mapInArrow(run, "token long, seen long").groupBy("token").agg(F.sum("seen").alias("seen"))
@@ -119,7 +102,7 @@ def marked_places(documents: DataFrame, kept: DataFrame, window: int) -> DataFra
                 found = [[] for _ in range(high - low)]
                 for size in sizes:
                     first, hashes = words.windows(size)
-                    hit = _flagged(bitmap.value, hashes)
+                    hit = flagged(bitmap.value, hashes)
                     owner = np.searchsorted(words.offsets, first[hit], "right") - 1
                     for i, w, token in zip(owner, first[hit], hashes[hit].view(np.int64)):
                         a, b = max(words.offsets[i], w - window + 1), min(words.offsets[i + 1], w + window)

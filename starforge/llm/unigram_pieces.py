@@ -13,6 +13,7 @@ texts of any length are encoded alike, and all other columns are kept.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from starforge.llm.text_arrays import gathered, list_column, slices, span_hashes
+from starforge.session import read_input
 
 SPACE_MARK = "▁"
 #: How far below the lowest score a character outside the vocabulary lies.
@@ -286,3 +288,8 @@ def encoded_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     decoded = decode_pieces(encoded, vocabulary)
     return decoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
                           F.col("original").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def run_piece_encoding(spark, sf_dir: str) -> DataFrame:
+    """The pieces of every document, and whether they restore its text."""
+    return encoded_documents(read_input(spark, sf_dir, "documents"), read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
