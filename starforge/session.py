@@ -48,21 +48,22 @@ def build_session(master: str | None = None, app_name: str = "starforge",
 def prepare_session(spark: SparkSession) -> None:
     """Settings every job relies on: UTC timestamps and a checkpoint folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if base is None:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="starforge-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(base)
+    shared_folder(spark)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session's settings."""
-    prepare_session(spark)
-    return spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    """The folder the cluster shares for checkpoints.
+
+    That is ``spark.checkpoint.dir``, or else the context's own checkpoint folder.  Where neither
+    is set, a session with a local master gets a new temporary folder.
+    """
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        if base is None and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(base or tempfile.mkdtemp(prefix="starforge-"))
+    return (base or sc.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -14,7 +14,7 @@ def spark():
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     if s.conf.get("spark.checkpoint.dir", None) is None:
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starforge-test-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-test-"))
     yield s
 
 
