@@ -10,8 +10,10 @@ So every line gives off keys for its deletion variants, and lines that share a k
 within one edit.  The earliest line of a key is found by a grouped minimum: no pairs are
 formed, however many lines share a key.  Edit distance is checked once more on the texts.
 
-Variants are only made of lines that can have a neighbour.  One edit leaves the first or
+Variants are only made where a line can have a neighbour.  One edit leaves the first or
 the second half of a line as it is, so a line whose halves no other line has is done with.
+The others are compared without one short stretch after the other, and characters are
+deleted only in stretches outside which some other line is the same.
 
 Order is by doc_id (nulls first), then text, then place in the text.  A line goes if any
 earlier line of any document is within one edit, no matter whether that one stays.  Lines
@@ -21,14 +23,19 @@ not change.  Of repeated documents with one id the lines count once and stay in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.token_bitmaps import possible_members
 from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
 #: Shorter lines are too common in ordinary text to be taken for copies.
 MIN_CHARS = 20
+#: Characters in a stretch.
+STRETCH = 16
 
 
 def _place(doc_id: str = "doc_id") -> Column:
@@ -41,42 +48,56 @@ def document_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
             .where(F.length("line") >= min_chars))
 
 
-def half_keys(line: str = "line") -> Column:
-    """Hashes of the halves that a line shares with any line within one edit.
+def stretch_keys(width: Callable[[Column], Column], line: str = "line") -> Column:
+    """(key, longer, cut) for each stretch of a line: the key of what is left without it.
 
-    Halves are those of the longer line of a pair, so each line also gives those for a line one longer.
+    If one edit turns a line into another, they are equal outside the stretch with the edit.
+    Stretches are those of the longer line of a pair, so each line also has keys for a
+    neighbour that is one character longer; `longer` tells for which length a key is.
     """
-    def halves(longer: Column) -> list[Column]:
-        left = F.floor(longer / 2).cast("int")
-        right = longer - left
-        return [F.xxhash64(longer, F.lit("left"), F.left(F.col(line), left)), F.xxhash64(longer, F.lit("right"), F.right(F.col(line), right))]
-    return F.array(*halves(F.length(line)), *halves(F.length(line) + 1))
+    def keys(longer: Column) -> Column:
+        size = width(longer)
+        cuts = F.sequence(F.lit(0), F.greatest(longer - 1, F.lit(0)), size)
+        return F.transform(cuts, lambda cut: F.struct(
+            F.xxhash64(longer, cut, F.left(F.col(line), cut), F.right(F.col(line), F.greatest(longer - cut - size, F.lit(0)))).alias("key"),
+            longer.alias("longer"), cut.alias("cut")))
+    return F.concat(keys(F.length(line)), keys(F.length(line) + 1))
+
+
+def half(longer: Column) -> Column:
+    return F.greatest(F.ceil(longer / 2).cast("int"), F.lit(1))
 
 
-def lines_with_neighbours(first: DataFrame) -> DataFrame:
-    """(line_key) of the distinct lines that share a half with another one."""
-    keys = first.select("line_key", F.explode("halves").alias("half"))
-    shared = keys.groupBy("half").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low != high").select("half")
-    return keys.join(shared, "half", "left_semi").select("line_key").distinct()
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows whose key another line has too; keys has key and line_key."""
+    shared = keys.groupBy("key").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high")).where("low != high").select("key")
+    return keys.join(shared, "key", "left_semi")
 
 
 def deletion_variants(lines: DataFrame) -> DataFrame:
-    """(key, whole, line_key, first, line): a key for each way in which a line can meet a neighbour.
+    """(key, whole, line_key, first): a key for each way in which a line can meet a neighbour.
 
-    whole tells a line itself from the longer lines that become it by a deletion.
+    whole tells a line itself from the longer lines that become it by a deletion; it is null
+    for lines that meet by a substitution.  Characters are deleted where the line has a
+    stretch outside which another line is equal.
     """
-    places = F.sequence(F.lit(1), F.length("line"))
-    without = F.transform(places, lambda i: F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.length("line"))))
-    same_place = F.transform("without", lambda v, i: F.struct(F.xxhash64(i, v).alias("key"), F.lit(None).cast("boolean").alias("whole")))
-    shorter = F.transform(F.array_distinct("without"), lambda v: F.struct(F.xxhash64(v).alias("key"), F.lit(False).alias("whole")))
+    stretches = shared_keys(lines.select("line_key", F.explode(stretch_keys(lambda _: F.lit(STRETCH))).alias("s")).select("line_key", "s.*"))
+    found = lines.join(stretches.select("line_key", "longer", "cut").distinct(), "line_key")
+    same_length = F.col("longer") == F.length("line")
+    places = F.sequence(F.col("cut") + 1, F.least(F.col("cut") + STRETCH, F.length("line")))
+    def without(i: Column) -> Column:
+        return F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, F.length("line")))
+    deleted = F.flatten(F.transform(places, lambda i: F.array(
+        F.struct(F.xxhash64(i, without(i)).alias("key"), F.lit(None).cast("boolean").alias("whole")),
+        F.struct(F.xxhash64(without(i)).alias("key"), F.lit(False).alias("whole")))))
     itself = F.array(F.struct(F.xxhash64("line").alias("key"), F.lit(True).alias("whole")))
-    return (lines.withColumn("without", without).select("line_key", "first", F.explode(F.concat(same_place, shorter, itself)).alias("v"))
-            .select("v.key", "v.whole", "line_key", "first"))
+    return (found.select("line_key", "first", F.explode(F.when(same_length, deleted).otherwise(itself)).alias("v"))
+            .select("v.key", "v.whole", "line_key", "first").distinct())
 
 
 def near_repeats(lines: DataFrame) -> DataFrame:
     """(line_key) of the distinct lines with an earlier line within one edit; `lines` has line_key, first and line."""
-    variants = deletion_variants(lines)
+    variants = stored(deletion_variants(lines), "deletion-variants")
     at = F.struct("first", "line_key")
     earliest = variants.groupBy("key").agg(
         F.min(F.when(F.col("whole").isNull(), at)).alias("same_place"), F.min(F.when(F.col("whole"), at)).alias("itself"),
@@ -92,10 +113,11 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, text_key, staying): the places of the lines that no earlier line repeats, of documents with any."""
     lines = document_lines(documents, min_chars)
-    keyed = lines.select(F.xxhash64("line").alias("line_key"), _place().alias("first"), half_keys().alias("halves"))
+    keyed = lines.select(F.xxhash64("line").alias("line_key"), _place().alias("first"), stretch_keys(half)["key"].alias("halves"))
     first = stored(keyed.groupBy("line_key").agg(F.min("first").alias("first"), F.first("halves").alias("halves")), "distinct-lines")
-    neighbours = first.join(lines_with_neighbours(first), "line_key", "left_semi").select("line_key", "first")
-    texts = lines.withColumn("line_key", F.xxhash64("line")).join(
+    with_neighbour = shared_keys(first.select("line_key", F.explode("halves").alias("key"))).select("line_key").distinct()
+    neighbours = stored(first.join(with_neighbour, "line_key", "left_semi").select("line_key", "first"), "neighbouring-lines")
+    texts = possible_members(lines.withColumn("line_key", F.xxhash64("line")), neighbours, "line_key").join(
         neighbours.select("line_key", "first.*", "first"), ["line_key", "doc_id", "text_key", "line_no"]).select("line_key", "first", "line").dropDuplicates(["line_key"])
     near = near_repeats(stored(texts, "neighbouring-lines"))
     return (first.join(near, "line_key", "left_anti").select("first.*").groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("staying")))

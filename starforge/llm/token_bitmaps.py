@@ -29,3 +29,15 @@ def flagged(bitmap: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Which tokens may be in the bitmap."""
     bit = tokens & np.uint64(BITMAP_BITS - 1)
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+
+
+def possible_members(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Rows of df whose key may be among the members' keys, by column functions alone.
+
+    The bitmap is a table of at most BITMAP_BITS / 64 rows, so it can be broadcast whatever the number of members.
+    """
+    def word(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_word", F.shiftright(F.col(key).bitwiseAND(BITMAP_BITS - 1), 6))
+    place = F.col(key).bitwiseAND(63).cast("int")
+    bits = word(members.select(key)).groupBy("_word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_bits"))
+    return word(df).join(F.broadcast(bits), "_word").where(F.getbit("_bits", place) == 1).drop("_word", "_bits")
