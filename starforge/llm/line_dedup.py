@@ -23,8 +23,6 @@ not change.  Of repeated documents with one id the lines count once and stay in
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +46,7 @@ def document_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
             .where(F.length("line") >= min_chars))
 
 
-def stretch_keys(width: Callable[[Column], Column], line: str = "line") -> Column:
+def stretch_keys(line: str = "line") -> Column:
     """(key, longer, cut) for each stretch of a line: the key of what is left without it.
 
     If one edit turns a line into another, they are equal outside the stretch with the edit.
@@ -56,16 +54,19 @@ def stretch_keys(width: Callable[[Column], Column], line: str = "line") -> Colum
     neighbour that is one character longer; `longer` tells for which length a key is.
     """
     def keys(longer: Column) -> Column:
-        size = width(longer)
-        cuts = F.sequence(F.lit(0), F.greatest(longer - 1, F.lit(0)), size)
+        cuts = F.sequence(F.lit(0), F.greatest(longer - 1, F.lit(0)), F.lit(STRETCH))
         return F.transform(cuts, lambda cut: F.struct(
-            F.xxhash64(longer, cut, F.left(F.col(line), cut), F.right(F.col(line), F.greatest(longer - cut - size, F.lit(0)))).alias("key"),
+            F.xxhash64(longer, cut, F.left(F.col(line), cut), F.right(F.col(line), F.greatest(longer - cut - STRETCH, F.lit(0)))).alias("key"),
             longer.alias("longer"), cut.alias("cut")))
     return F.concat(keys(F.length(line)), keys(F.length(line) + 1))
 
 
-def half(longer: Column) -> Column:
-    return F.greatest(F.ceil(longer / 2).cast("int"), F.lit(1))
+def half_keys(line: str = "line") -> Column:
+    """The same for stretches of half a line, as plain expressions, which run faster on all the lines there are."""
+    def halves(longer: Column) -> list[Column]:
+        left = F.floor(longer / 2).cast("int")
+        return [F.xxhash64(longer, F.lit("left"), F.left(F.col(line), left)), F.xxhash64(longer, F.lit("right"), F.right(F.col(line), longer - left))]
+    return F.array(*halves(F.length(line)), *halves(F.length(line) + 1))
 
 
 def shared_keys(keys: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def deletion_variants(lines: DataFrame) -> DataFrame:
     for lines that meet by a substitution.  Characters are deleted where the line has a
     stretch outside which another line is equal.
     """
-    stretches = shared_keys(lines.select("line_key", F.explode(stretch_keys(lambda _: F.lit(STRETCH))).alias("s")).select("line_key", "s.*"))
+    stretches = shared_keys(stored(lines.select("line_key", F.explode(stretch_keys()).alias("s")).select("line_key", "s.*"), "line-stretches"))
     found = lines.join(stretches.select("line_key", "longer", "cut").distinct(), "line_key")
     same_length = F.col("longer") == F.length("line")
     places = F.sequence(F.col("cut") + 1, F.least(F.col("cut") + STRETCH, F.length("line")))
@@ -113,7 +114,7 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, text_key, staying): the places of the lines that no earlier line repeats, of documents with any."""
     lines = document_lines(documents, min_chars)
-    keyed = lines.select(F.xxhash64("line").alias("line_key"), _place().alias("first"), stretch_keys(half)["key"].alias("halves"))
+    keyed = lines.select(F.xxhash64("line").alias("line_key"), _place().alias("first"), half_keys().alias("halves"))
     first = stored(keyed.groupBy("line_key").agg(F.min("first").alias("first"), F.first("halves").alias("halves")), "distinct-lines")
     with_neighbour = shared_keys(first.select("line_key", F.explode("halves").alias("key"))).select("line_key").distinct()
     neighbours = stored(first.join(with_neighbour, "line_key", "left_semi").select("line_key", "first"), "neighbouring-lines")
