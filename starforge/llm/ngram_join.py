@@ -31,17 +31,19 @@ from pyspark.sql import functions as F
 
 from starforge.llm.linked_groups import linked_groups
 from starforge.llm.text_arrays import FOLDED_BYTES, Texts, list_column, mixed, slices
-from starforge.llm.token_bitmaps import flagged, token_bitmap
+from starforge.llm.token_bitmaps import flagged, possible_members, token_bitmap
 from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
 #: An n-gram seen so often is put last in the order.
-FREQUENT = 50
+FREQUENT = 12
 #: Bits of a set's signature, kept as 64-bit words.
-SIGNATURE_WORDS = 8
+SIGNATURE_WORDS = 16
+#: Enough of an n-gram's bits to find those that only one document has; fewer bits are less to move.
+SHORT_TOKEN = (1 << 40) - 1
 #: Sets within one branch of a tree differ in size by up to this factor.
 BRANCH_SPAN = 1.1
-NODES = "doc_id long, text_key long, node long, n int, first array<long>, signature array<long>"
+NODES = "doc_id long, text_key long, row_key long, node long, n int, first array<long>, signature array<long>"
 
 
 def _sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,8 +51,8 @@ def _sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words = texts.words(values=FOLDED_BYTES)
     first, hashes = words.shingles(size)
     owner = np.searchsorted(words.offsets, first, "right") - 1
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
+    for a, b in zip(ends := np.searchsorted(owner, np.arange(len(texts) + 1)), ends[1:]):
+        hashes[a:b].sort()
     fresh = np.ones(len(owner), bool)
     fresh[1:] = (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])
     owner, hashes = owner[fresh], hashes[fresh]
@@ -64,6 +66,20 @@ def _node_ids(owner: np.ndarray, hashes: np.ndarray, n: np.ndarray) -> np.ndarra
     return mixed(sums[ends[1:]] - sums[ends[:-1]] + n.astype(np.uint64)).view(np.int64)
 
 
+def _first_ngrams(owner: np.ndarray, hashes: np.ndarray, last: np.ndarray, n: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The first length[i] n-grams of each set i, those flagged as last behind the others."""
+    place = np.empty(len(owner), np.int64)
+    rare = np.bincount(owner[~last], minlength=len(n))
+    for flags, count, behind in ((~last, rare, 0), (last, n - rare, rare)):
+        begin = np.cumsum(count) - count
+        own = owner[flags]
+        place[flags] = np.arange(len(own)) - begin[own] + (behind[own] if count is not rare else 0)
+    chosen = place < length[owner]
+    out = np.empty(length.sum(), np.uint64)
+    out[(np.cumsum(length) - length)[owner[chosen]] + place[chosen]] = hashes[chosen]
+    return out
+
+
 def frequent_ngrams(documents: DataFrame, size: int) -> DataFrame:
     """(token) of n-grams that at least FREQUENT documents share, counted where a batch of documents repeats them."""
     def run(batches):
@@ -76,46 +92,41 @@ def frequent_ngrams(documents: DataFrame, size: int) -> DataFrame:
 
 
 def document_nodes(documents: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(doc_id, text_key, node, n, first, signature) of each document: its set's id and size, the n-grams to look under, a bitmap."""
+    """(doc_id, text_key, row_key, node, n, first, signature) of each document: its set's id and size, the n-grams to look under, a bitmap."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches):
         for batch in batches:
-            for low, high, texts in slices(batch.column(2)):
+            for low, high, texts in slices(batch.column(3)):
                 owner, hashes, n = _sets(texts, size)
                 node = _node_ids(owner, hashes, n)
                 signature = np.zeros((high - low, SIGNATURE_WORDS * 64), bool)
                 signature[owner, (hashes >> np.uint64(32)).astype(np.int64) % (SIGNATURE_WORDS * 64)] = True
                 signature = np.packbits(signature, axis=1).view(np.int64)
-                order = np.lexsort((flagged(frequent.value, hashes), owner))
-                at = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+                last = flagged(frequent.value, hashes)
                 length = np.where(n > 0, n + (-percent * n // 100) + 1, 0)
-                kept = hashes[order][at < length[owner]]
+                kept = _first_ngrams(owner, hashes, last, n, length)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low), pa.array(node, mask=n == 0), pa.array(n, pa.int32()),
+                    *(batch.column(i).slice(low, high - low) for i in range(3)), pa.array(node, mask=n == 0), pa.array(n, pa.int32()),
                     list_column(np.concatenate([[0], np.cumsum(length)]), pa.array(kept.view(np.int64))),
-                    list_column(np.arange(len(n) + 1) * SIGNATURE_WORDS, pa.array(signature.reshape(-1)))], ["doc_id", "text_key", "node", "n", "first", "signature"])
+                    list_column(np.arange(len(n) + 1) * SIGNATURE_WORDS, pa.array(signature.reshape(-1)))], ["doc_id", "text_key", "row_key", "node", "n", "first", "signature"])
 
-    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, NODES)
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.xxhash64("doc_id", "text").alias("row_key"), "text").mapInArrow(run, NODES)
 
 
 def node_sets(documents: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """(node, ngrams) of the nodes given, and of a few more."""
-    wanted = documents.sparkSession.sparkContext.broadcast(token_bitmap(nodes, "node"))
+    """(node, ngrams) of the nodes given by the key of one of their rows, and of a few more."""
+    wanted = documents.sparkSession.sparkContext.broadcast(token_bitmap(nodes, "row_key"))
 
     def run(batches):
         for batch in batches:
-            for _, _, texts in slices(batch.column(0)):
+            batch = batch.filter(pa.array(flagged(wanted.value, batch.column(0).to_numpy().view(np.uint64))))
+            for _, _, texts in slices(batch.column(1)):
                 owner, hashes, n = _sets(texts, size)
-                node = _node_ids(owner, hashes, n)
-                _, once = np.unique(node, return_index=True)
-                keep = np.zeros(len(n), bool)
-                keep[once] = True
-                keep &= flagged(wanted.value, node.view(np.uint64)) & (n > 0)
-                values = hashes[keep[owner]].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(node[keep]), list_column(np.concatenate([[0], np.cumsum(n[keep])]), pa.array(values))], ["node", "ngrams"])
+                sets = list_column(np.concatenate([[0], np.cumsum(n)]), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(_node_ids(owner, hashes, n)), sets], ["node", "ngrams"])
 
-    return documents.select("text").mapInArrow(run, "node long, ngrams array<long>").join(nodes.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    return documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").mapInArrow(run, "node long, ngrams array<long>")
 
 
 def least_overlap(a: Column, b: Column, percent: int) -> Column:
@@ -141,10 +152,11 @@ def verified_links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, siz
     likely = (pairs.select("low", "high").distinct().join(signed.alias("a"), F.col("low") == F.col("a.node")).join(signed.alias("b"), F.col("high") == F.col("b.node"))
               .where(room_in_bits("a", "b", percent)).select("low", "high"))
     likely = stored(likely, "likely-pairs")
-    sets = stored(node_sets(documents, likely.select(F.explode(F.array("low", "high")).alias("node")), size), "ngram-sets")
+    wanted = nodes.join(likely.select(F.explode(F.array("low", "high")).alias("node")).distinct(), "node", "left_semi")
+    sets = stored(node_sets(documents, wanted, size), "ngram-sets")
     both = F.size(F.array_intersect("a.ngrams", "b.ngrams"))
     return (likely.join(sets.alias("a"), F.col("low") == F.col("a.node")).join(sets.alias("b"), F.col("high") == F.col("b.node"))
-            .where(100 * both >= percent * (F.size("a.ngrams") + F.size("b.ngrams") - both)).select("low", "high"))
+            .where(100 * both >= percent * (F.size("a.ngrams") + F.size("b.ngrams") - both)).select("low", "high").distinct())
 
 
 def _pair(a: str, b: str) -> list[Column]:
@@ -185,10 +197,14 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     """
     frequent = token_bitmap(frequent_ngrams(documents, size))
     found = stored(document_nodes(documents, frequent, size, percent), "ngram-nodes")
-    nodes = stored(found.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("first").alias("first"), F.first("signature").alias("signature")), "ngram-nodes")
-    entries = nodes.select("node", "n", F.posexplode("first").alias("at", "token"))
-    pivots = entries.groupBy("token").agg(F.min(F.struct("at", "n", "node")).alias("pivot"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
-    shared = stored(entries.join(pivots, "token"), "shared-ngrams")
+    nodes = stored(found.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("n").alias("n"), F.first("signature").alias("signature")), "ngram-nodes")
+    entries = found.select("node", "n", F.posexplode("first").alias("at", "token")).withColumn("short", F.col("token").bitwiseAND(SHORT_TOKEN))
+    again = entries.groupBy("short").agg(F.count("*").alias("times")).where("times > 1")
+    entries = stored(possible_members(entries, again, "short").drop("short"), "repeated-ngrams")
+    pivots = (entries.groupBy("token").agg(F.min(F.struct("at", "n", "node")).alias("pivot"), F.min("node").alias("low"), F.max("node").alias("high"))
+              .where("low != high").select("token", "pivot"))
+    shared = stored(entries.join(pivots, "token").dropDuplicates(["token", "node"]), "shared-ngrams")
     to_pivot = shared.where("node != pivot.node").alias("x").where(may_link("x", "x.pivot", percent)).select(*_pair("x.node", "x.pivot.node"))
     links = stored(verified_links(documents, nodes, to_pivot, size, percent), "ngram-links")
     groups = linked_groups(links)
