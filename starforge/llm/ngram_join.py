@@ -24,6 +24,8 @@ each other.  Rows with a null doc_id take part, but never give a group its id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -146,12 +148,26 @@ def room_in_bits(a: str, b: str, percent: int) -> Column:
     return F.least(F.col(f"{a}.n") - only_a, F.col(f"{b}.n") - only_b) >= least_overlap(F.col(f"{a}.n"), F.col(f"{b}.n"), percent)
 
 
-def verified_links(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(low, high) of the pairs that are similar enough, first by their signatures, then by their n-grams."""
+def enough_in_common(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
+    """(low, high) of pairs that have enough of their first n-grams in common; pairs also has both sizes.
+
+    Of the two sets, take the one whose first n-grams end earlier in the common order.  Those of
+    them that the other set does not have among its own first ones, it does not have at all.
+    """
+    entries = shared.select("token", "node")
+    common = (pairs.join(entries.alias("x"), F.col("low") == F.col("x.node"))
+              .join(entries.alias("y"), (F.col("high") == F.col("y.node")) & (F.col("x.token") == F.col("y.token")))
+              .groupBy("low", "high", "n_low", "n_high").agg(F.count("*").alias("common")))
+    behind = F.ceil(F.lit(percent) * F.greatest("n_low", "n_high") / F.lit(100)) - 1
+    return common.where(F.col("common") + behind >= least_overlap(F.col("n_low"), F.col("n_high"), percent)).select("low", "high")
+
+
+def verified_links(documents: DataFrame, nodes: DataFrame, shared: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(low, high) of the pairs that are similar enough: by their signatures, their first n-grams, and then all n-grams."""
     signed = nodes.select("node", "n", "signature")
     likely = (pairs.select("low", "high").distinct().join(signed.alias("a"), F.col("low") == F.col("a.node")).join(signed.alias("b"), F.col("high") == F.col("b.node"))
-              .where(room_in_bits("a", "b", percent)).select("low", "high"))
-    likely = stored(likely, "likely-pairs")
+              .where(room_in_bits("a", "b", percent)).select("low", "high", F.col("a.n").alias("n_low"), F.col("b.n").alias("n_high")))
+    likely = stored(enough_in_common(likely, shared, percent), "likely-pairs")
     wanted = nodes.join(likely.select(F.explode(F.array("low", "high")).alias("node")).distinct(), "node", "left_semi")
     sets = stored(node_sets(documents, wanted, size), "ngram-sets")
     both = F.size(F.array_intersect("a.ngrams", "b.ngrams"))
@@ -163,25 +179,38 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("low"), F.greatest(a, b).alias("high")]
 
 
-def tree_pairs(leaves: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(branches: DataFrame, room: Callable[[str, str], Column], percent: int) -> DataFrame:
+    """(token, band_a, band_b) of a tree's branches whose leaves may link across groups."""
+    least = least_overlap(F.col("a.n_min"), F.col("b.n_min"), percent)
+    return (branches.alias("a").join(branches.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("a.band") <= F.col("b.band"))
+                                     & (100 * F.col("a.n_max") >= percent * F.col("b.n_min")))
+            .where((F.least("a.root_min", "b.root_min") != F.greatest("a.root_max", "b.root_max")) & (room("a", "b") >= least))
+            .select("a.token", F.col("a.band").alias("band_a"), F.col("b.band").alias("band_b")))
+
+
+def _branches(leaves: DataFrame, *combined: Column) -> DataFrame:
+    ranges = [f(c).alias(f"{c}_{name}") for c in ("n", "root") for name, f in (("min", F.min), ("max", F.max))]
+    return leaves.groupBy("token", "band").agg(*ranges, *combined)
+
+
+def tree_pairs(leaves: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """(low, high): leaves of one token but different groups that a traversal of the token's tree leaves over.
 
-    leaves: token, at, node, n, signature, root (the node's group so far).
+    leaves: token, at, node, n, root (the node's group so far); nodes has the signatures.  The
+    first descent goes by the branches' sizes alone, so that only leaves of branches it leaves
+    open need their signatures.
     """
-    band = F.floor(F.log("n") / float(np.log(BRANCH_SPAN))).cast("int")
-    leaves = leaves.withColumn("band", band)
+    leaves = leaves.withColumn("band", F.floor(F.log("n") / float(np.log(BRANCH_SPAN))).cast("int"))
+    by_size = _open_pairs(_branches(leaves, F.max(F.col("n") - F.col("at")).alias("left")), lambda a, b: F.least(f"{a}.left", f"{b}.left"), percent)
+    still_open = by_size.select("token", F.explode(F.array("band_a", "band_b")).alias("band")).distinct()
+    leaves = stored(leaves.join(still_open, ["token", "band"], "left_semi").join(nodes.select("node", "signature"), "node"), "signature-leaves")
+
     bits = [F.bit_or(F.col("signature")[i]).alias(f"s{i}") for i in range(SIGNATURE_WORDS)]
     spare = F.col("n") - sum(F.bit_count(F.col("signature")[i]) for i in range(SIGNATURE_WORDS))
-    branches = leaves.groupBy("token", "band").agg(
-        *bits, F.min("n").alias("n_min"), F.max("n").alias("n_max"), F.max(spare).alias("spare"), F.min("root").alias("root_min"), F.max("root").alias("root_max"))
-    a, b = branches.alias("a"), branches.alias("b")
-    common = sum(F.bit_count(F.col(f"a.s{i}").bitwiseAND(F.col(f"b.s{i}"))) for i in range(SIGNATURE_WORDS))
-    open_pairs = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.band") <= F.col("b.band")))
-                  .where(F.least("a.root_min", "b.root_min") != F.greatest("a.root_max", "b.root_max"))
-                  .where(100 * F.col("a.n_max") >= percent * F.col("b.n_min"))
-                  .where(common + F.greatest("a.spare", "b.spare") >= least_overlap(F.col("a.n_min"), F.col("b.n_min"), percent))
-                  .select("a.token", F.col("a.band").alias("band_a"), F.col("b.band").alias("band_b")))
-    x = leaves.alias("x").join(open_pairs.alias("o"), (F.col("x.token") == F.col("o.token")) & (F.col("x.band") == F.col("o.band_a"))).select("x.*", "o.band_b").alias("x")
+    def common(a: str, b: str) -> Column:
+        return sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseAND(F.col(f"{b}.s{i}"))) for i in range(SIGNATURE_WORDS)) + F.greatest(f"{a}.spare", f"{b}.spare")
+    by_bits = _open_pairs(_branches(leaves, F.max(spare).alias("spare"), *bits), common, percent)
+    x = leaves.join(by_bits.withColumnRenamed("band_a", "band"), ["token", "band"]).alias("x")
     return (x.join(leaves.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.band_b") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
                    & may_link("x", "y", percent) & room_in_bits("x", "y", percent))
             .select(*_pair("x.node", "y.node")).distinct())
@@ -206,12 +235,12 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
               .where("low != high").select("token", "pivot"))
     shared = stored(entries.join(pivots, "token").dropDuplicates(["token", "node"]), "shared-ngrams")
     to_pivot = shared.where("node != pivot.node").alias("x").where(may_link("x", "x.pivot", percent)).select(*_pair("x.node", "x.pivot.node"))
-    links = stored(verified_links(documents, nodes, to_pivot, size, percent), "ngram-links")
+    links = stored(verified_links(documents, nodes, shared, to_pivot, size, percent), "ngram-links")
     groups = linked_groups(links)
     rooted = shared.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).drop("pivot")
     mixed_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
-    leaves = stored(rooted.join(mixed_tokens, "token", "left_semi").join(nodes.select("node", "signature"), "node"), "signature-leaves")
-    more = verified_links(documents, nodes, tree_pairs(leaves, percent), size, percent)
+    leaves = rooted.join(mixed_tokens, "token", "left_semi")
+    more = verified_links(documents, nodes, shared, tree_pairs(leaves, nodes, percent), size, percent)
     groups = linked_groups(links.unionByName(more))
     members = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = members.join(members.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("node", "root", "component_id")
