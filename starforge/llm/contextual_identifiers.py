@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.token_bitmaps import possible_members
 from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
@@ -119,7 +120,8 @@ def scored_patterns(documents: DataFrame, found: DataFrame) -> DataFrame:
     edges = found.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
     induced = edges.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind").alias("pattern_kind")).where(F.col("seeds") >= LEAST_SEEDS)
     words = documents.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("pattern"))
-    used = words.join(induced.select("pattern"), "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("used"))
+    known = induced.select(F.xxhash64("pattern").alias("key"))
+    used = possible_members(words.withColumn("key", F.xxhash64("pattern")), known, "key").groupBy("pattern").agg(F.count("*").alias("used"))
     induced = stored(induced.join(used, "pattern"), "identifier-patterns")
     edges = stored(edges.join(induced, "pattern"), "pattern-instances")
     scored = edges.withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
