@@ -148,7 +148,7 @@ def main_text(page: str | None) -> str:
     blocks = page_blocks(page or "")
     has_main = any(b.inside_main and not b.outside for b in blocks)
     if has_main:  # what surrounds a marked article says nothing about the short blocks in it
-        blocks = [b for b in blocks if b.inside_main]
+        blocks = [b for b in blocks if b.inside_main and not b.outside]
     labels = second_pass([first_pass(b, has_main) for b in blocks], has_main)
     return "\n".join(b.text for b, content in zip(blocks, labels) if content)
 

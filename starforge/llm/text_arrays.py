@@ -14,8 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000
-_CHUNK = 1 << 18
+SLICE_BYTES = 1_000_000
+_CHUNK = 1 << 16
 _STEP = 0x9E3779B97F4A7C15
 _STEP_INVERSE = pow(_STEP, -1, 1 << 64)
 _NEXT_WORD = np.uint64(0xD6E8FEB86659FD93)

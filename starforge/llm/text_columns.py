@@ -7,11 +7,23 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType, _parse_datatype_string
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from starforge.llm.text_arrays import Texts, slices
 
 
+def map_record_batches(df: DataFrame, run: Callable, schema: StructType) -> DataFrame:
+    """df.mapInArrow for columns of any name, dots included."""
+    before, after = df.columns, [f"c{i}" for i in range(len(schema))]
+
+    def renamed(batches):
+        for batch in run(b.rename_columns(before) for b in batches):
+            yield batch.rename_columns(after)
+
+    plain = StructType([StructField(name, f.dataType, f.nullable) for name, f in zip(after, schema)])
+    return df.toDF(*[f"c{i}" for i in range(len(before))]).mapInArrow(renamed, plain).toDF(*schema.names)
+
+
 def add_text_columns(df: DataFrame, columns: str, compute: Callable[[Texts], list[np.ndarray]], text: str = "text") -> DataFrame:
     """Append `columns` ("name type, ..."), replacing any of the same names; compute gets a slice of texts.
 
@@ -29,4 +41,4 @@ def add_text_columns(df: DataFrame, columns: str, compute: Callable[[Texts], lis
             values = [pa.array(np.concatenate(column)) for column in zip(*parts)]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), *values], [*(batch.schema.names[i] for i in kept), *new.names])
 
-    return df.mapInArrow(run, schema)
+    return map_record_batches(df, run, schema)

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from starforge.llm.text_arrays import gathered, list_column, slices, span_hashes
+from starforge.llm.text_columns import map_record_batches
 from starforge.session import read_input
 
 SPACE_MARK = "▁"
 #: How far below the lowest score a character outside the vocabulary lies.
 UNKNOWN_PENALTY = 10.0
 #: Words are segmented once per this many bytes of text.
-ENCODED_BYTES = 16_000_000
+ENCODED_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,7 @@ class Segmenter:
         group = np.ceil(np.log2(np.maximum(lengths, 8))).astype(np.int64)
         for g in np.unique(group):
             rows = np.flatnonzero(group == g)
-            step = max(1, (1 << 22) >> int(g))
+            step = max(1, (1 << 19) >> int(g))
             for k in range(0, len(rows), step):
                 found.append(self._best(data, starts, lengths, rows[k:k + step]))
         word, at, piece = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
@@ -245,7 +246,7 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", piec
             kept = [i for i, name in enumerate(batch.schema.names) if name != pieces]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), new], [*(batch.schema.names[i] for i in kept), pieces])
 
-    return df.mapInArrow(run, schema)
+    return map_record_batches(df, run, schema)
 
 
 def decode_pieces(df: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", text: str = "text") -> DataFrame:
@@ -279,7 +280,7 @@ def decode_pieces(df: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces",
             kept = [i for i, name in enumerate(batch.schema.names) if name != text]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), new], [*(batch.schema.names[i] for i in kept), text])
 
-    return df.mapInArrow(run, schema)
+    return map_record_batches(df, run, schema)
 
 
 def encoded_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
