@@ -30,15 +30,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from starforge.llm.linked_groups import linked_groups
 from starforge.llm.text_arrays import FOLDED_BYTES, Texts, list_column, mixed, slices
+from starforge.llm.text_columns import map_record_batches
 from starforge.llm.token_bitmaps import flagged, possible_members, token_bitmap
 from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
 #: An n-gram seen so often is put last in the order.
 FREQUENT = 12
+COUNTED_TOGETHER = 4_000_000
 #: Bits of a set's signature, kept as 64-bit words.
 SIGNATURE_WORDS = 16
 #: Enough of an n-gram's bits to find those that only one document has; fewer bits are less to move.
@@ -83,14 +86,24 @@ def _first_ngrams(owner: np.ndarray, hashes: np.ndarray, last: np.ndarray, n: np
 
 
 def frequent_ngrams(documents: DataFrame, size: int) -> DataFrame:
-    """(token) of n-grams that at least FREQUENT documents share, counted where a batch of documents repeats them."""
+    """(token) of n-grams that at least FREQUENT documents share, counted where COUNTED_TOGETHER n-grams repeat them."""
+    def repeated(hashes):
+        token, seen = np.unique(np.concatenate(hashes), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(token[seen > 1].view(np.int64)), pa.array(seen[seen > 1])], ["token", "seen"])
+
     def run(batches):
+        hashes = []
         for batch in batches:
-            hashes = [_sets(texts, size)[1] for _, _, texts in slices(batch.column(0))]
-            token, seen = np.unique(np.concatenate(hashes or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(token[seen > 1].view(np.int64)), pa.array(seen[seen > 1])], ["token", "seen"])
-
-    return documents.select("text").mapInArrow(run, "token long, seen long").groupBy("token").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= FREQUENT)
+            for _, _, texts in slices(batch.column(0)):
+                hashes.append(_sets(texts, size)[1])
+                if sum(map(len, hashes)) >= COUNTED_TOGETHER:
+                    yield repeated(hashes)
+                    hashes = []
+        if hashes:
+            yield repeated(hashes)
+
+    return (map_record_batches(documents.select("text"), run, _parse_datatype_string("token long, seen long"))
+            .groupBy("token").agg(F.sum("seen").alias("seen")).where(F.col("seen") >= FREQUENT))
 
 
 def document_nodes(documents: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:

@@ -12,8 +12,13 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 from starforge.llm.text_arrays import Texts, slices
 
 
+#: Texts go to Python in batches of about so many bytes, or one text.
+BATCH_BYTES = "4m"
+
+
 def map_record_batches(df: DataFrame, run: Callable, schema: StructType) -> DataFrame:
-    """df.mapInArrow for columns of any name, dots included."""
+    """df.mapInArrow for columns of any name, dots included, in small batches."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     before, after = df.columns, [f"c{i}" for i in range(len(schema))]
 
     def renamed(batches):

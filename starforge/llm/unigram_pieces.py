@@ -14,14 +14,14 @@ texts of any length are encoded alike, and all other columns are kept.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from starforge.llm.text_arrays import gathered, list_column, slices, span_hashes
 from starforge.llm.text_columns import map_record_batches
@@ -232,8 +232,14 @@ class Segmenter:
 
 def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", pieces: str = "pieces") -> DataFrame:
     """Add the column `pieces` (array of int), the ids of the text's best segmentation."""
-    schema = StructType([f for f in df.schema if f.name != pieces] + [StructField(pieces, ArrayType(IntegerType(), False))])
+    return map_record_batches(df, _encoder(vocabulary, text, pieces), _with_column(df.schema, pieces, ArrayType(IntegerType(), False)))
 
+
+def _with_column(schema: StructType, name: str, kind: DataType) -> StructType:
+    return StructType([f for f in schema if f.name != name] + [StructField(name, kind)])
+
+
+def _encoder(vocabulary: Vocabulary, text: str, pieces: str) -> Callable:
     segmenter = Segmenter(vocabulary)
 
     def run(batches):
@@ -246,12 +252,15 @@ def encode_texts(df: DataFrame, vocabulary: Vocabulary, text: str = "text", piec
             kept = [i for i, name in enumerate(batch.schema.names) if name != pieces]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), new], [*(batch.schema.names[i] for i in kept), pieces])
 
-    return map_record_batches(df, run, schema)
+    return run
 
 
 def decode_pieces(df: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces", text: str = "text") -> DataFrame:
     """Put the text that the piece ids spell into the column `text`, replacing one of that name."""
-    schema = StructType([f for f in df.schema if f.name != text] + [StructField(text, StringType())])
+    return map_record_batches(df, _decoder(vocabulary, pieces, text), _with_column(df.schema, text, StringType()))
+
+
+def _decoder(vocabulary: Vocabulary, pieces: str, text: str) -> Callable:
     spelled = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
     lengths = np.array([len(p) for p in vocabulary.pieces], np.int64)
     begins = np.concatenate([[0], np.cumsum(lengths)[:-1]])
@@ -280,15 +289,19 @@ def decode_pieces(df: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces",
             kept = [i for i, name in enumerate(batch.schema.names) if name != text]
             yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), new], [*(batch.schema.names[i] for i in kept), text])
 
-    return map_record_batches(df, run, schema)
+    return run
 
 
 def encoded_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Pieces of every document and whether they spell its text again: (doc_id, pieces, n_pieces, restored)."""
-    encoded = encode_texts(documents.select("doc_id", "text"), vocabulary).withColumnRenamed("text", "original")
-    decoded = decode_pieces(encoded, vocabulary)
-    return decoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
-                          F.col("original").eqNullSafe(F.col("text")).alias("restored"))
+    """Pieces of every document and whether they spell its text again: (doc_id, pieces, n_pieces, restored).
+
+    Texts are encoded and decoded in one pass, so a task needs one Python process.
+    """
+    encode, decode = _encoder(vocabulary, "text", "pieces"), _decoder(vocabulary, "pieces", "decoded")
+    rows = documents.select("doc_id", "text")
+    schema = _with_column(_with_column(rows.schema, "pieces", ArrayType(IntegerType(), False)), "decoded", StringType())
+    return map_record_batches(rows, lambda batches: decode(encode(batches)), schema).select(
+        "doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
 
 
 def run_piece_encoding(spark, sf_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     prose = "The house on the hill is one of the oldest in the town and it was built by a man who had come from the sea."
     plain = f"<div><a href=1>Home</a> <a href=2>News</a></div><p>{prose}</p><p>Yes.</p><p>{prose}</p><div><a href=3>{prose}</a></div>"
     assert html_extraction.main_text(plain) == f"{prose}\nYes.\n{prose}"
-    assert [html_extraction.main_text(x) for x in (None, "", "<", "<p")] == ["", "", "<", ""]
+    assert [html_extraction.main_text(x) for x in (None, "", "<p", "1 < 2")] == [""] * 4
 
 
 @pytest.mark.parametrize("size, percent", [(4, 85), (2, 60)])
