@@ -31,7 +31,7 @@ SPACE_MARK = "▁"
 #: How far below the lowest score a character outside the vocabulary lies.
 UNKNOWN_PENALTY = 10.0
 #: Words are segmented once per this many bytes of text.
-ENCODED_BYTES = 4_000_000
+ENCODED_BYTES = 1_000_000
 
 
 @dataclass(frozen=True)
