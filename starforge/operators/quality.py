@@ -16,7 +16,11 @@ from .fsutil import list_children
 
 
 class DataQualityError(RuntimeError):
-    """A check failed; the message names what failed."""
+    """A failed check; `report` holds the full report, passed rows included, where there is one."""
+
+    def __init__(self, message: str, report: DataFrame | None = None):
+        super().__init__(message)
+        self.report = report
 
 
 # Not empty -----------------------------------------------------------------
@@ -36,7 +40,7 @@ def assert_not_empty(report: DataFrame) -> DataFrame:
     """Raise naming the first empty table in list order; otherwise return the report."""
     first = report.where(F.col("rows") == 0).orderBy("position").select("table_name").first()
     if first is not None:
-        raise DataQualityError(f"table {first['table_name']} has no rows")
+        raise DataQualityError(f"table {first['table_name']} has no rows", report)
     return report
 
 
@@ -64,9 +68,9 @@ def sql_expectation_report(spark: SparkSession, checks: Sequence[tuple[str, str,
 
 def assert_passed(report: DataFrame, flag: str = "passed", name: str = "check_name") -> DataFrame:
     """Raise listing the failed rows of a report; otherwise return it."""
-    failed = [r[name] for r in report.where(~F.col(flag)).select(name).limit(50).collect()]
+    failed = [r[name] for r in report.where(~F.col(flag)).select(name).collect()]
     if failed:
-        raise DataQualityError(f"failed checks: {', '.join(map(str, failed))}")
+        raise DataQualityError(f"{len(failed)} failed checks: {', '.join(map(str, failed))}", report)
     return report
 
 

@@ -181,7 +181,7 @@ def log_month_prefix(run_date: dt.date) -> str:
     return f"log_data/{run_date.year}/{run_date.month}/"
 
 
-def run_stage_log_month(spark: SparkSession, source_dir: str, run_date: dt.date = dt.date(2023, 2, 15)) -> DataFrame:
+def run_stage_log_month(spark: SparkSession, source_dir: str, run_date: dt.date = dt.date(2023, 1, 15)) -> DataFrame:
     """Stage only the log files of the run date's month into the events staging table."""
     (log,) = _inputs(spark, source_dir, "activity_log")
     rows = log.where(F.col("source_file").startswith(log_month_prefix(run_date)))
@@ -560,7 +560,7 @@ SELECT artist, auth, firstName AS first_name, gender, CAST(itemInSession AS INTE
 FROM activity_log
 """
 
-STAGE_LOG_MONTH_SQL = STAGE_EVENTS_TYPED_SQL + " WHERE starts_with(source_file, 'log_data/2023/2/')"
+STAGE_LOG_MONTH_SQL = STAGE_EVENTS_TYPED_SQL + " WHERE starts_with(source_file, 'log_data/2023/1/')"
 
 STAGE_SONGS_TYPED_SQL = """
 SELECT CAST(num_songs AS INTEGER) AS num_songs, artist_id, artist_latitude, artist_longitude, artist_location,

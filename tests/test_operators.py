@@ -221,3 +221,11 @@ def test_top_frequencies_ties_and_null(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("c",)], "v string")
     got = [(r.rank, r.value, r.rows) for r in q.top_frequencies(df, "v", 3).collect()]
     assert got == [(1, "c", 2), (2, None, 1), (3, "a", 1)]
+
+
+def test_failed_checks_keep_the_whole_report(spark):
+    from starforge.operators import quality
+    report = spark.range(60).selectExpr("concat('check', id) check_name", "id = 0 passed")
+    with pytest.raises(quality.DataQualityError, match="59 failed checks") as error:
+        quality.assert_passed(report)
+    assert error.value.report.count() == 60
