@@ -20,12 +20,9 @@ def _winner(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequ
             pick) -> DataFrame:
     keys = list(keys)
     cols = list(cols) if cols is not None else [c for c in df.columns if c not in keys]
-    order_struct = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
-    payload = F.struct(*[F.col(c) for c in cols])
-    rest = F.struct(*[F.col(c).alias(f"r{i}") for i, c in enumerate(df.columns) if c not in keys])
-    won = df.groupBy(*keys).agg(pick(F.struct(order_struct.alias("o"), rest.alias("r"),
-                                              payload.alias("p"))).alias("w"))
-    return won.select(*keys, *[F.col(f"w.p.{c}").alias(c) for c in cols])
+    held = list(dict.fromkeys([*order, *[c for c in df.columns if c not in keys]]))   # each column once
+    won = df.groupBy(*keys).agg(pick(F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(held)])).alias("w"))
+    return won.select(*keys, *[F.col(f"w.c{held.index(c)}").alias(c) for c in cols])
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -50,7 +50,7 @@ def unique_ids(df: DataFrame, id_col: str = "id") -> DataFrame:
     return df.select(F.monotonically_increasing_id().alias(id_col), *df.columns)
 
 
-def max_id(df: DataFrame, id_col: str = "id") -> int:
-    """Largest stored id, or 0 for an empty table (one aggregate value to the driver)."""
+def max_id(df: DataFrame, id_col: str = "id", empty: int = 0) -> int:
+    """Largest stored id, or ``empty`` for an empty table (one aggregate value to the driver)."""
     v = df.agg(F.max(id_col)).first()[0]
-    return int(v) if v is not None else 0
+    return int(v) if v is not None else empty

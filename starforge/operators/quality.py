@@ -103,7 +103,7 @@ def foreign_key_orphans(child: DataFrame, key: str, parent: DataFrame, parent_ke
 
 def assert_no_orphans(orphans: DataFrame, what: str = "rows") -> DataFrame:
     if orphans.limit(1).count() > 0:
-        raise DataQualityError(f"{what} reference missing parent keys")
+        raise DataQualityError(f"{what} reference missing parent keys", orphans)
     return orphans
 
 
@@ -188,7 +188,10 @@ def schema_report(spark: SparkSession, specs_and_frames: Sequence[tuple[TableSpe
 
 
 def partition_report(spark: SparkSession, entries: Sequence[tuple[str, str, str, DataFrame]]) -> DataFrame:
-    """Per (table, path, column, rows): distinct non-NULL keys against written partition folders."""
+    """Per (table, path, column, rows): distinct non-NULL keys against written partition folders.
+
+    ``rows`` are those given to the writer, not the stored ones, so that a key lost on the way shows.
+    """
     parts = []
     for table, path, column, rows in entries:
         folders = [d for d in list_children(spark, path) if d.startswith(f"{column}=")

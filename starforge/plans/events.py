@@ -34,6 +34,9 @@ LISTENERS_BY_SONG = spec(
     "listeners_by_song", "song_title string, user_id int, first_name string, last_name string",
     primary_key=("song_title", "user_id"))
 
+#: The order in which events are inserted; later ones overwrite earlier ones with the same key.
+PLAY_ORDER = ["ts", "userId", "song", "artist", "length", "sessionId", "itemInSession", "firstName", "lastName"]
+
 KEYED_LAYOUT = {
     "song_by_session_item": (["session_id"], ["item_in_session"]),
     "playlist_by_user_session": (["user_id", "session_id"], ["item_in_session"]),
@@ -57,8 +60,8 @@ def event_extract_rows(log: DataFrame) -> DataFrame:
 
 
 def write_event_extract(log: DataFrame, path: str) -> str:
-    """Write the extract as quoted UTF-8 CSV with a header."""
-    return write_csv_quoted(event_extract_rows(log), path)
+    """Write the extract as quoted UTF-8 CSV with a header, in play order over its part files."""
+    return write_csv_quoted(event_extract_rows(log.orderBy(*[F.asc_nulls_first(c) for c in PLAY_ORDER])), path)
 
 
 def read_event_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -67,6 +70,12 @@ def read_event_extract(spark: SparkSession, path: str) -> DataFrame:
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
+def read_in_play_order(spark: SparkSession, path: str) -> DataFrame:
+    """The extract with each row's ``position``: its part file, then its place in it."""
+    return read_event_extract(spark, path).withColumn(
+        "position", F.struct(F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("row")))
+
+
 # Keyed tables from the raw log -------------------------------------------------------------
 
 def song_by_session_item(log: DataFrame) -> DataFrame:
@@ -105,23 +114,25 @@ def listeners_by_song(log: DataFrame) -> DataFrame:
                       F.col("lastName").alias("last_name"))
 
 
-# Keyed tables from the extract, which has no timestamp: later rows win by their values ------------
+# Keyed tables from the extract, which has no timestamp: later rows win ------------------------------
 
 def keyed_tables_from_extract(extract: DataFrame) -> dict[str, DataFrame]:
-    """The three keyed tables from extract rows, winners chosen by the extract's own columns."""
+    """The three keyed tables from extract rows with their ``position``; of equal keys the last row wins."""
     e = extract
-    song = last_per_key(e, ["session_id", "item_in_session"], ["user_id", "song", "artist", "length"],
-                        ["artist", "song", "length"]).select(
+    song = last_per_key(e.select("session_id", "item_in_session", "position", "artist", "song", "length"),
+                        ["session_id", "item_in_session"], ["position"], ["artist", "song", "length"]).select(
         "session_id", "item_in_session", F.col("artist").alias("artist_name"), F.col("song").alias("song_title"),
         F.col("length").alias("song_length"))
     users = e.where(F.col("user_id").isNotNull())
-    playlist = last_per_key(users, ["user_id", "session_id", "item_in_session"],
-                            ["song", "artist", "first_name", "last_name"],
+    playlist = last_per_key(users.select("user_id", "session_id", "item_in_session", "position", "artist", "song",
+                                         "first_name", "last_name"),
+                            ["user_id", "session_id", "item_in_session"], ["position"],
                             ["artist", "song", "first_name", "last_name"]).select(
         "user_id", "session_id", "item_in_session", F.col("artist").alias("artist_name"),
         F.col("song").alias("song_title"), "first_name", "last_name")
-    listeners = last_per_key(users.where(F.col("song").isNotNull()).withColumnRenamed("song", "song_title"),
-                             ["song_title", "user_id"], ["session_id", "item_in_session"],
+    listeners = last_per_key(users.where(F.col("song").isNotNull())
+                             .select(F.col("song").alias("song_title"), "user_id", "position", "first_name", "last_name"),
+                             ["song_title", "user_id"], ["position"],
                              ["first_name", "last_name"]).select("song_title", "user_id", "first_name", "last_name")
     return {"song_by_session_item": song, "playlist_by_user_session": playlist, "listeners_by_song": listeners}
 

@@ -157,15 +157,12 @@ def code_table(codes: DataFrame, table_name: str) -> DataFrame:
 
 # The stored star -------------------------------------------------------------------------
 
-def build_immigration_star(spark: SparkSession, arrivals: DataFrame, temperatures: DataFrame,
+def write_immigration_star(spark: SparkSession, arrivals: DataFrame, temperatures: DataFrame,
                            demographics: DataFrame, label_lines: DataFrame, out_root: str) -> DataFrame:
-    """Write the eight warehouse tables under ``out_root``, check them, return the load report.
+    """Write the eight warehouse tables under ``out_root`` without checks; returns the staged arrivals.
 
     The raw arrivals are read once into a typed staging table, from which the fact and
-    both arrival dimensions are derived.  The report has the row count of every table and
-    the number of non-NULL partition values of the two partitioned ones.  The run raises
-    when a table is empty, a stored schema differs from its spec, or the written
-    partition folders differ from the distinct keys.
+    both arrival dimensions are derived.
     """
     out = out_root.rstrip("/")
     staged_path = write_parquet(stage_arrivals(arrivals), f"{out}/_staging/arrivals")
@@ -180,17 +177,35 @@ def build_immigration_star(spark: SparkSession, arrivals: DataFrame, temperature
     codes = spark.read.parquet(codes_path)
     for name in CODE_TABLE_SPECS:
         write_parquet(code_table(codes, name), paths[name])
+    return staged
+
+
+def partition_check(spark: SparkSession, staged: DataFrame, out_root: str) -> DataFrame:
+    """Partitions of the stored fact and traveller tables against the keys of the staged arrivals."""
+    return q.partition_report(spark, [
+        ("fact_immigration", f"{out_root}/fact_immigration", "state_code", staged),
+        ("dim_traveller", f"{out_root}/dim_traveller", "country_of_residence", staged),
+    ])
+
+
+def build_immigration_star(spark: SparkSession, arrivals: DataFrame, temperatures: DataFrame,
+                           demographics: DataFrame, label_lines: DataFrame, out_root: str) -> DataFrame:
+    """Write the eight warehouse tables under ``out_root``, check them, return the load report.
 
+    The report has the row count of every table and the number of non-NULL partition values
+    of the two partitioned ones.  The run raises when a table is empty, a stored schema
+    differs from its spec, or the written partition folders differ from the distinct keys.
+    """
+    out = out_root.rstrip("/")
+    staged = write_immigration_star(spark, arrivals, temperatures, demographics, label_lines, out)
+    paths = {s.name: f"{out}/{s.name}" for s in STAR_SPECS}
     stored = {s.name: spark.read.parquet(paths[s.name]) for s in STAR_SPECS}
     typed = {s.name: s.read(spark, paths[s.name]) for s in STAR_SPECS}
     counts = q.row_count_report([(s.name, typed[s.name]) for s in STAR_SPECS]).cache()
     q.assert_not_empty(counts)
     schema = q.schema_report(spark, [(s, stored[s.name]) for s in STAR_SPECS])
     q.assert_passed(schema.withColumn("check_name", F.concat_ws(".", "table_name", "column_name")))
-    partitions = q.partition_report(spark, [
-        ("fact_immigration", paths["fact_immigration"], "state_code", typed["fact_immigration"]),
-        ("dim_traveller", paths["dim_traveller"], "country_of_residence", typed["dim_traveller"]),
-    ]).cache()
+    partitions = partition_check(spark, staged, out).cache()
     q.assert_passed(partitions, flag="matched", name="table_name")
     report = (counts.join(partitions.select("table_name", F.col("written_partitions").cast("int")
                                             .alias("partitions")), "table_name", "left")

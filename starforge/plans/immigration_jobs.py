@@ -171,7 +171,7 @@ def run_check_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     arrivals, temps, demo, lines = _inputs(spark, source_dir, "arrivals", "city_temperatures",
                                            "us_demographics", "label_file_lines")
     root = run_folder(spark, "check_schema")
-    im.build_immigration_star(spark, arrivals, temps, demo, lines, root)
+    im.write_immigration_star(spark, arrivals, temps, demo, lines, root)
     stored = [(s, spark.read.parquet(f"{root}/{s.name}")) for s in im.STAR_SPECS]
     return q.schema_report(spark, stored)
 
@@ -181,16 +181,9 @@ def run_check_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     (arrivals,) = _inputs(spark, source_dir, "arrivals")
     root = run_folder(spark, "check_partitions")
     staged = spark.read.parquet(write_parquet(im.stage_arrivals(arrivals), f"{root}/_staging"))
-    fact = im.fact_immigration(staged)
-    trav = im.dim_traveller(staged)
-    write_partitioned(fact, f"{root}/fact_immigration", ["state_code"])
-    write_partitioned(trav, f"{root}/dim_traveller", ["country_of_residence"])
-    return q.partition_report(spark, [
-        ("fact_immigration", f"{root}/fact_immigration", "state_code",
-         im.FACT_IMMIGRATION.read(spark, f"{root}/fact_immigration")),
-        ("dim_traveller", f"{root}/dim_traveller", "country_of_residence",
-         im.DIM_TRAVELLER.read(spark, f"{root}/dim_traveller")),
-    ])
+    write_partitioned(im.fact_immigration(staged), f"{root}/fact_immigration", ["state_code"])
+    write_partitioned(im.dim_traveller(staged), f"{root}/dim_traveller", ["country_of_residence"])
+    return im.partition_check(spark, staged, root)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables ----------------------------------------

@@ -289,18 +289,20 @@ def load_upsert_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, ro
     current = {n: t.read(spec_by_name(n).schema) for n, t in tables.items()}
     out: dict[str, str] = {}
 
-    src_artists, rej = q.split_required(dim_artists_first(catalog), ARTISTS.required)
+    # Required values are tested before the first record of a key is picked, so a bad record hides no good one.
+    named, rej = q.split_required(catalog, ["artist_id", "artist_name"])
     _quarantine(rej, f"{root}/_rejected/artists")
+    src_artists = dim_artists_first(named)
     artists = insert_ignore(current["artists"], src_artists, ["artist_id"], ["name", "location", "latitude",
                                                                             "longitude"])
     out["artists"] = tables["artists"].commit(artists)
     artists = ARTISTS.read(spark, out["artists"])
 
-    src_songs, rej = q.split_required(dim_songs_first(catalog), SONGS.required)
-    orphan = src_songs.join(artists.select("artist_id"), "artist_id", "left_anti")
+    titled, rej = q.split_required(catalog, SONGS.required)
+    orphan = titled.join(artists.select("artist_id"), "artist_id", "left_anti")
     _quarantine(rej.unionByName(orphan.withColumn("failed_columns", F.array(F.lit("artist_id")))),
                 f"{root}/_rejected/songs")
-    src_songs = src_songs.join(artists.select("artist_id"), "artist_id", "left_semi").select(*SONGS.column_names)
+    src_songs = dim_songs_first(titled.join(artists.select("artist_id"), "artist_id", "left_semi"))
     songs = insert_ignore(current["songs"], src_songs, ["song_id"], ["title", "artist_id", "year", "duration"])
     out["songs"] = tables["songs"].commit(songs)
     songs = SONGS.read(spark, out["songs"])
@@ -309,9 +311,11 @@ def load_upsert_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, ro
     users = upsert_columns(current["users"], src_users, ["user_id"], ["level"])
     out["users"] = tables["users"].commit(users)
 
-    candidates = upsert_songplay_candidates(log, songs, artists)
-    good, rej = q.split_required(candidates, ["start_time", "user_id"])
-    _quarantine(rej, f"{root}/_rejected/songplays")
+    timed = with_user_id(plays(log)).withColumn("start_time", sf.epoch_millis("ts"))
+    _quarantine(q.split_required(timed, ["start_time", "user_id"])[1], f"{root}/_rejected/songplays")
+    good = upsert_songplay_candidates(log.where(F.col("ts").isNotNull()), songs, artists)
+    q.assert_no_orphans(q.foreign_key_orphans(listener_plays(log), "user_id", USERS.read(spark, out["users"]), "user_id"),
+                        "songplays")
     prior = current["songplays"]
     if prior is not None:
         good = good.join(prior.select("start_time"), "start_time", "left_anti")
@@ -355,7 +359,7 @@ def load_warehouse_star(spark: SparkSession, catalog: DataFrame, log: DataFrame,
     if not reset:
         from ..operators.fsutil import exists
         if exists(spark, paths["songplays"]):
-            start = max_id(spark.read.parquet(paths["songplays"]), "songplay_id") + 1
+            start = max_id(spark.read.parquet(paths["songplays"]), "songplay_id", empty=-1) + 1
     numbered = sequential_ids(rows, WAREHOUSE_ORDER, "songplay_id", start, f"{root}/_work/{_token()}")
     write_parquet(SONGPLAYS.conform(numbered), paths["songplays"], mode)
     fact = SONGPLAYS.read(spark, paths["songplays"])

@@ -247,7 +247,7 @@ def run_event_tables_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extract the events to CSV, build the three keyed tables from it, answer one lookup each."""
     (log,) = _inputs(spark, source_dir, "activity_log")
     root = run_folder(spark, "event_tables_build")
-    extract = ev.read_event_extract(spark, ev.write_event_extract(log, f"{root}/event_datafile"))
+    extract = ev.read_in_play_order(spark, ev.write_event_extract(log, f"{root}/event_datafile"))
     specs = {"song_by_session_item": ev.SONG_BY_SESSION_ITEM, "playlist_by_user_session": ev.PLAYLIST_BY_USER_SESSION,
              "listeners_by_song": ev.LISTENERS_BY_SONG}
     tables = {}
@@ -394,7 +394,7 @@ def run_check_key_declared(spark: SparkSession, source_dir: str) -> DataFrame:
     arrivals, temps, demo, lines = _inputs(spark, source_dir, "arrivals", "city_temperatures",
                                            "us_demographics", "label_file_lines")
     root = run_folder(spark, "check_key_declared")
-    im.build_immigration_star(spark, arrivals, temps, demo, lines, root)
+    im.write_immigration_star(spark, arrivals, temps, demo, lines, root)
     declared = q.declared_keys_report(im.STAR_SPECS)
     stored = q.unique_key_report([(s.name, s.read(spark, f"{root}/{s.name}"), list(s.primary_key))
                                   for s in im.STAR_SPECS if s.primary_key])

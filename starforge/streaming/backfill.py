@@ -4,7 +4,7 @@ A month's input is every log row filed under ``log_data/<year>/<month>/`` (month
 zero-padded): membership goes by file, so late rows count in their file's month.  The
 output is partitioned by ``load_month`` and written with dynamic partition overwrite, so
 loading a month again, or months in another order, gives the same table and leaves
-other months as they were.
+other months as they were.  A listed month without any rows left becomes empty.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import functions as sf
+from ..operators.fsutil import exists
 from ..plans.music import plays
 
 FILE_MONTH = r"^log_data/([0-9]+)/([0-9]+)/"
@@ -55,8 +56,15 @@ def backfill_months(spark: SparkSession, log: DataFrame, months: Iterable[dt.dat
     months = sorted(set(months))
     if not months:
         return target
-    (month_rows(log, months).hint("rebalance", "load_month").write.mode("overwrite")
+    rows = month_rows(log, months)
+    (rows.hint("rebalance", "load_month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("load_month").parquet(target))
+    # A dynamic overwrite leaves partitions alone that get no rows; those of listed months are overwritten one by one.
+    filled = {r[0] for r in rows.select("load_month").distinct().collect()}
+    for month in months:
+        partition = f"{target.rstrip('/')}/load_month={month.isoformat()}"
+        if month not in filled and exists(spark, partition):
+            rows.where(F.lit(False)).drop("load_month").write.mode("overwrite").parquet(partition)
     return target
 
 
