@@ -2,10 +2,13 @@
 
 Addresses of a host form a tree of path templates.  A path segment keeps its own branch if
 a fair share of the host's pages have it at that depth; all others (ids, dates, titles)
-become a wildcard.  Sibling branches whose labelled pages are blocked to a similar degree
-are merged and judged together.  A template is rejected if the smoothed share of blocked
-pages among its labelled ones is above one half; the smoothing counts for PSEUDO_PAGES
-pages, mostly allowed ones, so a few labels alone do not block a template.
+become a wildcard.  The rules' verdicts are summed up the tree.  A branch with few labels or
+none is merged with its siblings of that sort, pages with pages and sections with sections.
+A template without a rule is judged by its own branch, by the merged one, or else by the
+nearest branch above it that has labels.  It is rejected if the smoothed share of blocked
+pages there is above one half.  Pages without a label count as not blocked: where rules only
+ever block, what they leave out would otherwise fall with the rest.  The smoothing counts for
+PSEUDO_PAGES pages, mostly allowed ones, so a few labels alone do not block a template.
 
 Null addresses and those without "://" have an empty host and path, match no rule and are
 judged as the template "" of the host "".  Repeated pages are each judged.
@@ -25,6 +28,8 @@ BRANCH_SHARE = 0.05
 #: Path segments below this depth share one wildcard.
 TREE_DEPTH = 6
 PSEUDO_PAGES, PSEUDO_BLOCKED = 4, 1
+#: A branch with so many labelled pages is judged by itself.
+ENOUGH_LABELS = 3
 
 
 @dataclass(frozen=True)
@@ -79,13 +84,24 @@ def with_template(pages: DataFrame) -> DataFrame:
 
 def rejected_templates(labelled: DataFrame) -> DataFrame:
     """(host, template) of the templates to block; `labelled` has host, template and a verdict or null."""
-    counts = labelled.groupBy("host", "template").agg(F.count("verdict").alias("labels"), F.count_if(F.col("verdict") == "block").alias("blocked"))
-    purity = lambda blocked, labels: (blocked + PSEUDO_BLOCKED) / (labels + PSEUDO_PAGES)
-    parent = F.regexp_replace("template", "[^/]*$", "")
-    kin = ("host", "parent", "likeness")
-    branches = counts.where("labels > 0").withColumns({"parent": parent, "likeness": F.round(4 * F.col("blocked") / F.col("labels"))})
-    merged = branches.groupBy(*kin).agg(F.sum("labels").alias("all_labels"), F.sum("blocked").alias("all_blocked"))
-    return (branches.join(merged, list(kin)).where(purity(F.col("all_blocked"), F.col("all_labels")) > 0.5).select("host", "template", F.lit("block").alias("learnt")))
+    sums = [F.sum(c).alias(c) for c in ("pages", "labels", "blocked")]
+    counts = labelled.groupBy("host", "template").agg(F.count("*").alias("pages"), F.count("verdict").alias("labels"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+    parts = F.filter(F.split("template", "/"), lambda s: s != "")
+
+    def node(depth: Column) -> Column:
+        return F.xxhash64("host", F.slice("parts", F.lit(1), depth))
+
+    way = F.transform(F.sequence(F.lit(0), F.size("parts")), lambda i: F.struct(
+        i.alias("depth"), node(i).alias("node"), F.when(i > 0, node(F.greatest(i - 1, F.lit(0)))).alias("parent"), (i < F.size("parts")).alias("goes_on")))
+    tree = counts.withColumn("parts", parts).withColumn("way", F.explode(way)).select("host", "template", "pages", "labels", "blocked", "way.*")
+    nodes = tree.groupBy("node", "parent", "depth").agg(*sums, F.max("goes_on").alias("goes_on"))
+    apart = (F.col("labels") >= ENOUGH_LABELS) | F.col("parent").isNull()
+    share = (F.col("blocked") + PSEUDO_BLOCKED) / (F.col("pages") + PSEUDO_PAGES)
+    merged = nodes.where(~apart).groupBy("parent", "goes_on").agg(*sums).where("labels > 0").select("parent", "goes_on", share.alias("share"))
+    judged = (nodes.where(apart & (F.col("labels") > 0)).select("node", share.alias("share"))
+              .unionByName(nodes.where(~apart).join(merged, ["parent", "goes_on"]).select("node", "share")))
+    return (tree.join(judged, "node").groupBy("host", "template").agg(F.max_by("share", "depth").alias("share"))
+            .where("share > 0.5").select("host", "template", F.lit("block").alias("learnt")))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:

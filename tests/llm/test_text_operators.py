@@ -111,6 +111,15 @@ def test_url_rules_and_templates(spark):
     assert [r.template for r in url_filters.rejected_templates(labelled).collect()] == ["a/*"]
 
 
+def test_url_templates_without_labels_follow_their_siblings_or_what_is_above(spark):
+    rows = [("h", "a/*", "block")] * 20 + [("h", "c/*", None)] * 2 + [("h", "a", None)]  # mostly blocked host
+    rows += [("i", "a/*", "block")] * 9 + [("i", "a", None)] + [("i", "c/*", None)] * 20  # mostly clean host
+    rows += [("j", f"s/{k}", "block") for k in range(9)] + [("j", "s/new", None)] + [("j", "t/*", None)] * 30  # single pages, merged
+    rejected = url_filters.rejected_templates(spark.createDataFrame(rows, "host string, template string, verdict string")).collect()
+    unlabelled = {(h, t) for h, t, verdict in rows if verdict is None}
+    assert {(r.host, r.template) for r in rejected} & unlabelled == {("h", "c/*"), ("h", "a"), ("i", "a"), ("j", "s/new")}
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
