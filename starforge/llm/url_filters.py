@@ -1,8 +1,8 @@
 """Allow or block web addresses by rules, and by what the rules say about similar addresses.
 
 Addresses of a host form a tree of path templates.  A path segment keeps its own branch if
-a fair share of the host's pages have it at that depth; all others (ids, dates, titles)
-become a wildcard.  The rules' verdicts are summed up the tree.  A branch with few labels or
+the host has few values at that depth, if the value recurs often or if enough of its pages
+have labels; all others (ids, dates, titles) become a wildcard.  The rules' verdicts are summed up the tree.  A branch with few labels or
 none is merged with its siblings of that sort, pages with pages and sections with sections.
 A template without a rule is judged by its own branch, by the merged one, or else by the
 nearest branch above it that has labels.  It is rejected if the smoothed share of blocked
@@ -21,14 +21,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
-#: The share of a host's pages that a segment needs for a branch of its own; so a host has at most 1 / 0.05 of them at each depth.
-BRANCH_SHARE = 0.05
-#: Path segments below this depth share one wildcard.
-TREE_DEPTH = 6
+#: Where a host has at most so many values at a depth, each has a branch of its own.
+FEW_VALUES = 20
+#: So has a value on at least so many pages, however large the host is.
+OFTEN = 10
 PSEUDO_PAGES, PSEUDO_BLOCKED = 4, 1
-#: A branch with so many labelled pages is judged by itself.
+#: A branch with so many labelled pages is kept apart and judged by itself.
 ENOUGH_LABELS = 3
 
 
@@ -70,22 +71,26 @@ def matching_rule(rules: tuple[UrlRule, ...]) -> tuple[Column, Column]:
     return name, verdict
 
 
-def with_template(pages: DataFrame) -> DataFrame:
-    """Add each page's path template within its host."""
-    segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, TREE_DEPTH)
-    split = pages.withColumn("segments", segments)
-    seen = (split.select("host", F.posexplode("segments").alias("depth", "segment")).groupBy("host", "depth", "segment").agg(F.count("*").alias("n")))
-    pages_of_host = split.groupBy("host").agg(F.count("*").alias("n_host"))
-    branches = (seen.join(pages_of_host, "host").where(F.col("n") >= BRANCH_SHARE * F.col("n_host")).where(~F.col("segment").rlike("^[0-9]+([.][a-z]+)?$"))
-                .groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("branches")))
-    fixed = F.transform("segments", lambda s, i: F.when(F.array_contains(F.coalesce("branches", F.array().cast("array<string>")), F.concat_ws("/", i, s)), s).otherwise("*"))
-    return split.join(branches, "host", "left").withColumn("template", F.concat_ws("/", fixed)).drop("segments", "branches")
+def path_templates(pages: DataFrame) -> DataFrame:
+    """(host, path, verdict, n, template) of the different paths; `pages` has host, path and a verdict or null."""
+    paths = pages.groupBy("host", "path", "verdict").agg(F.count("*").alias("n"))
+    segments = paths.select("*", F.posexplode_outer(F.filter(F.split("path", "/"), lambda s: s != "")).alias("depth", "segment"))
+    seen = (segments.where("segment is not null").groupBy("host", "depth", "segment")
+            .agg(F.sum("n").alias("recurs"), F.sum(F.when(F.col("verdict").isNotNull(), F.col("n")).otherwise(0)).alias("labels")))
+    few = seen.groupBy("host", "depth").agg(F.count("*").alias("n_values")).where(F.col("n_values") <= FEW_VALUES).select("host", "depth", F.lit(True).alias("few"))
+    branches = (seen.join(few, ["host", "depth"], "left").where(F.col("few") | (F.col("recurs") >= OFTEN) | (F.col("labels") >= ENOUGH_LABELS))
+                .select("host", "depth", "segment", F.col("segment").alias("branch")))
+    part = F.when(F.col("depth").isNotNull(), F.coalesce("branch", F.lit("*")))
+    return (segments.join(branches, ["host", "depth", "segment"], "left").groupBy("host", "path", "verdict", "n")
+            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("depth", part.alias("part")))), lambda s: s["part"]), "/").alias("template")))
 
 
 def rejected_templates(labelled: DataFrame) -> DataFrame:
-    """(host, template) of the templates to block; `labelled` has host, template and a verdict or null."""
+    """(host, template) of the templates to block; `labelled` has host, template, a verdict or null, and n if a row stands for several pages."""
     sums = [F.sum(c).alias(c) for c in ("pages", "labels", "blocked")]
-    counts = labelled.groupBy("host", "template").agg(F.count("*").alias("pages"), F.count("verdict").alias("labels"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+    n = F.col("n") if "n" in labelled.columns else F.lit(1)
+    counts = labelled.groupBy("host", "template").agg(
+        F.sum(n).alias("pages"), F.sum(F.when(F.col("verdict").isNotNull(), n).otherwise(0)).alias("labels"), F.sum(F.when(F.col("verdict") == "block", n).otherwise(0)).alias("blocked"))
     parts = F.filter(F.split("template", "/"), lambda s: s != "")
 
     def node(depth: Column) -> Column:
@@ -107,9 +112,10 @@ def rejected_templates(labelled: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
     """Add host, path, rule and verdict to every page."""
     name, verdict = matching_rule(rules)
-    judged = with_template(with_host_and_path(pages).withColumns({"rule": name, "verdict": verdict}))
-    return (judged.join(rejected_templates(judged), ["host", "template"], "left")
-            .withColumn("verdict", F.coalesce("verdict", "learnt", F.lit("allow"))).drop("learnt", "template"))
+    judged = with_host_and_path(pages).withColumns({"rule": name, "verdict": verdict})
+    templates = stored(path_templates(judged), "path-templates")
+    learnt = templates.where("verdict is null").join(rejected_templates(templates), ["host", "template"]).select("host", "path", "learnt")
+    return judged.join(learnt, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", "learnt", F.lit("allow"))).drop("learnt")
 
 
 def run_url_verdicts(spark, sf_dir: str) -> DataFrame:

@@ -120,6 +120,16 @@ def test_url_templates_without_labels_follow_their_siblings_or_what_is_above(spa
     assert {(r.host, r.template) for r in rejected} & unlabelled == {("h", "c/*"), ("h", "a"), ("i", "a"), ("j", "s/new")}
 
 
+def test_url_sections_are_judged_alike_on_hosts_of_any_size(spark):
+    rules = (*url_filters.RULES, url_filters.UrlRule("block", "deep.org", "/a/b/c/d/e/f/ads/"))
+    urls = [f"http://big.net/{section}/{k}" for section in ["es", "fr", *(f"part-{i}" for i in range(40))] for k in range(12)] + ["http://big.net/es"]
+    urls += [f"http://deep.org/a/b/c/d/e/f/{section}/{k}" for section in ("ads", "news", "more") for k in range(9)] + ["http://deep.org/a/b/c/d/e/f/ads"]
+    rows = url_filters.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert len(rows) == len(urls)
+    assert {r.path.rstrip("0123456789") for r in rows if r.verdict == "block"} == {"/es", "/es/", "/fr/", "/a/b/c/d/e/f/ads", "/a/b/c/d/e/f/ads/"}
+    assert all(r.verdict == "block" for r in rows if r.path.startswith(("/es", "/fr", "/a/b/c/d/e/f/ads")))
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
