@@ -1,4 +1,4 @@
-"""Remove lines that repeat, exactly or with one character edited, an earlier line.
+"""Remove lines that repeat an earlier line, exactly or, if long enough, with one character edited.
 
 Two lines are within one edit if deleting one character makes them equal, in one of three ways:
 
@@ -17,8 +17,8 @@ deleted only in stretches outside which some other line is the same.
 
 Order is by doc_id (nulls first), then text, then place in the text.  A line goes if any
 earlier line of any document is within one edit, no matter whether that one stays.  Lines
-of fewer than `min_chars` characters always stay, so null, empty and very short texts do
-not change.  Of repeated documents with one id the lines count once and stay in each.
+of fewer than `min_chars` characters only go if an earlier line is the same.  Blank lines
+always stay, so null and empty texts do not change.  Of repeated documents with one id the lines count once and stay in each.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ from starforge.llm.token_bitmaps import possible_members
 from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
-#: Shorter lines are too common in ordinary text to be taken for copies.
+#: One edit makes another word or number of a shorter line, so only exact repeats of those are copies.
 MIN_CHARS = 20
+WHITE_SPACE = " \t\r\v\f\u0085\u00a0\u2028\u2029\u3000"
 #: Characters in a stretch.
 STRETCH = 16
 
@@ -40,10 +41,14 @@ def _place(doc_id: str = "doc_id") -> Column:
     return F.struct(doc_id, "text_key", "line_no")
 
 
-def document_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, text_key, line_no, line) of all lines that are long enough; line_no counts from 0."""
+def is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(WHITE_SPACE)) == ""
+
+
+def document_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_key, line_no, line) of all lines that are not blank; line_no counts from 0."""
     return (documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.length("line") >= min_chars))
+            .where(~is_blank(F.col("line"))))
 
 
 def stretch_keys(line: str = "line") -> Column:
@@ -113,12 +118,13 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, text_key, staying): the places of the lines that no earlier line repeats, of documents with any."""
-    lines = document_lines(documents, min_chars)
-    keyed = lines.select(F.xxhash64("line").alias("line_key"), _place().alias("first"), half_keys().alias("halves"))
+    lines = document_lines(documents)
+    halves = F.when(F.length("line") >= min_chars, half_keys())
+    keyed = lines.select(F.xxhash64("line").alias("line_key"), _place().alias("first"), halves.alias("halves"))
     first = stored(keyed.groupBy("line_key").agg(F.min("first").alias("first"), F.first("halves").alias("halves")), "distinct-lines")
     with_neighbour = shared_keys(first.select("line_key", F.explode("halves").alias("key"))).select("line_key").distinct()
     neighbours = stored(first.join(with_neighbour, "line_key", "left_semi").select("line_key", "first"), "neighbouring-lines")
-    texts = possible_members(lines.withColumn("line_key", F.xxhash64("line")), neighbours, "line_key").join(
+    texts = possible_members(lines.where(F.length("line") >= min_chars).withColumn("line_key", F.xxhash64("line")), neighbours, "line_key").join(
         neighbours.select("line_key", "first.*", "first"), ["line_key", "doc_id", "text_key", "line_no"]).select("line_key", "first", "line").dropDuplicates(["line_key"])
     near = near_repeats(stored(texts, "neighbouring-lines"))
     return (first.join(near, "line_key", "left_anti").select("first.*").groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("staying")))
@@ -130,7 +136,7 @@ def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS) ->
     s = repeated_lines(documents, min_chars).alias("s")
     joined = d.join(s, F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.col("d._text_key") == F.col("s.text_key")), "left")
     lines = F.split("d.text", "\n")
-    stays = F.filter(lines, lambda line, i: (F.length(line) < min_chars) | F.array_contains(F.coalesce("s.staying", F.array().cast("array<int>")), i))
+    stays = F.filter(lines, lambda line, i: is_blank(line) | F.array_contains(F.coalesce("s.staying", F.array().cast("array<int>")), i))
     result = joined.withColumn("_stays", stays)
     columns = [F.when(F.size("_stays") == F.size(lines), F.col("d.text")).otherwise(F.array_join("_stays", "\n")).alias("text") if c == "text" else F.col(f"d.`{c}`")
                for c in documents.columns if c != "n_removed"]

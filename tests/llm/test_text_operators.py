@@ -153,14 +153,20 @@ def test_line_dedup_matches_comparing_all_lines(spark):
     for doc_id, text in rows:
         stays = []
         for line in (text or "").split("\n"):
-            if len(line) < 3 or not any(one_edit(line, other) for other in seen):
+            if not line.strip() or line not in seen and (len(line) < 3 or not any(len(other) >= 3 and one_edit(line, other) for other in seen)):
                 stays.append(line)
-            seen += [line] * (len(line) >= 3)
+            seen.append(line)
         want[doc_id] = None if text is None else "\n".join(stays)
     got = line_dedup.without_repeated_lines(documents(spark, rows), 3)
     assert {r.doc_id: r.text for r in got.collect()} == want and got.columns[:4] == ["doc_id", "text", "n_words", "a.b"]
 
 
+def test_short_lines_go_only_if_they_are_the_same(spark):
+    rows = [(1, "Yes.\n\n你好，世界。\nNo. 1\n \t"), (2, "Yes.\n\nNo. 2\n你好，世界。\n \t\nYes."), (3, "No. 1")]
+    got = line_dedup.without_repeated_lines(documents(spark, rows)).collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == {1: (rows[0][1], 0), 2: ("\nNo. 2\n \t", 3), 3: ("", 1)}
+
+
 def test_page_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>x("<p>no</p>")</script></head><body><header><p>Site name</p></header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>Title &amp; more</h1><p>Some   <b>bold text<p>Short.<div class='ad'>Buy <div>now</div></div>
