@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.decontamination import without_contaminated
-from starforge.llm.line_dedup import MIN_CHARS, without_repeated_lines
+from starforge.llm.line_dedup import is_blank, without_repeated_lines
 from starforge.llm.ngram_join import one_of_each_group
 from starforge.llm.quality_classifier import fit_quality_model, score_documents
 from starforge.llm.unigram_pieces import encoded_documents, read_vocabulary
@@ -24,9 +24,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that earlier lines repeat; those that lose all their longer lines go."""
+    """Documents without the lines that earlier lines repeat; those left with blank lines only go."""
     left = without_repeated_lines(docs)
-    has_text = F.exists(F.split("text", "\n"), lambda line: F.length(line) >= MIN_CHARS)
+    has_text = F.exists(F.split("text", "\n"), lambda line: ~is_blank(line))
     return left.where((F.col("n_removed") == 0) | has_text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

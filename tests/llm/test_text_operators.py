@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starforge.llm import contextual_identifiers, decontamination, html_extraction, line_dedup, ngram_join
 from starforge.llm import quality_classifier, quality_rules, token_counts, unigram_pieces, url_filters
 
@@ -167,6 +168,13 @@ def test_short_lines_go_only_if_they_are_the_same(spark):
     assert {r.doc_id: (r.text, r.n_removed) for r in got} == {1: (rows[0][1], 0), 2: ("\nNo. 2\n \t", 3), 3: ("", 1)}
 
 
+def test_pipeline_keeps_documents_with_short_lines_of_their_own(spark):
+    licence = "Free to copy under the same licence."
+    rows = [(1, f"A long line that stands here only.\n{licence}"), (2, f"Snow falls.\nNo wind.\n{licence}"), (3, f"{licence}\n\n "), (4, None), (5, "")]
+    got = corpus_pipeline.remove_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "Snow falls.\nNo wind.", 4: None, 5: ""}
+
+
 def test_page_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title><script>x("<p>no</p>")</script></head><body><header><p>Site name</p></header><nav><a href=x>Menu</a></nav>
     <div class="cookie-notice">We use cookies.</div><article><h1>Title &amp; more</h1><p>Some   <b>bold text<p>Short.<div class='ad'>Buy <div>now</div></div>
