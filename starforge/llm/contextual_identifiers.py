@@ -39,6 +39,8 @@ SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 CANDIDATE = r"(?<![^\x20\x09-\x0D\"'(<\[=:])[A-Za-z._%+-]*+[0-9@][A-Za-z0-9._%+@/-]{3,}(?<![.,;:])"
 #: The word before a match lies within so many characters.
 CONTEXT_CHARS = 60
+#: Signs that can tie a pattern to what follows without a space.
+TIES = "\"'(<[=:"
 LEAST_SEEDS, LEAST_CONFIDENCE, TURNS = 3, 0.5, 2
 SPAN = "struct<start:bigint,end:bigint,value:string,before:string>"
 
@@ -112,6 +114,14 @@ def instances(mentions: DataFrame) -> DataFrame:
             .withColumn("pattern", pattern_of(F.col("before"))).drop("before").where("pattern != ''"))
 
 
+def possible_patterns(documents: DataFrame) -> DataFrame:
+    """(pattern): every word of the texts, and what it begins with up to each sign that ties it to the rest."""
+    word, longest = F.col("word"), F.least(F.length("word") - 1, F.lit(CONTEXT_CHARS))
+    ties = F.filter(F.sequence(F.lit(1), longest), lambda i: F.contains(F.lit(TIES), F.substring(word, i, F.lit(1))))
+    tied = F.when(word.rlike(r"[\"'(<\[=:]."), F.concat(F.array(word), F.transform(ties, lambda i: F.left(word, i)))).otherwise(F.array(word))
+    return documents.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).select(F.explode(tied).alias("pattern"))
+
+
 def scored_patterns(documents: DataFrame, found: DataFrame) -> DataFrame:
     """(pattern, confidence, kind) of the patterns that mostly introduce identifiers.
 
@@ -119,10 +129,9 @@ def scored_patterns(documents: DataFrame, found: DataFrame) -> DataFrame:
     """
     edges = found.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
     induced = edges.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind").alias("pattern_kind")).where(F.col("seeds") >= LEAST_SEEDS)
-    words = documents.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("pattern"))
     known = induced.select(F.xxhash64("pattern").alias("key"))
-    used = possible_members(words.withColumn("key", F.xxhash64("pattern")), known, "key").groupBy("pattern").agg(F.count("*").alias("used"))
-    induced = stored(induced.join(used, "pattern"), "identifier-patterns")
+    used = possible_members(possible_patterns(documents).withColumn("key", F.xxhash64("pattern")), known, "key").groupBy("pattern").agg(F.count("*").alias("used"))
+    induced = stored(induced.join(used, "pattern", "left").fillna(0, ["used"]), "identifier-patterns")
     edges = stored(edges.join(induced, "pattern"), "pattern-instances")
     scored = edges.withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
     for _ in range(TURNS):

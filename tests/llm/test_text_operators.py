@@ -93,6 +93,14 @@ def test_identifiers_of_regular_form_and_by_context(spark):
     assert {r["all"] for i, r in by_id.items() if i not in (10, 11, 12)} == {""}
 
 
+def test_identifiers_after_patterns_tied_to_them(spark):
+    # The identifiers are made up for this test.
+    known = " ".join(f"ip=10.0.0.{i} id=10.0.0.{i}" for i in range(9))
+    rows = [(1, known), (2, "ip=fe80-12-77 port=8080"), (3, "id=none " * 30 + "id=fe80-12-78")]
+    found = contextual_identifiers.find_identifiers(documents(spark, rows)).collect()
+    assert {r.doc_id: [(s.kind, s.value) for s in r.discovered] for r in found} == {1: [], 2: [("ip", "fe80-12-77")], 3: []}
+
+
 def test_quality_scores_reach_held_out_documents(spark, data_root):
     scores = quality_classifier.run_quality_scores(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
