@@ -8,7 +8,7 @@ the identifiers seen after them form a graph that is scored in turns:
   whole corpus, each counted with its own score;
 - a string is as good as the best pattern it was seen after; seeds have the score 1.
 
-Strings with a digit or an @ that follow a pattern of high confidence are identifiers too,
+Words with a digit or an @, and numbers written in groups ("030 5551234"), that follow a pattern of high confidence are identifiers too,
 of the kind the pattern mostly introduces, although their form alone does not show it.
 
 Everything runs as column expressions, joins and grouped sums.  Null texts count as empty
@@ -35,8 +35,12 @@ FORMS = {
 }
 #: A character without which no match is possible.
 SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-#: What may turn out to be an identifier: a word with a digit or an @, without surrounding punctuation.
-CANDIDATE = r"(?<![^\x20\x09-\x0D\"'(<\[=:])[A-Za-z._%+-]*+[0-9@][A-Za-z0-9._%+@/-]{3,}(?<![.,;:])"
+#: Digits, in brackets or not, that are not the start of a longer word, a time or a decimal.
+DIGIT_GROUP = r"(?:\([0-9]++\)|[0-9]++)(?![._%+@/-]*[A-Za-z@_%+/]|[:,][0-9])"
+#: Several such groups with four digits or more, joined by brackets or a single space, dot or hyphen.
+NUMBER = rf"(?=(?:[\x20().-]{{0,3}}[0-9]){{4}})\+?{DIGIT_GROUP}(?:[\x20.-]?{DIGIT_GROUP})++(?![.-]?[A-Za-z0-9])"
+#: What may turn out to be an identifier: a number in groups, or a word with a digit or an @, without surrounding punctuation.
+CANDIDATE = rf"(?<![^\x20\x09-\x0D\"'(<\[=:])(?:{NUMBER}|[A-Za-z._%+-]*+[0-9@][A-Za-z0-9._%+@/-]{{3,}}(?<![.,;:]))"
 #: The word before a match lies within so many characters.
 CONTEXT_CHARS = 60
 #: Signs that can tie a pattern to what follows without a space.
@@ -102,13 +106,22 @@ def identifier_mentions(documents: DataFrame) -> DataFrame:
     return d.select("doc_id", "text_key", *[seed_spans(F.col("text"), k).alias(k) for k in KINDS], candidates.alias("candidates"))
 
 
+def before_seeds(candidate: Column, seeds: Column) -> Column:
+    """The candidate if it overlaps no seed; of a number that runs on into a seed after a space, what stands before it; else null."""
+    met = F.filter(seeds, lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"]))
+    head = F.left(candidate["value"], (F.array_min(F.transform(met, lambda s: s["start"])) - candidate["start"]).cast("int"))
+    value = F.rtrim(head)
+    cut = F.struct(candidate["start"].alias("start"), (candidate["start"] + F.length(value)).alias("end"), value.alias("value"), candidate["before"].alias("before"))
+    return F.when(F.size(met) == 0, candidate).when(head.endswith(" ") & (F.length(value) >= 4), cut)
+
+
 def instances(mentions: DataFrame) -> DataFrame:
-    """One row per mention: doc_id, text_key, pattern, value, start, end and kind, which is null for candidates that overlap no seed."""
+    """One row per mention: doc_id, text_key, pattern, value, start, end and kind, which is null for candidates outside the seeds."""
     def mention(kind: Column):
         return lambda s: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before"))
 
     seeds = F.concat(*[F.transform(k, mention(F.lit(k))) for k in KINDS])
-    rest = F.filter("candidates", lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+    rest = F.filter(F.transform("candidates", lambda c: before_seeds(c, F.col("seeds"))), lambda c: c.isNotNull())
     rest = F.transform(rest, mention(F.lit(None).cast("string")))
     return (mentions.withColumn("seeds", seeds).select("doc_id", "text_key", F.explode(F.concat("seeds", rest)).alias("m")).select("doc_id", "text_key", "m.*")
             .withColumn("pattern", pattern_of(F.col("before"))).drop("before").where("pattern != ''"))

@@ -101,6 +101,15 @@ def test_identifiers_after_patterns_tied_to_them(spark):
     assert {r.doc_id: [(s.kind, s.value) for s in r.discovered] for r in found} == {1: [], 2: [("ip", "fe80-12-77")], 3: []}
 
 
+def test_identifiers_written_in_groups(spark):
+    # The identifiers are made up for this test.
+    known = " ".join(f"phone: +1 555 000 {1000 + i}," for i in range(40))
+    texts = {"030 5551234": " on", "(555) 123-4567": ". 12 people", "555.123.4567": ".", "777-1234": " 10.0.0.1", "777-1234-ab": " x", "2024-01-05": " 10:30", "5551234": "", "(030)5551234": ", 5"}
+    rows = [(0, known), *((i, f"new phone: {value}{rest}") for i, (value, rest) in enumerate(texts.items(), 1)), (90, "1 " * 20000), (91, "phone: 5 6 x")]
+    found = {r.doc_id: [(s.kind, s.start, s.end, s.value) for s in r.discovered] for r in contextual_identifiers.find_identifiers(documents(spark, rows)).collect()}
+    assert found == {0: [], 90: [], 91: []} | {i: [("phone", 11, 11 + len(value), value)] for i, value in enumerate(texts, 1)}
+
+
 def test_quality_scores_reach_held_out_documents(spark, data_root):
     scores = quality_classifier.run_quality_scores(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
