@@ -5,6 +5,8 @@ blocks in menus, footers, forms, adverts, comments and the like are boilerplate,
 blocks made of links; long blocks of running text, which has many stop words, are content.
 Short blocks say too little.  A second pass gives each of them the label of its nearest
 decided neighbours: content if both sides agree on it, or if the nearer one is content.
+Stop words are known for a few languages only.  In other scripts, and on pages with hardly
+any known stop words, long blocks are content unless they are made of links.
 Where a page marks its article, blocks outside it are boilerplate, and long blocks inside
 it are content in any language.
 
@@ -47,6 +49,9 @@ OUTSIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising spo
 modal newsletter subscribe subscription signup login comment comments disqus respond reply replies sidebar related recommended widget menu navbar nav navigation breadcrumb
 breadcrumbs pagination pager share sharing social footer masthead toolbar search contentinfo complementary alert""".split())
 WORD = re.compile(r"[^\W\d_]+")
+#: Chinese and Japanese characters, which say about as much as three letters each.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+LONG_BLOCK, STOP_SHARE, LINK_SHARE = 70, 0.25, 0.33
 
 
 @dataclass
@@ -114,16 +119,37 @@ def _marked(rest: str) -> bool:
     return bool(rest) and any(OUTSIDE_WORDS.intersection(re.split(r"[^a-z]+", "".join(m).lower())) for m in ATTRIBUTE.findall(rest))
 
 
-def first_pass(block: Block, has_main: bool, long_block: int = 70, stop_words: float = 0.25, links: float = 0.33) -> bool | None:
+def is_long(text: str, long_block: int = LONG_BLOCK) -> bool:
+    return len(text) >= long_block or not text.isascii() and len(text) + 2 * len(DENSE.findall(text)) >= long_block
+
+
+def stop_words_in(text: str) -> tuple[int, int]:
+    """How many words are stop words, and how many there are; (0, 0) if most letters are not Latin."""
+    words = WORD.findall(text.lower())
+    if not text.isascii() and 2 * sum(c < "\u0250" for w in words for c in w) < sum(map(len, words)):
+        return 0, 0
+    return sum(w in STOP_WORDS for w in words), len(words)
+
+
+def has_known_language(blocks: list[Block]) -> bool:
+    """Whether stop words can tell running text on this page: some long block is full of them, and they are not rare in all."""
+    counts = [stop_words_in(b.text) for b in blocks if not b.outside and b.linked <= LINK_SHARE * len(b.text) and is_long(b.text)]
+    found, words = sum(c[0] for c in counts), sum(c[1] for c in counts)
+    return any(n and k >= STOP_SHARE * n for k, n in counts) and found >= STOP_SHARE / 2 * words
+
+
+def first_pass(block: Block, has_main: bool, known_language: bool = True, long_block: int = LONG_BLOCK, stop_words: float = STOP_SHARE, links: float = LINK_SHARE) -> bool | None:
     """True for content, False for boilerplate, None where the block is too short to tell."""
     if block.outside or has_main and not block.inside_main or block.linked > links * len(block.text):
         return False
-    if len(block.text) < long_block:
+    if not is_long(block.text, long_block):
         return None
-    if has_main:
-        return True
-    words = WORD.findall(block.text.lower())
-    share = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+    if has_main or not known_language:
+        return bool(has_main or WORD.search(block.text))
+    found, words = stop_words_in(block.text)
+    if not words:
+        return bool(WORD.search(block.text))
+    share = found / words
     return True if share >= stop_words else None if share >= stop_words / 2 else False
 
 
@@ -149,7 +175,8 @@ def main_text(page: str | None) -> str:
     has_main = any(b.inside_main and not b.outside for b in blocks)
     if has_main:  # what surrounds a marked article says nothing about the short blocks in it
         blocks = [b for b in blocks if b.inside_main and not b.outside]
-    labels = second_pass([first_pass(b, has_main) for b in blocks], has_main)
+    known_language = has_main or has_known_language(blocks)
+    labels = second_pass([first_pass(b, has_main, known_language) for b in blocks], has_main)
     return "\n".join(b.text for b, content in zip(blocks, labels) if content)
 
 

@@ -203,6 +203,19 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert [html_extraction.main_text(x) for x in (None, "", "<p", "1 < 2")] == [""] * 4
 
 
+def test_page_text_in_languages_without_known_stop_words():
+    english = "The house on the hill is one of the oldest in the town and it was built by a man who had come from the sea."
+    russian = "Дом на холме стоит здесь уже двести лет, и построил его человек, который пришёл с моря вместе с братом."
+    polish = "Dom na wzgórzu stoi tutaj już od dwustu lat, a zbudował go człowiek, który przyszedł znad morza razem z bratem."
+    chinese = "山上的房子已经有两百年的历史，是一个从海边来的人和他的兄弟一起建造的。"
+    menu = "<div><a href=1>Home</a> <a href=2>News</a></div>"
+    for text in (russian, polish, chinese):
+        assert html_extraction.main_text(f"{menu}<p>{text}</p><p>1842.</p><p>{text}</p><div><a href=3>{text}</a></div>") == f"{text}\n1842.\n{text}"
+    assert html_extraction.main_text(f"{menu}<p>{english}</p><p>{russian}</p><p>{chinese}</p>") == f"{english}\n{russian}\n{chinese}"
+    tags = "shoes boots sandals slippers trainers laces socks insoles polish brushes heels leather suede"
+    assert html_extraction.main_text(f"{menu}<p>{english}</p><p>{tags}</p>") == english
+
+
 @pytest.mark.parametrize("size, percent", [(4, 85), (2, 60)])
 def test_similar_groups_match_comparing_all_pairs(spark, size, percent):
     rows = random_texts(120, 7) + [(200, None), (201, ""), (202, "b c"), (203, "B  c"), (203, "other text")]
