@@ -17,6 +17,11 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks that keep the whole cluster writing."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite",
                       tasks: int | None = None) -> str:
     """Replace a table partitioned on ``columns``; NULL values get their own partition.
@@ -26,11 +31,11 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: st
     That suits few, large partitions (a fact by year and month).  A small table split
     into very many partition values (songs by year and artist) is bound by the cost of
     each file rather than by bytes, and adaptive execution would fold it into one task;
-    ``tasks`` then hashes the partition values over that many writer tasks instead, so
-    each value is still written by exactly one task.
+    ``tasks`` then gives that many writer tasks one range of rows each, in the order of the
+    partition values.  A value with very many rows is cut between tasks.
     """
     if tasks:
-        df = df.repartition(tasks, *columns)
+        df = df.repartitionByRange(tasks, *columns, *[c for c in df.columns if c not in columns])
     else:
         df = df.hint("rebalance", *columns)
     df.write.mode(mode).partitionBy(*columns).parquet(path)
@@ -54,10 +59,10 @@ def _source_rows(spark: SparkSession, source) -> DataFrame:
     return spark.sql(source) if isinstance(source, str) else source
 
 
-def load_fact_append(spark: SparkSession, target: str, source) -> str:
-    """Append a query's rows (Spark SQL text or a DataFrame) to a fact table."""
-    _source_rows(spark, source).write.mode("append").parquet(target)
-    return target
+def append_rows(spark: SparkSession, table: str, source) -> str:
+    """Append rows (Spark SQL text or a DataFrame) to a catalogue table, matched by column position."""
+    _source_rows(spark, source).write.insertInto(table)
+    return table
 
 
 def load_dimension(spark: SparkSession, target: str, source, mode: str = "append-only") -> str:

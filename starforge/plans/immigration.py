@@ -11,14 +11,21 @@ under the threshold; arrivals and temperatures grow and are never hinted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from .. import functions as sf
 from ..operators import quality as q
+from ..operators.deliveries import DeliveredTables
 from ..operators.sinks import write_parquet, write_partitioned
+from ..session import run_folder
+from ..sources.files import read_csv_tree
 from ..sources.labels import parse_label_blocks
-from ..tables import TableSpec, spec
+from ..tables import spec
 
 FACT_IMMIGRATION = spec(
     "fact_immigration",
@@ -155,6 +162,23 @@ def code_table(codes: DataFrame, table_name: str) -> DataFrame:
     return codes.where(F.col("table_name") == table_name).select("code", F.col("label").alias(label_col))
 
 
+def read_temperature_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """City temperature files as published: dates and temperatures typed, places as written; malformed values are NULL."""
+    schema = ("dt date, AverageTemperature double, AverageTemperatureUncertainty double, City string, Country string, "
+              "Latitude string, Longitude string")
+    return read_csv_tree(spark, folder, _parse_datatype_string(schema))
+
+
+def read_demographics_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The ';'-separated city demographics file: figures typed, spaces around them ignored; malformed ones are NULL.
+
+    The file's own column names hold spaces and hyphens, so fields are taken by position.
+    """
+    schema = ("City string, State string, Median_Age double, Male_Population int, Female_Population int, Total_Population int, "
+              "Number_of_Veterans int, Foreign_born int, Average_Household_Size double, State_Code string, Race string, Race_Count int")
+    return read_csv_tree(spark, folder, _parse_datatype_string(schema), sep=";")
+
+
 # The stored star -------------------------------------------------------------------------
 
 def write_immigration_star(spark: SparkSession, arrivals: DataFrame, temperatures: DataFrame,
@@ -213,11 +237,6 @@ def build_immigration_star(spark: SparkSession, arrivals: DataFrame, temperature
     return report
 
 
-def read_star(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    """The stored warehouse tables read back with their declared schemas."""
-    return {s.name: s.read(spark, f"{out_root.rstrip('/')}/{s.name}") for s in STAR_SPECS}
-
-
 # Analyses -------------------------------------------------------------------------------------
 
 def arrivals_vs_foreign_born(fact: DataFrame, demographics: DataFrame, state_codes: DataFrame,
@@ -341,6 +360,49 @@ def top_ports_by_arrivals(fact: DataFrame, city_codes: DataFrame, k: int = 20) -
             .select("rank", F.col("value").alias("city_code"), "city", F.col("rows").alias("arrivals")))
 
 
+def visitors_present_by_day(fact: DataFrame) -> DataFrame:
+    """Per state and day, from the first to the last arrival: arrived, departed and present visitors.
+
+    A visitor is present from the day of arrival to the day before departure.  Rows whose
+    departure lies before their arrival are left out.  Arrivals and departures are summed per
+    state and day first, so the running balance covers one row per day.
+    """
+    stays = fact.where(F.coalesce(F.col("departure_date") >= F.col("arrival_date"), F.lit(True)))
+    events = stays.select("state_code", F.inline(F.array(
+        F.struct(F.col("arrival_date").alias("day"), F.lit(1).alias("a"), F.lit(0).alias("d")),
+        F.struct(F.col("departure_date").alias("day"), F.lit(0).alias("a"), F.lit(1).alias("d"))))).where("day is not null")
+    daily = events.groupBy("state_code", "day").agg(F.sum("a").alias("arrived"), F.sum("d").alias("departed"))
+    spark = fact.sparkSession
+    daily = spark.read.parquet(write_parquet(daily, f"{run_folder(spark, 'visitors_present')}/daily"))
+    first, last = daily.where("arrived > 0").agg(F.min("day"), F.max("day")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    grid = daily.select("state_code").distinct().select(F.col("state_code").alias("state"), days.alias("date"))
+    filled = grid.join(daily, grid["state"].eqNullSafe(daily["state_code"]) & (grid["date"] == daily["day"]), "left")
+    arrived, departed = (F.coalesce(c, F.lit(0)) for c in ("arrived", "departed"))
+    so_far = Window.partitionBy("state").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select(F.col("date").alias("day"), F.col("state").alias("state_code"), arrived.alias("arrived"),
+                         departed.alias("departed"), F.sum(arrived - departed).over(so_far).alias("present"))
+
+
+def overstays_by_citizenship(arrivals: DataFrame, country_codes: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per country of citizenship: visitors who left after their permitted stay, or are overdue on ``as_of``.
+
+    The raw ``dtaddto`` limits a stay where it is eight digits, mmddyyyy, that form a real date;
+    anything else is no limit.  Leaving on the last permitted day is in time.
+    """
+    limit = F.when(F.col("dtaddto").rlike("^[0-9]{8}$"), F.try_to_date("dtaddto", "MMddyyyy"))
+    records = arrivals.select("cicid", sf.truncate_int("i94cit").alias("citizen_of_country"), limit.alias("limit"),
+                              sf.sas_date("depdate").alias("departure")).distinct()
+    counts = records.groupBy("citizen_of_country").agg(
+        F.count(F.lit(1)).alias("arrivals"), F.count("limit").alias("limited"),
+        F.count_if(F.col("departure") > F.col("limit")).alias("left_late"),
+        F.count_if(F.col("departure").isNull() & (F.col("limit") < F.lit(as_of))).alias("overdue"))
+    codes = F.broadcast(country_codes)
+    return counts.join(codes, F.col("citizen_of_country").cast("string") == codes["code"], "left").select(
+        "citizen_of_country", "country", "arrivals", "limited", "left_late", "overdue",
+        F.try_divide(F.col("left_late") + F.col("overdue"), F.col("limited")).alias("overstay_share"))
+
+
 # Profiles of the raw arrivals ----------------------------------------------------------------------
 
 CODE_COLUMNS_TEXT = ("i94port", "i94addr")
@@ -384,5 +446,23 @@ def profile_code_domain(arrivals: DataFrame, codes: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(domain), ["column_name", "value"], "left_anti")
 
 
-def raw_arrival_table_spec(arrivals: DataFrame) -> TableSpec:
-    return TableSpec("arrivals", tuple((f.name, f.dataType.simpleString()) for f in arrivals.schema.fields))
+# Monthly deliveries ---------------------------------------------------------------------------------
+
+ARRIVAL_SPECS = [FACT_IMMIGRATION, DIM_TRAVELLER, DIM_AIRLINE]
+
+
+def refresh_arrivals(tables: DeliveredTables, arrivals: DataFrame, months: Sequence[tuple[int, int]]) -> None:
+    """Replace the listed (year, month)s in the fact and both arrival dimensions by a delivery's records.
+
+    The delivery is read once.  It fails, with nothing stored, when it holds records of other months.
+    """
+    staged = stage_arrivals(arrivals).withColumn("period", F.format_string("%04d-%02d", "i94_year", "i94_month"))
+    staged = tables.spark.read.parquet(write_parquet(staged, f"{run_folder(tables.spark, 'delivery')}/arrivals"))
+    periods = [f"{year:04d}-{month:02d}" for year, month in months]
+    others = staged.where(~F.coalesce(F.col("period").isin(periods), F.lit(False)))
+    if others.limit(1).count():
+        raise q.DataQualityError(f"the delivery of {', '.join(periods)} holds records of other months", others)
+    tables.replace(periods, {
+        "fact_immigration": staged.select("period", *FACT_IMMIGRATION.column_names[:-1]).distinct().withColumn("country", F.lit(UNITED_STATES)),
+        "dim_traveller": staged.select("period", *DIM_TRAVELLER.column_names).distinct(),
+        "dim_airline": staged.select("period", *DIM_AIRLINE.column_names).distinct()})

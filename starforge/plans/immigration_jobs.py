@@ -8,6 +8,8 @@ over the raw tables, so tests can compare the job against an independent engine.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +97,11 @@ def run_arrivals_vs_foreign_born(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def run_arrivals_vs_foreign_born_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As above, counting each city's foreign-born figure once."""
-    return im.arrivals_vs_foreign_born(*_stored_state_inputs(spark, source_dir), per_city=True)
+    """The same, counting each city's foreign-born figure once; straight from the inputs."""
+    arrivals, demo, lines = _inputs(spark, source_dir, "arrivals", "us_demographics", "label_file_lines")
+    records = im.stage_arrivals(arrivals).select("cic_id", "state_code").dropDuplicates(["cic_id"])
+    return im.arrivals_vs_foreign_born(records, im.dim_demographics(demo), im.code_table(im.code_tables(lines), "state_code"),
+                                       per_city=True)
 
 
 def run_arrivals_by_mode_and_visa(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,11 +116,13 @@ def run_stay_length_by_visa_and_mode(spark: SparkSession, source_dir: str) -> Da
 
 
 def run_arrivals_by_residence_and_airline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each table of the star gives one row per arrival record, with the columns asked for only."""
     arrivals, lines = _inputs(spark, source_dir, "arrivals", "label_file_lines")
-    staged = im.stage_arrivals(arrivals)
+    records = im.stage_arrivals(arrivals)
     countries = im.code_table(im.code_tables(lines), "country_code")
-    return im.arrivals_by_residence_and_airline(im.fact_immigration(staged), im.dim_traveller(staged),
-                                                im.dim_airline(staged), countries)
+    fact, traveller, airline = (records.select(*columns).dropDuplicates(["cic_id"]) for columns in (
+        ["cic_id"], ["cic_id", "country_of_residence"], ["cic_id", "airline"]))
+    return im.arrivals_by_residence_and_airline(fact, traveller, airline, countries)
 
 
 def run_arrivals_vs_temperature_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,6 +152,16 @@ def run_top_ports_by_arrivals(spark: SparkSession, source_dir: str) -> DataFrame
     return im.top_ports_by_arrivals(im.fact_immigration(arrivals), im.code_table(im.code_tables(lines), "city_code"))
 
 
+def run_visitors_present_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    (arrivals,) = _inputs(spark, source_dir, "arrivals")
+    return im.visitors_present_by_day(im.fact_immigration(arrivals))
+
+
+def run_overstays_by_citizenship(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2016, 12, 31)) -> DataFrame:
+    arrivals, lines = _inputs(spark, source_dir, "arrivals", "label_file_lines")
+    return im.overstays_by_citizenship(arrivals, im.code_table(im.code_tables(lines), "country_code"), as_of)
+
+
 def run_arrival_value_frequencies(spark: SparkSession, source_dir: str, column: str = "gender") -> DataFrame:
     """Top-20 frequency table of one raw text column of the arrivals (default: gender)."""
     (arrivals,) = _inputs(spark, source_dir, "arrivals")
@@ -359,6 +376,34 @@ FROM r LEFT JOIN (SELECT code, label FROM codes WHERE table_name = 'city_code')
 WHERE r.rank <= 20
 """
 
+VISITORS_PRESENT_BY_DAY_SQL = f"""
+WITH s AS (SELECT * FROM ({FACT_IMMIGRATION_SQL}) WHERE departure_date IS NULL OR departure_date >= arrival_date),
+days AS (SELECT CAST(unnest(generate_series(min(arrival_date), max(arrival_date), INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+grid AS (SELECT day, state_code FROM days CROSS JOIN (SELECT DISTINCT state_code FROM s))
+SELECT g.day, g.state_code, CAST(count(*) FILTER (WHERE s.arrival_date = g.day) AS BIGINT) AS arrived,
+       CAST(count(*) FILTER (WHERE s.departure_date = g.day) AS BIGINT) AS departed,
+       CAST(count(*) FILTER (WHERE s.arrival_date <= g.day AND (s.departure_date IS NULL OR s.departure_date > g.day))
+            AS BIGINT) AS present
+FROM grid g JOIN s ON g.state_code IS NOT DISTINCT FROM s.state_code
+GROUP BY g.day, g.state_code
+"""
+
+OVERSTAYS_BY_CITIZENSHIP_SQL = f"""
+WITH r AS (SELECT DISTINCT cicid, CAST(trunc(i94cit) AS INTEGER) AS citizen_of_country,
+                  CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}')
+                       THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS allowed,
+                  CAST(DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER) AS DATE) AS departure
+           FROM arrivals),
+g AS (SELECT citizen_of_country, count(*) AS arrivals, count(allowed) AS limited,
+             count(*) FILTER (WHERE departure > allowed) AS left_late,
+             count(*) FILTER (WHERE departure IS NULL AND allowed < DATE '2016-12-31') AS overdue
+      FROM r GROUP BY 1)
+SELECT g.citizen_of_country, c.label AS country, CAST(arrivals AS BIGINT) AS arrivals, CAST(limited AS BIGINT) AS limited,
+       CAST(left_late AS BIGINT) AS left_late, CAST(overdue AS BIGINT) AS overdue,
+       CASE WHEN limited > 0 THEN CAST(left_late + overdue AS DOUBLE) / limited END AS overstay_share
+FROM g LEFT JOIN ({CODE_TABLES_SQL}) c ON c.table_name = 'country_code' AND c.code = CAST(g.citizen_of_country AS VARCHAR)
+"""
+
 ARRIVAL_VALUE_FREQUENCIES_SQL = """
 WITH g AS (SELECT gender AS value, count(*) AS rows FROM arrivals GROUP BY 1),
 r AS (SELECT CAST(row_number() OVER (ORDER BY rows DESC, value ASC NULLS FIRST) AS INTEGER) AS rank, value, rows

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import functions as sf
+from ..operators.keys import sequential_ids
 from ..operators.sequence import with_previous
+from ..operators.sinks import write_parquet
+from ..session import run_folder
 from .music import dim_songs_distinct, listener_plays, plays
 
 
@@ -93,3 +96,78 @@ def level_changes_per_user(log: DataFrame) -> DataFrame:
                            F.col("level").alias("to_level")).agg(
         F.count(F.lit(1)).alias("changes"), F.min(sf.epoch_millis("ts")).alias("first_change_at"),
         F.max(sf.epoch_millis("ts")).alias("last_change_at"))
+
+
+#: Songs of one session that are paired with all its others in one group of the join below.
+SESSION_SLICE = 500
+
+
+def songs_heard_together(log: DataFrame, k: int = 10) -> DataFrame:
+    """For every (artist, song), the ``k`` others that most listening sessions played as well.
+
+    A session is a (userId, sessionId) pair.  Songs are numbered in the order of artist and
+    song, so pairs are counted, and ties broken, by two numbers.  The songs of a long session
+    are cut into slices that meet all of the session's songs in different tasks, and each pair
+    is counted once and then given to both its songs.
+    """
+    root = run_folder(log.sparkSession, "songs_heard_together")
+    session = ["userId", "sessionId"]
+    heard = plays(log).where(F.col("artist").isNotNull() & F.col("song").isNotNull()).select(*session, "artist", "song").distinct()
+    heard = log.sparkSession.read.parquet(write_parquet(heard, f"{root}/heard"))
+    songs = sequential_ids(heard.select("artist", "song").distinct(), ["artist", "song"], "number", work_path=f"{root}/songs")
+    slices = heard.groupBy(*session).agg(F.ceil(F.count(F.lit(1)) / SESSION_SLICE).cast("int").alias("slices"))
+    numbered = write_parquet(heard.join(songs, ["artist", "song"]).join(slices, session).select(*session, "number", "slices"), f"{root}/numbered")
+    numbered = log.sparkSession.read.parquet(numbered)
+    one = numbered.select(*session, F.col("number").alias("a"), F.pmod(F.xxhash64("number"), F.col("slices")).cast("int").alias("slice"))
+    others = numbered.select(*session, F.col("number").alias("b"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    pairs = one.join(others, [*session, "slice"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
+    both = pairs.select("sessions", F.inline(F.array(F.struct(F.col("a").alias("number"), F.col("b").alias("companion")),
+                                                     F.struct(F.col("b").alias("number"), F.col("a").alias("companion")))))
+    order = Window.partitionBy("number").orderBy(F.desc("sessions"), "companion")
+    top = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    companions = songs.select(F.col("number").alias("companion"), F.col("artist").alias("companion_artist"), F.col("song").alias("companion_song"))
+    return top.join(companions, "companion").join(songs, "number").select(
+        "artist", "song", "rank", "companion_artist", "companion_song", "sessions")
+
+
+def listener_retention_by_week(log: DataFrame) -> DataFrame:
+    """Per week of first play and later week: how many of that week's new listeners play songs again.
+
+    Weeks start on Monday, UTC.  Every later week up to the last one with a play has a row,
+    also where nobody came back.
+    """
+    week = F.to_date(F.date_trunc("week", sf.epoch_millis("ts")))
+    active = plays(log).where(F.col("userId") != "").select("userId", week.alias("week"))
+    last_week = active.agg(F.max("week")).first()[0]
+    listeners = active.groupBy("userId").agg(F.min("week").alias("cohort_week"), F.collect_set("week").alias("weeks"))
+    since = F.explode(F.transform("weeks", lambda w: (F.datediff(w, "cohort_week") / 7).cast("int")))
+    active = listeners.select("cohort_week", since.alias("weeks_since")).groupBy("cohort_week", "weeks_since").agg(F.count(F.lit(1)).alias("active"))
+    weeks = F.sequence(F.lit(0), (F.datediff(F.lit(last_week), "cohort_week") / 7).cast("int"))
+    grid = listeners.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size")).select("*", F.explode(weeks).alias("weeks_since"))
+    found = F.coalesce("active", F.lit(0))
+    return grid.join(active, ["cohort_week", "weeks_since"], "left").select(
+        "cohort_week", "weeks_since", "cohort_size", found.alias("active"), (found / F.col("cohort_size")).alias("retention"))
+
+
+def song_match_gaps(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The distinct (song, artist, length) of plays that match no catalogue song, why, and the song probably meant.
+
+    Identical repeated log rows count once.  Each kind of play is compared with the songs of
+    like title and artist name (the same but for case and outer spaces) and takes the one of
+    nearest duration, then of lowest song_id.  ``reason`` is 'incomplete' where the play lacks a
+    value, 'text' where that duration is equal, 'length' where it is not, or else 'absent'.
+    """
+    def like(c):
+        return F.lower(F.trim(c))
+
+    key = ["song", "artist", "length"]
+    played = plays(log).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("plays"))
+    exact = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
+    unmatched = played.join(exact, key, "left_anti").withColumns({"like_title": like("song"), "like_artist": like("artist")})
+    songs = catalog.groupBy(like("title").alias("like_title"), like("artist_name").alias("like_artist"), "duration").agg(F.min("song_id").alias("song_id"))
+    nearest = F.min(F.when(F.col("song_id").isNotNull(), F.struct(F.abs(F.col("length") - F.col("duration")).alias("gap"), "song_id")))
+    found = unmatched.join(songs, ["like_title", "like_artist"], "left").groupBy(*key, "plays").agg(nearest.alias("nearest"))
+    incomplete = F.col("song").isNull() | F.col("artist").isNull() | F.col("length").isNull()
+    reason = (F.when(incomplete, "incomplete").when(F.col("nearest").isNull(), "absent")
+              .when(F.col("nearest.gap") == 0, "text").otherwise("length"))
+    return found.select(*key, "plays", reason.alias("reason"), F.when(~incomplete, F.col("nearest.song_id")).alias("song_id"))

@@ -16,6 +16,8 @@ is small and splits skewed join keys (popular songs) otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from ..operators import quality as q
 from ..operators.dedup import first_per_key
 from ..operators.keys import max_id, sequential_ids, unique_ids
 from ..operators.merge import SnapshotTable, insert_ignore, upsert_columns
-from ..operators.sinks import load_dimension, restage_table, write_parquet, write_partitioned
+from ..operators.sinks import load_dimension, restage_table, write_parquet, write_partitioned, writer_tasks
 from ..session import run_folder
 from ..tables import spec
 
@@ -280,18 +282,17 @@ def load_upsert_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, ro
     """Merge one batch of song records and log lines into the constrained star under ``root``.
 
     Songs, artists and time insert unseen keys only; users insert unseen ids and update
-    only the level of known ones; songplays insert plays of unseen milliseconds with ids
-    continuing after the stored maximum.  Rows with a NULL key or required column, or a
-    foreign key with no parent, are quarantined under ``root/_rejected`` instead of
-    stored.  Every table gets a new snapshot; returns the paths of the new snapshots.
+    only the level of known ones; plays are appended by ``append_songplays``.  Rows with a NULL
+    key or required column, or a song without its artist, are kept aside (``rejected_rows``)
+    instead of stored.  Every table gets a new snapshot; returns the paths of the new snapshots.
     """
-    tables = {s.name: SnapshotTable(spark, f"{root}/{s.name}") for s in MUSIC_SPECS}
+    tables = {s.name: SnapshotTable(spark, f"{root}/{s.name}") for s in (SONGS, ARTISTS, USERS)}
     current = {n: t.read(spec_by_name(n).schema) for n, t in tables.items()}
     out: dict[str, str] = {}
 
     # Required values are tested before the first record of a key is picked, so a bad record hides no good one.
     named, rej = q.split_required(catalog, ["artist_id", "artist_name"])
-    _quarantine(rej, f"{root}/_rejected/artists")
+    _reject(rej, root, "artists")
     src_artists = dim_artists_first(named)
     artists = insert_ignore(current["artists"], src_artists, ["artist_id"], ["name", "location", "latitude",
                                                                             "longitude"])
@@ -300,41 +301,48 @@ def load_upsert_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, ro
 
     titled, rej = q.split_required(catalog, SONGS.required)
     orphan = titled.join(artists.select("artist_id"), "artist_id", "left_anti")
-    _quarantine(rej.unionByName(orphan.withColumn("failed_columns", F.array(F.lit("artist_id")))),
-                f"{root}/_rejected/songs")
+    _reject(rej.unionByName(orphan.withColumn("failed_columns", F.array(F.lit("artist_id")))), root, "songs")
     src_songs = dim_songs_first(titled.join(artists.select("artist_id"), "artist_id", "left_semi"))
     songs = insert_ignore(current["songs"], src_songs, ["song_id"], ["title", "artist_id", "year", "duration"])
     out["songs"] = tables["songs"].commit(songs)
-    songs = SONGS.read(spark, out["songs"])
 
-    src_users = dim_users_current(log)
-    users = upsert_columns(current["users"], src_users, ["user_id"], ["level"])
+    users = upsert_columns(current["users"], dim_users_current(log), ["user_id"], ["level"])
     out["users"] = tables["users"].commit(users)
+    return out | append_songplays(spark, log, root)
+
+
+def append_songplays(spark: SparkSession, log: DataFrame, root: str) -> dict[str, str]:
+    """Append a log's plays, and their times, to the star under ``root`` as its dimensions stand.
 
+    Fails, with nothing stored, when a play's user is not in the stored users table.  Plays of
+    unseen milliseconds get ids after the stored maximum; those without a time or user are kept aside.
+    """
+    users, songs, artists = (SnapshotTable(spark, f"{root}/{s.name}").read(s.schema) for s in (USERS, SONGS, ARTISTS))
+    q.assert_no_orphans(q.foreign_key_orphans(listener_plays(log), "user_id", users, "user_id"), "songplays")
     timed = with_user_id(plays(log)).withColumn("start_time", sf.epoch_millis("ts"))
-    _quarantine(q.split_required(timed, ["start_time", "user_id"])[1], f"{root}/_rejected/songplays")
+    _reject(q.split_required(timed, ["start_time", "user_id"])[1], root, "songplays")
     good = upsert_songplay_candidates(log.where(F.col("ts").isNotNull()), songs, artists)
-    q.assert_no_orphans(q.foreign_key_orphans(listener_plays(log), "user_id", USERS.read(spark, out["users"]), "user_id"),
-                        "songplays")
-    prior = current["songplays"]
+    fact, time = SnapshotTable(spark, f"{root}/songplays"), SnapshotTable(spark, f"{root}/time")
+    prior = fact.read(SONGPLAYS.schema)
     if prior is not None:
         good = good.join(prior.select("start_time"), "start_time", "left_anti")
         start = max_id(prior, "songplay_id") + 1
     else:
         start = 1
-    numbered = sequential_ids(good, ["ts"], "songplay_id", start, f"{root}/_work/{_token()}")
-    new_plays = SONGPLAYS.conform(numbered)
-    merged = new_plays if prior is None else prior.unionByName(new_plays)
-    out["songplays"] = tables["songplays"].commit(merged)
-
+    new_plays = SONGPLAYS.conform(sequential_ids(good, ["ts"], "songplay_id", start, f"{root}/_work/{_token()}"))
     times = _time_rows(new_plays.select("start_time"), sf.weekday_monday0).distinct()
-    out["time"] = tables["time"].commit(insert_ignore(current["time"], times, ["start_time"],
-                                                      [c for c in TIME.column_names if c != "start_time"]))
-    return out
+    # Times go first: after a failure in between, the plays are still unseen and come again, and known times are ignored.
+    times = insert_ignore(time.read(TIME.schema), times, ["start_time"], [c for c in TIME.column_names if c != "start_time"])
+    return {"time": time.commit(times), "songplays": fact.commit(new_plays if prior is None else prior.unionByName(new_plays))}
+
 
+def _reject(rows: DataFrame, root: str, table: str) -> None:
+    SnapshotTable(rows.sparkSession, f"{root}/rejected/{table}").commit(rows)
 
-def _quarantine(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").parquet(path)
+
+def rejected_rows(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """What the latest load kept out of a table; failed_columns names the missing values."""
+    return SnapshotTable(spark, f"{root}/rejected/{table}").read()
 
 
 def _token() -> str:
@@ -375,12 +383,15 @@ def load_warehouse_star(spark: SparkSession, catalog: DataFrame, log: DataFrame,
     return paths
 
 
-def load_lake_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> dict[str, str]:
-    """Write the five lake tables as Parquet, partitioned as the lake layout asks, replacing all."""
+def load_lake_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str,
+                   song_partitions: Sequence[str] = ("year", "artist_id")) -> dict[str, str]:
+    """Write the five lake tables as Parquet, replacing all.
+
+    Time and plays are partitioned by year and month, songs by ``song_partitions``.  By artist a
+    song can be found without a scan, but every artist and year costs a file; ``("year",)`` loads faster.
+    """
     paths = {n: f"{root}/{n}" for n in ("songs", "artists", "users", "time", "songplays")}
-    writers = max(spark.sparkContext.defaultParallelism,
-                  int(spark.conf.get("spark.sql.shuffle.partitions")))
-    write_partitioned(dim_songs_distinct(catalog), paths["songs"], ["year", "artist_id"], tasks=writers)
+    write_partitioned(dim_songs_distinct(catalog), paths["songs"], song_partitions, tasks=writer_tasks(spark))
     write_parquet(dim_artists_distinct(catalog), paths["artists"])
     write_parquet(dim_users_distinct(log), paths["users"])
     write_partitioned(dim_time_lake(log), paths["time"], ["year", "month"])
@@ -388,11 +399,23 @@ def load_lake_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, root
     return paths
 
 
-def load_incremental_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> tuple[dict, DataFrame]:
+#: (name, query, expected) over the tables of a scheduled load.
+INCREMENTAL_CHECKS = [
+    ("plays without id", "SELECT count(*) FROM {songplays} WHERE songplay_id IS NULL", "0"),
+    ("users without id", "SELECT count(*) FROM {users} WHERE user_id IS NULL", "0"),
+    ("songs without id", "SELECT count(*) FROM {songs} WHERE song_id IS NULL", "0"),
+    ("artists without id", "SELECT count(*) FROM {artists} WHERE artist_id IS NULL", "0"),
+    ("times without start", "SELECT count(*) FROM {time} WHERE start_time IS NULL", "0"),
+]
+
+
+def load_incremental_star(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str,
+                          checks: Sequence[tuple[str, str, str]] = INCREMENTAL_CHECKS) -> tuple[dict, DataFrame]:
     """One scheduled run: restage, append the run's fact rows, reload four dimensions, check.
 
     Returns the table paths and the fact rows this run appended (read back from its own
-    output folder).  Raises when any of the five tables is empty.
+    output folder).  Raises when any of the five tables is empty, or when a check's query,
+    which names the tables in braces, gives another value than expected.
     """
     paths = {n: f"{root}/{n}" for n in ("staging_events", "staging_songs", "songplays", "users", "songs",
                                         "artists", "time")}
@@ -410,20 +433,19 @@ def load_incremental_star(spark: SparkSession, catalog: DataFrame, log: DataFram
         "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
         sf.whole_decimal("artist_latitude").cast("double").alias("latitude"),
         sf.whole_decimal("artist_longitude").cast("double").alias("longitude")).distinct(), "delete-load")
-    load_fact_time = dim_time_from_fact(appended)
-    load_fact_time.write.mode("append").parquet(paths["time"])
-    fact_all = spark.read.parquet(paths["songplays"]).drop("run")
-    q.check_not_empty([("songplays", fact_all), ("users", spark.read.parquet(paths["users"])),
-                       ("songs", spark.read.parquet(paths["songs"])),
-                       ("artists", spark.read.parquet(paths["artists"])),
-                       ("time", spark.read.parquet(paths["time"]))])
+    load_dimension(spark, paths["time"], dim_time_from_fact(spark.read.parquet(paths["songplays"])), "delete-load")
+    stored = {n: spark.read.parquet(paths[n]) for n in ("songplays", "users", "songs", "artists", "time")}
+    q.check_not_empty(list(stored.items()))
+    views = {n: f"{n}_{run}" for n in stored}
+    for n, view in views.items():
+        stored[n].createOrReplaceTempView(view)
+    report = q.sql_expectation_report(spark, [(name, query.format(**views), expected) for name, query, expected in checks])
+    for view in views.values():
+        spark.catalog.dropTempView(view)
+    q.assert_passed(report)
     return paths, appended
 
 
-def new_root(spark: SparkSession, name: str) -> str:
-    return run_folder(spark, name)
-
-
 # Reading raw song and log files -------------------------------------------------------------------
 
 SONG_FILE_SCHEMA = ("num_songs bigint, artist_id string, artist_latitude double, artist_longitude double, "
@@ -436,6 +458,9 @@ LOG_FILE_TYPES = [("artist", "string"), ("auth", "string"), ("firstName", "strin
                   ("userAgent", "string"), ("userId", "string"), ("source_file", "string")]
 
 
+_LOG_FIELDS = ", ".join(f"{c} {t}" for c, t in LOG_FILE_TYPES if c != "source_file")
+
+
 def read_song_json_tree(spark: SparkSession, root: str) -> DataFrame:
     """Song JSON files at any depth below ``root``, typed like the songs staging table.
 
@@ -447,6 +472,26 @@ def read_song_json_tree(spark: SparkSession, root: str) -> DataFrame:
     return raw.select("source_file", *[F.col(c).try_cast(t).alias(c) for c, t in STAGING_SONGS.columns])
 
 
+def read_log_json_glob(spark: SparkSession, root: str, pattern: str = "log_data/*/*/*.json") -> DataFrame:
+    """Activity log files at the depth that the pattern gives, with the log's own field names and types."""
+    from pyspark.sql.types import _parse_datatype_string
+    from ..sources.files import read_json_glob
+    return read_json_glob(spark, root, pattern, _parse_datatype_string(_LOG_FIELDS))
+
+
+def stage_events_by_paths(spark: SparkSession, root: str, paths: Sequence[str], target: str) -> DataFrame:
+    """Replace the events staging table at ``target`` by the log files below ``root``; path i fills column i.
+
+    ``user_id`` takes whole numbers only, as in every other load.
+    """
+    from pyspark.sql.types import StringType, StructField, StructType
+    from ..sources.files import stage_json_paths
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(root)
+    columns = StructType([StructField("user_id", StringType()) if f.name == "user_id" else f for f in STAGING_EVENTS.schema])
+    rows = stage_json_paths(lines, columns, paths).withColumn("user_id", sf.whole_number_user("user_id"))
+    return STAGING_EVENTS.read(spark, restage_table(rows, target))
+
+
 def read_log_csv_tree(spark: SparkSession, root: str, header_lines: int = 1) -> DataFrame:
     """Quoted event CSV files at any depth, ``header_lines`` skipped per file, typed by position.
 

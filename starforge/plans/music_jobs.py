@@ -7,6 +7,7 @@ The ``*_SQL`` constants state each result in plain SQL (DuckDB dialect) over the
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from ..session import read_input, run_folder
 from . import events as ev
 from . import listening as li
 from . import music as mu
+from . import music_database as mdb
 
 
 def _inputs(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -53,6 +55,15 @@ def run_music_star_incremental(spark: SparkSession, source_dir: str) -> DataFram
     return appended
 
 
+def run_warehouse_reset_and_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the music database twice, from nothing each time; return what its catalogue lists then."""
+    catalog, log = _inputs(spark, source_dir, "song_catalog", "activity_log")
+    database = f"music_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        mdb.reload_database(spark, database, catalog, log)
+    return mdb.describe_database(spark, database)
+
+
 def run_sorted_fact_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """The warehouse songplays stored range-partitioned and sorted on start_time, read back."""
     catalog, log = _inputs(spark, source_dir, "song_catalog", "activity_log")
@@ -121,11 +132,6 @@ def run_upsert_users_prior(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def songplay_rows(log: DataFrame) -> DataFrame:
-    """Play rows with the columns the id continuation stores, keeping the full order columns."""
-    return mu.plays(log)
-
-
 def run_songplay_id_continuation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two loads numbered consecutively: January's files first, then all others."""
     (log,) = _inputs(spark, source_dir, "activity_log")
@@ -308,6 +314,21 @@ def run_daily_listeners_approx(spark: SparkSession, source_dir: str) -> DataFram
     return li.daily_listeners_approx(log)
 
 
+def run_songs_heard_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    (log,) = _inputs(spark, source_dir, "activity_log")
+    return li.songs_heard_together(log)
+
+
+def run_listener_retention_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    (log,) = _inputs(spark, source_dir, "activity_log")
+    return li.listener_retention_by_week(log)
+
+
+def run_song_match_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    catalog, log = _inputs(spark, source_dir, "song_catalog", "activity_log")
+    return li.song_match_gaps(log, catalog)
+
+
 def run_backfill_log_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill every month of the log, out of order and with one month loaded twice."""
     from ..streaming import backfill as bf
@@ -731,3 +752,58 @@ SELECT make_date(CAST(regexp_extract(source_file, '^log_data/([0-9]+)/', 1) AS I
        song, artist, length, location, userAgent AS user_agent
 FROM activity_log WHERE page = 'NextSong'
 """
+
+_DATABASE_ROWS = {
+    "staging_events": "SELECT 1 FROM activity_log", "staging_songs": "SELECT 1 FROM song_catalog",
+    "songplay": _WAREHOUSE_ROWS, "users": DIM_USERS_DISTINCT_SQL, "song": DIM_SONGS_DISTINCT_SQL,
+    "artist": "SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog",
+    "time": _WAREHOUSE_ROWS}
+WAREHOUSE_RESET_AND_RELOAD_SQL = " UNION ALL ".join(
+    f"""SELECT '{s.name}' AS table_name, CAST(c.position AS INTEGER) AS position, c.column_name, c.data_type,
+       CAST((SELECT count(*) FROM ({_DATABASE_ROWS[s.name]})) AS BIGINT) AS rows
+FROM (VALUES {", ".join(f"({i}, '{c}', '{t}')" for i, (c, t) in enumerate(s.columns, 1))}) c(position, column_name, data_type)"""
+    for s in mdb.DATABASE_TABLES)
+
+SONGS_HEARD_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT userId, sessionId, artist, song FROM activity_log
+           WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL),
+p AS (SELECT a.artist, a.song, b.artist AS companion_artist, b.song AS companion_song, count(*) AS sessions
+      FROM h a JOIN h b ON a.userId = b.userId AND a.sessionId = b.sessionId
+       AND (a.artist <> b.artist OR a.song <> b.song)
+      GROUP BY 1, 2, 3, 4),
+r AS (SELECT *, row_number() OVER (PARTITION BY artist, song ORDER BY sessions DESC, companion_artist, companion_song) AS rank
+      FROM p)
+SELECT artist, song, CAST(rank AS INTEGER) AS rank, companion_artist, companion_song, CAST(sessions AS BIGINT) AS sessions
+FROM r WHERE rank <= 10
+"""
+
+LISTENER_RETENTION_BY_WEEK_SQL = f"""
+WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('week', {_MS}) AS DATE) AS week FROM activity_log
+           WHERE page = 'NextSong' AND userId <> ''),
+f AS (SELECT userId, min(week) AS cohort_week FROM a GROUP BY 1),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT cohort_week, cohort_size,
+             unnest(range((((SELECT max(week) FROM a) - cohort_week) // 7 + 1)::BIGINT)) AS weeks_since FROM s)
+SELECT g.cohort_week, CAST(g.weeks_since AS INTEGER) AS weeks_since, CAST(any_value(g.cohort_size) AS BIGINT) AS cohort_size,
+       CAST(count(a.userId) AS BIGINT) AS active, count(a.userId) / any_value(CAST(g.cohort_size AS DOUBLE)) AS retention
+FROM g JOIN f ON f.cohort_week = g.cohort_week
+LEFT JOIN a ON a.userId = f.userId AND a.week = g.cohort_week + CAST(7 * g.weeks_since AS INTEGER)
+GROUP BY g.cohort_week, g.weeks_since
+"""
+
+SONG_MATCH_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong'),
+u AS (SELECT song, artist, length, count(*) AS plays FROM p
+      WHERE NOT EXISTS (SELECT 1 FROM song_catalog s WHERE s.title = p.song AND s.artist_name = p.artist AND s.duration = p.length)
+      GROUP BY 1, 2, 3),
+n AS (SELECT u.song, u.artist, u.length, s.song_id, abs(s.duration - u.length) AS gap,
+             row_number() OVER (PARTITION BY u.song, u.artist, u.length ORDER BY abs(s.duration - u.length), s.song_id) AS place
+      FROM u JOIN song_catalog s ON lower(trim(s.title, ' ')) = lower(trim(u.song, ' '))
+                                AND lower(trim(s.artist_name, ' ')) = lower(trim(u.artist, ' '))
+      WHERE u.length IS NOT NULL)
+SELECT u.song, u.artist, u.length, CAST(u.plays AS BIGINT) AS plays,
+       CASE WHEN u.song IS NULL OR u.artist IS NULL OR u.length IS NULL THEN 'incomplete'
+            WHEN n.gap = 0 THEN 'text' WHEN n.gap > 0 THEN 'length' ELSE 'absent' END AS reason, n.song_id
+FROM u LEFT JOIN n ON n.place = 1 AND u.song IS NOT DISTINCT FROM n.song AND u.artist IS NOT DISTINCT FROM n.artist
+                  AND u.length IS NOT DISTINCT FROM n.length
+"""

@@ -1,8 +1,8 @@
 """Readers for the raw inputs: JSON trees, delimited text, label files, SAS datasets, Parquet."""
 
 from .files import (file_inventory, read_csv_tree, read_json_glob, read_json_tree, read_parquet,
-                    relative_source_file, stage_json_auto, stage_json_paths)
+                    relative_source_file, stage_json_paths)
 from .labels import parse_label_blocks
 
 __all__ = ["file_inventory", "read_csv_tree", "read_json_glob", "read_json_tree", "read_parquet",
-           "relative_source_file", "stage_json_auto", "stage_json_paths", "parse_label_blocks"]
+           "relative_source_file", "stage_json_paths", "parse_label_blocks"]

@@ -7,11 +7,14 @@ typed read-back and the data-quality checks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from .session import run_folder
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -55,33 +58,31 @@ def spec(name: str, columns: str, **kw) -> TableSpec:
     return TableSpec(name=name, columns=tuple(cols), **kw)
 
 
-def reset_namespace(spark: SparkSession, database: str) -> None:
-    """Drop a database with everything in it, create it again and make it current."""
-    spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
-    spark.sql(f"CREATE DATABASE `{database}`")
-    spark.catalog.setCurrentDatabase(database)
+def reset_database(spark: SparkSession, database: str) -> None:
+    """Drop a database with every table in it, and create it again, empty.
+
+    Dropping deletes files, so only a database that this application created is dropped; one
+    that it finds in a shared catalogue is left as it is, and the call fails.
+    """
+    application = spark.sparkContext.applicationId
+    if spark.catalog.databaseExists(database):
+        about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED `{database}`").collect()}
+        if f"(creator,{application})" not in about.get("Properties", "").replace(" ", ""):
+            raise ValueError(f"database {database} was not created by this application")
+        spark.sql(f"DROP DATABASE `{database}` CASCADE")
+    folder = run_folder(spark, database)
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{folder}' WITH DBPROPERTIES ('creator' = '{application}')")
 
 
-def reset_tables(spark: SparkSession, specs: list[TableSpec], location_root: str | None = None,
-                 database: str | None = None) -> list[str]:
-    """Drop and create typed Parquet tables from their specs, in list order."""
-    made = []
+def create_tables(spark: SparkSession, database: str, specs: Sequence[TableSpec]) -> None:
+    """Create empty typed Parquet tables, in list order."""
     for s in specs:
-        full = f"`{database}`.`{s.name}`" if database else f"`{s.name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
-        loc = f" LOCATION '{location_root.rstrip('/')}/{s.name}'" if location_root else ""
-        part = f" PARTITIONED BY ({', '.join(s.partition_by)})" if s.partition_by else ""
-        spark.sql(f"CREATE TABLE {full} ({s.ddl}) USING parquet{part}{loc}")
-        made.append(s.name)
-    return made
-
-
-def list_tables_columns(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Every table of a database with its columns, types and nullability."""
-    db = database or spark.catalog.currentDatabase()
-    rows = []
-    for t in spark.catalog.listTables(db):
-        for c in spark.catalog.listColumns(t.name, db):
-            rows.append((t.name, c.name, c.dataType, bool(c.nullable), bool(c.isPartition)))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, data_type string, nullable boolean, is_partition boolean")
+        partitioned = f" PARTITIONED BY ({', '.join(s.partition_by)})" if s.partition_by else ""
+        spark.sql(f"CREATE TABLE `{database}`.`{s.name}` ({s.ddl}) USING parquet{partitioned}")
+
+
+def list_tables_columns(spark: SparkSession, database: str) -> DataFrame:
+    """(table_name, position, column_name, data_type) as the catalogue has them; positions count from 1."""
+    rows = [(t.name, i, c.name, c.dataType) for t in spark.catalog.listTables(database) if not t.isTemporary
+            for i, c in enumerate(spark.catalog.listColumns(f"`{database}`.`{t.name}`"), 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")

@@ -38,6 +38,12 @@ CASES = {
     "profile_code_lengths": (ij.run_profile_code_lengths, ij.PROFILE_CODE_LENGTHS_SQL),
     "profile_code_domain": (ij.run_profile_code_domain, ij.PROFILE_CODE_DOMAIN_SQL),
     "check_partitions": (ij.run_check_partitions, ij.CHECK_PARTITIONS_SQL),
+    "visitors_present_by_day": (ij.run_visitors_present_by_day, ij.VISITORS_PRESENT_BY_DAY_SQL),
+    "overstays_by_citizenship": (ij.run_overstays_by_citizenship, ij.OVERSTAYS_BY_CITIZENSHIP_SQL),
+    "warehouse_reset_and_reload": (mj.run_warehouse_reset_and_reload, mj.WAREHOUSE_RESET_AND_RELOAD_SQL),
+    "songs_heard_together": (mj.run_songs_heard_together, mj.SONGS_HEARD_TOGETHER_SQL),
+    "listener_retention_by_week": (mj.run_listener_retention_by_week, mj.LISTENER_RETENTION_BY_WEEK_SQL),
+    "song_match_gaps": (mj.run_song_match_gaps, mj.SONG_MATCH_GAPS_SQL),
     "music_star_upsert": (mj.run_music_star_upsert, mj.MUSIC_STAR_UPSERT_SQL),
     "music_star_warehouse": (mj.run_music_star_warehouse, mj.MUSIC_STAR_WAREHOUSE_SQL),
     "music_star_incremental": (mj.run_music_star_incremental, mj.MUSIC_STAR_INCREMENTAL_SQL),

@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import quality as q
+from starforge.operators.deliveries import DeliveredTables
+from starforge.operators.merge import SnapshotTable
 from starforge.plans import events as ev
 from starforge.plans import immigration as im
 from starforge.plans import music as mu
+from starforge.plans import music_database as mdb
 from starforge.streaming import backfill as bf
+from starforge.tables import reset_database
 
 
 def _table(spark, data_root, name, sf="sf0.001"):
@@ -47,12 +51,13 @@ def test_upsert_load_keeps_rejected_rows_and_adds_nothing_on_a_second_run(spark,
     first = mu.load_upsert_star(spark, catalog.unionByName(bad), log, scratch)
     unnamed = mu.with_user_id(mu.plays(log)).where("user_id is null").count()
     assert unnamed > 0
-    rejected = spark.read.parquet(f"{scratch}/_rejected/songplays")
+    rejected = mu.rejected_rows(spark, scratch, "songplays")
     assert rejected.count() == unnamed
     assert {tuple(r[0]) for r in rejected.select("failed_columns").distinct().collect()} == {("user_id",)}
-    assert spark.read.parquet(f"{scratch}/_rejected/songs").where("title is null").count() == 1
+    assert mu.rejected_rows(spark, scratch, "songs").where("title is null").count() == 1
     assert mu.SONGS.read(spark, first["songs"]).where(F.col("song_id") == song.song_id).first().title is not None
     second = mu.load_upsert_star(spark, catalog, log, scratch)
+    assert mu.rejected_rows(spark, scratch, "songplays").count() == unnamed
     for spec in mu.MUSIC_SPECS:
         assert spec.read(spark, second[spec.name]).exceptAll(spec.read(spark, first[spec.name])).count() == 0
         assert spec.read(spark, second[spec.name]).count() == spec.read(spark, first[spec.name]).count()
@@ -65,3 +70,71 @@ def test_keyed_tables_from_the_extract_equal_those_from_the_log(spark, data_root
         right = getattr(ev, name)(log)
         assert table.count() == right.count()
         assert table.exceptAll(right).count() == 0, name
+
+
+def test_plays_of_a_user_who_is_not_stored_stop_the_load(spark, data_root, scratch):
+    catalog, log = _table(spark, data_root, "song_catalog"), _table(spark, data_root, "activity_log")
+    user = mu.listener_plays(log).agg(F.min("userId")).first()[0]
+    before = mu.load_upsert_star(spark, catalog, log.where(F.col("userId") != user), scratch)
+    stored = mu.SONGPLAYS.read(spark, before["songplays"]).count()
+    with pytest.raises(q.DataQualityError) as failure:
+        mu.append_songplays(spark, log, scratch)
+    assert [r.user_id for r in failure.value.report.collect()] == [int(user)]
+    assert SnapshotTable(spark, f"{scratch}/songplays").read().count() == stored
+    later = mu.append_songplays(spark, log.where(F.col("userId") != user), scratch)
+    assert mu.SONGPLAYS.read(spark, later["songplays"]).count() == stored
+
+
+def test_a_failed_check_of_the_loaded_tables_stops_a_scheduled_load(spark, data_root, scratch):
+    catalog, log = _table(spark, data_root, "song_catalog"), _table(spark, data_root, "activity_log")
+    paths, appended = mu.load_incremental_star(spark, catalog, log, f"{scratch}/a")
+    mu.load_incremental_star(spark, catalog, log, f"{scratch}/a")
+    assert spark.read.parquet(paths["time"]).count() == 2 * appended.count()
+    with pytest.raises(q.DataQualityError, match="few users"):
+        mu.load_incremental_star(spark, catalog, log, f"{scratch}/b", [("few users", "SELECT count(*) FROM {users}", "0")])
+
+
+def test_a_reloaded_database_has_nothing_of_the_old_one(spark, data_root):
+    catalog, log = _table(spark, data_root, "song_catalog"), _table(spark, data_root, "activity_log")
+    loads = [*mdb.STAR_LOADS, mdb.TableLoad("users", "SELECT 7, 'made', 'up', NULL, 'free'")]
+    mdb.reload_database(spark, "reload_test", catalog, log, loads)
+    more = spark.table("reload_test.users").count()
+    spark.sql("CREATE TABLE reload_test.left_over (x int) USING parquet")
+    mdb.reload_database(spark, "reload_test", catalog, log)
+    found = mdb.describe_database(spark, "reload_test")
+    assert {r.table_name for r in found.collect()} == {s.name for s in mdb.DATABASE_TABLES}
+    assert spark.table("reload_test.users").count() == more - 1
+    ids = spark.table("reload_test.songplay").agg(F.min("songplay_id"), F.max("songplay_id"), F.count("*")).first()
+    assert (ids[0], ids[1] + 1) == (0, ids[2])
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_a_database_made_by_others_is_not_dropped(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS made_by_others")
+    with pytest.raises(ValueError):
+        reset_database(spark, "made_by_others")
+    assert spark.catalog.databaseExists("made_by_others")
+
+
+def test_a_delivery_replaces_its_month_in_all_three_tables(spark, data_root, scratch):
+    arrivals = _table(spark, data_root, "arrivals")
+    tables = DeliveredTables(spark, scratch, im.ARRIVAL_SPECS)
+    im.refresh_arrivals(tables, arrivals, [(2016, m) for m in range(1, 13)])
+
+    def rows(name):
+        return {tuple(r) for r in tables.read(name).collect()}
+
+    first = {s.name: rows(s.name) for s in im.ARRIVAL_SPECS}
+    assert first["fact_immigration"] == {tuple(r) for r in im.fact_immigration(arrivals).collect()}
+    march = arrivals.where("i94mon = 3")
+    im.refresh_arrivals(tables, march, [(2016, 3)])
+    assert {s.name: rows(s.name) for s in im.ARRIVAL_SPECS} == first
+    im.refresh_arrivals(tables, march.where("i94addr = 'CA'"), [(2016, 3)])
+    gone = {int(r[0]) for r in march.where("i94addr is null or i94addr <> 'CA'").select("cicid").collect()}
+    assert gone
+    for name, before in first.items():
+        assert rows(name) == {r for r in before if r[0] not in gone}
+    with pytest.raises(q.DataQualityError):
+        im.refresh_arrivals(tables, march, [(2016, 4)])
+    im.refresh_arrivals(tables, march.limit(0), [(2016, 3)])
+    assert tables.read("fact_immigration").where("i94_month = 3").count() == 0

@@ -13,6 +13,9 @@ ANALYSES = {
     "plays_by_hour_and_level": mj.run_plays_by_hour_and_level,
     "plays_by_weekday_and_level": mj.run_plays_by_weekday_and_level,
     "daily_listeners_approx": mj.run_daily_listeners_approx,
+    "song_match_gaps": mj.run_song_match_gaps,
+    "listener_retention_by_week": mj.run_listener_retention_by_week,
+    "overstays_by_citizenship": ij.run_overstays_by_citizenship,
     "check_foreign_keys": mj.run_check_foreign_keys,
     "dim_users_current": mj.run_dim_users_current,
     "dim_artists_first": mj.run_dim_artists_first,
@@ -24,7 +27,7 @@ ANALYSES = {
     "temperature_coverage": ij.run_temperature_coverage,
 }
 
-PLAY_QUERIES = {"top_songs_by_plays", "plays_by_hour_and_level", "plays_by_weekday_and_level",
+PLAY_QUERIES = {"song_match_gaps", "listener_retention_by_week", "top_songs_by_plays", "plays_by_hour_and_level", "plays_by_weekday_and_level",
                 "check_foreign_keys", "dim_users_current", "dim_time_from_plays"}
 
 
