@@ -10,13 +10,19 @@ any known stop words, long blocks are content unless they are made of links.
 Where a page marks its article, blocks outside it are boilerplate, and long blocks inside
 it are content in any language.
 
-Null and empty pages have an empty text.  Repeated pages are extracted alike.
+Elements end where HTML ends them, with or without an end tag.  A form, or an element with a
+name like "sidebar", can also be the frame of a whole page; it counts as boilerplate only if
+the page's text is elsewhere.
+
+Null and empty pages have an empty text, pages of any length are read whole, and repeated pages
+are extracted alike.  No pages give no rows.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -46,77 +52,154 @@ MAIN_TAGS = frozenset(("article", "main"))
 OUTSIDE_TAGS = frozenset("head nav footer aside form button select menu dialog".split())
 #: Words in a tag's class, id or role that mark what does not belong to the article.
 OUTSIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice popup
-modal newsletter subscribe subscription signup login comment comments disqus respond reply replies sidebar related recommended widget menu navbar nav navigation breadcrumb
-breadcrumbs pagination pager share sharing social footer masthead toolbar search contentinfo complementary alert""".split())
+modal newsletter subscribe subscription signup login comment comments disqus respond reply replies breadcrumb
+breadcrumbs pagination pager share sharing social footer contentinfo complementary alert""".split())
+#: Words that mark either such a part or the frame around everything that has one.
+FRAME_WORDS = frozenset("sidebar related recommended widget menu navbar nav navigation masthead toolbar search".split())
+#: A name that begins with one of these tells what else the page has: "no-sidebar", "has-related".
+STATE_WORDS = frozenset("no not has with without is hide hidden show".split())
+#: Start tags that end an open element of the given names, unless one of the boundaries was opened in between.
+IMPLIED_ENDS = {
+    "li": (("li",), ("ul", "ol", "menu", "dir")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "tr": (("tr",), ("table",)), "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")),
+}
+SCOPES = frozenset("table td th caption".split())
 WORD = re.compile(r"[^\W\d_]+")
 #: Chinese and Japanese characters, which say about as much as three letters each.
 DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 LONG_BLOCK, STOP_SHARE, LINK_SHARE = 70, 0.25, 0.33
 
 
+class Region:
+    """An element whose tag or name marks it as no part of the article; `fixed` if it cannot be the page's frame."""
+
+    def __init__(self, parent: Region | None, fixed: bool, long_chars: int, main_chars: int):
+        self.parent, self.fixed = parent, fixed or parent is not None and parent.fixed
+        self.long_chars, self.main_chars = -long_chars, -main_chars
+        self.outside = True
+
+
 @dataclass
 class Block:
     text: str
     linked: int
-    outside: bool
+    region: Region | None
     inside_main: bool
 
-
-def page_blocks(page: str) -> list[Block]:
-    """The blocks with any text, in page order."""
-    blocks: list[Block] = []
-    parts: list[str] = []
-    linked = in_link = main_depth = closed_at = 0
-    outside, depth = "", 0
-
-    def close() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
+    @property
+    def outside(self) -> bool:
+        return self.region is not None and self.region.outside
+
+
+class PageReader:
+    """Cuts a page into blocks; `blocks` has those with any text, in page order."""
+
+    def __init__(self, page: str):
+        self.blocks: list[Block] = []
+        self.parts: list[str] = []
+        self.linked = self.main_depth = self.long_chars = self.main_chars = 0
+        self.in_link = False
+        self.region = self.block_region = None
+        self.regions: list[Region] = []
+        self.open: list[tuple[str, Region | None]] = []     # open elements, with the region around each
+        self.n_open: Counter = Counter()
+        at = 0
+        for tag in TAG.finditer(page):
+            self._add(page[at:tag.start()])
+            at = tag.end()
+            if tag["name"]:
+                self._tag(tag["name"].lower(), tag["rest"], bool(tag["end"]))
+        self._add(page[at:])
+        self._close_elements(0)
+        self._close_block()
+        self._find_frames()
+
+    def _add(self, piece: str) -> None:
+        if piece and self.region is self.block_region:      # else it lies in a marked part of a line
+            self.parts.append(piece)
+            self.linked += len(" ".join(piece.split())) if self.in_link else 0
+
+    def _close_block(self) -> None:
+        text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            blocks.append(Block(text, min(linked, len(text)), bool(outside), main_depth > 0))
-        parts.clear()
-        linked = 0
-
-    def add(piece: str) -> None:
-        nonlocal linked
-        if piece:
-            parts.append(piece)
-            linked += len(" ".join(piece.split())) if in_link else 0
-
-    for tag in TAG.finditer(page):
-        add(page[closed_at:tag.start()])
-        closed_at = tag.end()
-        name = (tag["name"] or "").lower()
-        if not name:
-            continue
+            linked, region = min(self.linked, len(text)), self.block_region
+            self.blocks.append(Block(text, linked, region, self.main_depth > 0))
+            if region is None or not region.fixed:
+                self.main_chars += len(text) if self.main_depth else 0
+                self.long_chars += len(text) if linked <= LINK_SHARE * len(text) and is_long(text) else 0
+        self.parts.clear()
+        self.linked = 0
+        self.block_region = self.region
+
+    def _tag(self, name: str, rest: str, ends: bool) -> None:
+        is_block = name in BLOCK_TAGS or name in OUTSIDE_TAGS
         if name == "br":
-            parts.append(" ")
-        if name in BLOCK_TAGS or name in OUTSIDE_TAGS:
-            close()
+            self._add(" ")
+        if is_block:
+            self._close_block()
         if name == "a":
-            in_link = 0 if tag["end"] else 1
-        opens = not tag["end"] and name not in VOID_TAGS and not tag["rest"].endswith("/")
-        if outside:
-            if name == outside:
-                depth += 1 if opens else -1 if tag["end"] else 0
-            if depth == 0 or name == "body" or opens and name in MAIN_TAGS and not main_depth and not _marked(tag["rest"]):
-                outside, depth = "", 0
-            else:
-                continue
-        elif opens and (name in OUTSIDE_TAGS or name == "header" and not main_depth or name not in ("html", "body", *MAIN_TAGS) and _marked(tag["rest"])
-                        or name in MAIN_TAGS and _marked(tag["rest"])):
-            close()
-            outside, depth = name, 1
-            continue
-        if name in MAIN_TAGS:
-            main_depth = max(0, main_depth + (1 if opens else -1))
-    add(page[closed_at:])
-    close()
-    return blocks
-
-
-def _marked(rest: str) -> bool:
-    return bool(rest) and any(OUTSIDE_WORDS.intersection(re.split(r"[^a-z]+", "".join(m).lower())) for m in ATTRIBUTE.findall(rest))
+            self.in_link = not ends
+        if ends:
+            self._end((name,), () if name in SCOPES else SCOPES)
+        elif name in ("html", "body"):
+            self._end(("head",), ())
+        elif name not in VOID_TAGS and not rest.endswith("/"):
+            if is_block:
+                self._end(("head",), ())
+                self._end(("p",), SCOPES)
+                self._end(*IMPLIED_ENDS.get(name, ((), ())))
+            self._start(name, rest, is_block)
+
+    def _start(self, name: str, rest: str, is_block: bool) -> None:
+        marks = marking_words(rest)
+        around = self.region
+        if marks or name in OUTSIDE_TAGS or name == "header" and not self.main_depth:
+            frame = is_block and (name == "form" or name not in OUTSIDE_TAGS and name != "header") and marks <= FRAME_WORDS
+            self.region = Region(around, not frame, self.long_chars, self.main_chars)
+            self.regions.append(self.region)
+            if is_block:
+                self.block_region = self.region
+        if is_block or self.region is not around or self.n_open[name]:
+            self.open.append((name, around))
+            self.n_open[name] += 1
+            self.main_depth += name in MAIN_TAGS
+
+    def _end(self, names: tuple[str, ...], boundaries) -> None:
+        """End the innermost open element of one of the names, and all inside it."""
+        if not any(self.n_open[n] for n in names):
+            return
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] in names:
+                return self._close_elements(i)
+            if self.open[i][0] in boundaries:
+                return
+
+    def _close_elements(self, first: int) -> None:
+        if self.open[first:] and self.block_region is not self.open[first][1]:
+            self._close_block()
+        while len(self.open) > first:
+            name, around = self.open.pop()
+            self.n_open[name] -= 1
+            self.main_depth -= name in MAIN_TAGS
+            if self.region is not around:
+                self.region.long_chars += self.long_chars
+                self.region.main_chars += self.main_chars
+                self.region = around
+        if not self.parts:
+            self.block_region = self.region
+
+    def _find_frames(self) -> None:
+        """A region is the page's frame if it holds most of the marked article, or nearly all long blocks where none is marked."""
+        for r in self.regions:
+            frame = 2 * r.main_chars > self.main_chars if self.main_chars else 10 * r.long_chars > 9 * self.long_chars
+            r.outside = r.fixed or not frame or r.parent is not None and r.parent.outside
+
+
+def marking_words(rest: str) -> set[str]:
+    """The words in a tag's class, id and role that mark what is no part of an article."""
+    names = " ".join("".join(m) for m in ATTRIBUTE.findall(rest)).lower().split() if rest else ()
+    parts = [re.split(r"[^a-z]+", name) for name in names]
+    return {word for words in parts if words[0] not in STATE_WORDS for word in words if word in OUTSIDE_WORDS or word in FRAME_WORDS}
 
 
 def is_long(text: str, long_block: int = LONG_BLOCK) -> bool:
@@ -171,7 +254,7 @@ def second_pass(labels: list[bool | None], otherwise: bool) -> list[bool]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by line breaks."""
-    blocks = page_blocks(page or "")
+    blocks = PageReader(page or "").blocks
     has_main = any(b.inside_main and not b.outside for b in blocks)
     if has_main:  # what surrounds a marked article says nothing about the short blocks in it
         blocks = [b for b in blocks if b.inside_main and not b.outside]

@@ -8,19 +8,22 @@ Each committed batch makes a new snapshot of the totals that also lists the batc
 A batch whose id is listed is not added again, so a job that failed half-way can simply
 run once more; a snapshot that was not finished is never read.  One job commits at a time.
 
-Null and empty texts have no tokens but count as documents.  A null source or language is
-a group of its own.  Groups whose totals are all zero disappear.
+Null and empty texts have no tokens but count as documents; texts of any length are counted whole.  A null source or language is
+a group of its own.  Groups whose totals are all zero disappear,
+and no documents give no groups.
 """
 
 import base64
 import os
+import re
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, _parse_datatype_string
 
+from starforge.llm.text_columns import map_record_batches
 from starforge.llm.work_tables import stored
 from starforge.operators.fsutil import exists, list_children
 from starforge.session import read_input, run_folder
@@ -31,21 +34,46 @@ GROUP = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 
 
+#: Long runs of white space, which the split pattern would go through one level of recursion for each character.
+LONG_SPACE = re.compile("(?<![{0}])[{0}]{{1000,}}".format("\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+
+
+def count_tokens(encoding, text: str) -> int:
+    """Tokens of a text of any length.
+
+    The split pattern makes one part of a run of white space, but for the last character where a
+    word follows.  Long runs are cut out there and merged without the pattern.
+    """
+    n = at = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        n += len(encoding.encode_ordinary(text[at:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+        at = end
+    return n + len(encoding.encode_ordinary(text[at:]))
+
+
 def with_token_counts(documents: DataFrame, rank_file: str) -> DataFrame:
-    """Add tokenizer, the vocabulary's name, and n_tokens; the vocabulary is read once and sent to the tasks."""
+    """Add tokenizer, the vocabulary's name, and n_tokens, replacing columns of these names.
+
+    The vocabulary is read once and sent to the tasks.
+    """
     with open(rank_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    name = os.path.basename(rank_file).rsplit(".", 1)[0]
+    kept = [i for i, column in enumerate(documents.columns) if column not in ("tokenizer", "n_tokens")]
 
-    @F.pandas_udf("long")
-    def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches):
         import tiktoken
 
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        for column in texts:
-            yield column.map(lambda text: len(encoding.encode_ordinary(text))).astype("int64")
-    name = os.path.basename(rank_file).rsplit(".", 1)[0]
-    return documents.withColumns({"tokenizer": F.lit(name), "n_tokens": count(F.coalesce("text", F.lit("")))})
+        for batch in batches:
+            counts = [count_tokens(encoding, text.as_py() or "") for text in batch.column(batch.schema.get_field_index("text"))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), pa.array([name] * len(counts), pa.string()), pa.array(counts, pa.int64())],
+                                             [*(batch.schema.names[i] for i in kept), "tokenizer", "n_tokens"])
+
+    schema = StructType([documents.schema[i] for i in kept] + list(_parse_datatype_string("tokenizer string, n_tokens long")))
+    return map_record_batches(documents, run, schema)
 
 
 def added(counted: DataFrame) -> DataFrame:

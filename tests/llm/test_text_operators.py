@@ -203,6 +203,31 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert [html_extraction.main_text(x) for x in (None, "", "<p", "1 < 2")] == [""] * 4
 
 
+PROSE = "The house on the hill is one of the oldest in the town and it was built by a man who had come from the sea."
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<form id=all><nav><a href=x>Menu</a></nav><div><p>P</p><p>Yes.</p><p>P</p></div><footer>Imprint</footer></form>", "P\nYes.\nP"),
+    ("<div class='site no-sidebar'><p>P</p></div>", "P"),
+    ("<div class='layout-sidebar'><p>P</p><div class=advert><p>P</p></div></div>", "P"),
+    ("<article class='post has-related'><p>P</p><div class=related><p>P</p></div></article>", "P"),
+    ("<article><p>P<p class=ad>Buy this<p>P<ul><li class=share>Share<li>One</ul><p>P</article>", "P\nP\nOne\nP"),
+    ("<p>P<p class=ad>Buy this<p>P<div>P</div>", "P\nP\nP"),
+    ("<article><h1>T</h1><p>P</p></article><section id=comments><article><p>I say P</p></article><article><p>P</p></article></section>", "T\nP"),
+    ("<main><article><h1>T</h1><p>P</p><ol class=comment-list><li><article><p>P</p></article></ol></article></main>", "T\nP"),
+    ("<article><p>One <span class=ad>buy</span> two</p></article>", "One two"),
+])
+def test_page_text_keeps_articles_in_frames_and_after_open_tags(page, text):
+    assert html_extraction.main_text(page.replace("P<", PROSE + "<")) == "\n".join(PROSE if line == "P" else line for line in text.split("\n"))
+
+
+def test_page_texts_of_odd_rows(spark):
+    pages = [(1, None, "x"), (2, "", None), (3, f"<article><p>{PROSE}</p></article>" * 3, "x"), (3, "<div>" * 100000 + PROSE, "x"), (None, "plain", None)]
+    rows = html_extraction.extract_texts(spark.createDataFrame(pages, "page_id long, html string, text string").withColumn("a.b", F.lit(1))).collect()
+    assert sorted((str(r.page_id), r.text) for r in rows) == [("1", ""), ("2", ""), ("3", PROSE), ("3", "\n".join([PROSE] * 3)), ("None", "")]
+    assert html_extraction.extract_texts(spark.createDataFrame([], "html string")).count() == 0
+
+
 def test_page_text_in_languages_without_known_stop_words():
     english = "The house on the hill is one of the oldest in the town and it was built by a man who had come from the sea."
     russian = "Дом на холме стоит здесь уже двести лет, и построил его человек, который пришёл с моря вместе с братом."
@@ -254,6 +279,22 @@ def test_pieces_restore_texts_and_score_best(spark):
         assert sum(vocabulary.scores[i] for i in by_id[doc_id]) == pytest.approx(best_score(b" " + text.encode()))
 
 
+def test_token_counts_match_another_tokenizer_of_the_same_vocabulary(spark):
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    blank = " \n\t\u3000\x85"
+    texts = [text for _, text in ODD_TEXTS] + ["a" + " " * 5000 + "b", " " * 3001, "x\n" + "\n" * 4000 + "'s", (blank * 900 + "y z ") * 3, "\x1c" * 2000 + " q"]
+    rows = documents(spark, list(enumerate(texts))).withColumn("n_tokens", F.lit("replaced"))
+    got = token_counts.with_token_counts(rows, os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    assert {r.doc_id: r.n_tokens for r in got.collect()} == {i: len(other.encode(text or "", add_special_tokens=False).ids) for i, text in enumerate(texts)}
+    assert "a.b" in got.columns
+    # Two million spaces are two million tokens, of which the last joins the word after it.
+    long = spark.createDataFrame([(" " * 2_000_000 + "end",), ("\n" * 2_000_000,)], "text string")
+    assert {r.n_tokens for r in token_counts.with_token_counts(long, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()} == {2_000_000, 1_000_000}
+    assert token_counts.with_token_counts(long.limit(0), os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
+
+
 def test_totals_follow_changes_and_ignore_repeated_batches(spark, scratch):
     counted = spark.createDataFrame([("s", "en", "v1", 5), ("s", "en", "v1", 7), (None, None, "v1", 2)], "source string, lang string, tokenizer string, n_tokens long")
     totals = token_counts.TokenTotals(spark, scratch)
