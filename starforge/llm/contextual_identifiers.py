@@ -1,19 +1,24 @@
 """Find personal identifiers by their form, and further ones by the words before them.
 
-Mail addresses, IP addresses, card numbers and phone numbers of regular form are the seeds.
-The word in front of an identifier is its context pattern ("phone:", "card=").  Patterns and
-the identifiers seen after them form a graph that is scored in turns:
+Mail addresses, IP addresses, card and phone numbers of regular form, and long keys after words
+like "token", are the seeds.  The one to three words in front of an identifier are its context
+patterns ("phone:", "call me at"); a single word counts only if it ends in a sign, since words
+like "at" say little.  Patterns and the strings seen after them form a graph that is scored in turns:
 
-- a pattern is as good as the share of identifiers among all words that follow it in the
-  whole corpus, each counted with its own score;
+- a pattern is as good as the share of identifiers among all that follows it in the whole
+  corpus, each counted with its own score;
 - a string is as good as the best pattern it was seen after; seeds have the score 1.
 
-Words with a digit or an @, and numbers written in groups ("030 5551234"), that follow a pattern of high confidence are identifiers too,
-of the kind the pattern mostly introduces, although their form alone does not show it.
+Only patterns of high confidence pass their score on.  The strings that they find lead to new
+patterns in the next turn, which find more.  Strings that may be identifiers are words with a
+digit or an @, and numbers written in groups ("030 5551234"); after a pattern of high
+confidence they are taken for one of the kind that the pattern mostly introduces, although
+their form alone does not show it.
 
-Everything runs as column expressions, joins and grouped sums.  Null texts count as empty
-and have no identifiers; repeated documents are each reported.  Positions count characters;
-the end is exclusive.
+Everything runs as column expressions, joins and grouped sums, in time that follows the length
+of a text whatever the number of matches.  Null texts count as empty and have no identifiers;
+repeated documents are each reported; no documents give no rows.  Columns other than id and
+text are ignored.  Positions count characters; the end is exclusive.
 """
 
 from __future__ import annotations
@@ -26,42 +31,75 @@ from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 #: Each begins where the last match ended or where no longer match could have begun, which keeps the search linear.
 FORMS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    SECRET: r"(?i)(?:token|secret|password|passwd|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\x20?[:=]\x20?[\"']?[a-z0-9+/_-]{16,}+",
 }
 #: A character without which no match is possible.
-SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
+SIGNS = {"email": "@", "ip": ".", "card": None, "phone": "+", SECRET: None}
 #: Digits, in brackets or not, that are not the start of a longer word, a time or a decimal.
 DIGIT_GROUP = r"(?:\([0-9]++\)|[0-9]++)(?![._%+@/-]*[A-Za-z@_%+/]|[:,][0-9])"
 #: Several such groups with four digits or more, joined by brackets or a single space, dot or hyphen.
 NUMBER = rf"(?=(?:[\x20().-]{{0,3}}[0-9]){{4}})\+?{DIGIT_GROUP}(?:[\x20.-]?{DIGIT_GROUP})++(?![.-]?[A-Za-z0-9])"
 #: What may turn out to be an identifier: a number in groups, or a word with a digit or an @, without surrounding punctuation.
 CANDIDATE = rf"(?<![^\x20\x09-\x0D\"'(<\[=:])(?:{NUMBER}|[A-Za-z._%+-]*+[0-9@][A-Za-z0-9._%+@/-]{{3,}}(?<![.,;:]))"
-#: The word before a match lies within so many characters.
-CONTEXT_CHARS = 60
-#: Signs that can tie a pattern to what follows without a space.
-TIES = "\"'(<[=:"
-LEAST_SEEDS, LEAST_CONFIDENCE, TURNS = 3, 0.5, 2
-SPAN = "struct<start:bigint,end:bigint,value:string,before:string>"
+#: Where one word ends: at white space, and after signs that can tie it to what follows.
+WORD_END = r"[\x20\x09-\x0D]+|(?<=[\"'(<\[=:])(?=[^\x20\x09-\x0D])"
+PATTERN_WORDS = 3
+LEAST_SEEDS, LEAST_CONFIDENCE, TURNS = 3, 0.5, 3
+SPAN = "struct<start:int,end:int,value:string,before:array<string>>"
+#: Stands for each character of a seed when candidates are looked for.
+COVER = "\0"
+
+
+def no_spans() -> Column:
+    return F.array().cast(f"array<{SPAN}>")
+
+
+def bound(value: Column, use) -> Column:
+    """use(value), with value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(numbers: Column) -> Column:
+    """Each number plus all before it: after k turns, each entry is the sum of the last 2 ** k numbers up to it."""
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers))).cast("int")), lambda k: F.call_function("shiftleft", F.lit(1), k))
+    return F.aggregate(steps, numbers, lambda sums, step: F.transform(sums, lambda n, i: n + F.coalesce(F.get(sums, i - step), F.lit(0))))
+
+
+def last_words(gap: Column, is_first: Column) -> Column:
+    """The last words of what lies between two matches, in lower case; what is tied to the earlier match is none."""
+    words = F.split(F.lower(gap), WORD_END)
+    whole = F.filter(words, lambda word, i: (word != "") & (is_first | (i > 0)))
+    return bound(whole, lambda w: F.slice(w, F.greatest(F.size(w) - PATTERN_WORDS + 1, F.lit(1)), F.lit(PATTERN_WORDS)))
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """Leftmost matches that do not overlap: start, end, value and the characters before."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    """Leftmost matches that do not overlap: start, end, value and the words before."""
+    values = F.concat(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.array(F.lit(None).cast("string")))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), values.alias("value"))
+
+    def spans(parts: Column) -> Column:
+        ends = running_sums(F.transform(parts, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0))))
+        placed = F.zip_with(F.transform(parts, lambda p, i: F.struct(p["gap"].alias("gap"), p["value"].alias("value"), i.alias("i"))), ends,
+                            lambda p, end: F.struct(p["gap"].alias("gap"), p["value"].alias("value"), p["i"].alias("i"), end.alias("end")))
+        return F.transform(F.filter(placed, lambda p: p["value"].isNotNull()), lambda p: F.struct(
+            (p["end"] - F.length(p["value"])).alias("start"), p["end"].alias("end"), p["value"].alias("value"), last_words(p["gap"], p["i"] == 0).alias("before")))
 
-    def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["value"]), F.lit(0))
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("at"), F.when(pair["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
+    return F.when(text.rlike(pattern), bound(parts, spans)).otherwise(no_spans())
 
-    return F.aggregate(pairs, start, add, lambda state: state["spans"])
+
+def covered(text: Column, kind: str) -> Column:
+    """The text with the seeds of a kind covered, each character by one."""
+    values = F.concat(F.regexp_extract_all(text, F.lit(FORMS[kind]), F.lit(0)), F.array(F.lit("")))
+    parts = F.arrays_zip(F.split(text, FORMS[kind], -1).alias("gap"), values.alias("value"))
+    return F.array_join(F.transform(parts, lambda p: F.concat(p["gap"], F.when(
+        is_valid(kind, p["value"]), F.repeat(F.lit(COVER), F.length(p["value"]))).otherwise(p["value"]))), "")
 
 
 def digits(value: Column) -> Column:
@@ -81,92 +119,109 @@ def is_valid(kind: str, value: Column) -> Column:
         return F.length(digits(value)).between(16, 19) & luhn(digits(value))
     if kind == "phone":
         return F.length(digits(value)).between(8, 15)
+    if kind == SECRET:
+        return secret_of(value).rlike("[0-9]")
     return F.lit(True)
 
 
+def secret_of(match: Column) -> Column:
+    """The key in a match that begins with its name."""
+    return F.regexp_extract(match, r"[A-Za-z0-9+/_-]*$", 0)
+
+
 def seed_spans(text: Column, kind: str) -> Column:
     """The spans of regular form of one kind."""
     possible = F.contains(text, F.lit(SIGNS[kind])) if SIGNS[kind] else F.lit(True)
     if kind != "email":
         possible = possible & F.col("has_digit")
     spans = F.filter(matches(text, FORMS[kind]), lambda s: is_valid(kind, s["value"]))
-    return F.when(possible, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
-
-
-def pattern_of(before: Column) -> Column:
-    """The last word before a match in lower case, with the sign that ties it to the match; empty at a line's start."""
-    return F.lower(F.regexp_extract(before, r"([^\x20\x09-\x0D]+)[\x20\x09]*[\"'(<\[]?$", 1))
+    if kind == SECRET:
+        def key(s: Column) -> Column:
+            name = F.left(s["value"], F.length(s["value"]) - F.length(secret_of(s["value"])))
+            words = F.concat(s["before"], F.filter(F.split(F.lower(name), WORD_END), lambda w: w != ""))
+            return F.struct((s["end"] - F.length(secret_of(s["value"]))).alias("start"), s["end"].alias("end"), secret_of(s["value"]).alias("value"),
+                            F.slice(words, F.greatest(F.size(words) - PATTERN_WORDS + 1, F.lit(1)), F.lit(PATTERN_WORDS)).alias("before"))
+        spans = F.transform(spans, key)
+    return F.when(possible, spans).otherwise(no_spans())
 
 
 def identifier_mentions(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, email, ip, card, phone, candidates): the spans of each document."""
+    """(doc_id, text_key, email, ip, card, phone, secret, candidates): the spans of each document."""
     text = F.coalesce("text", F.lit(""))
     d = documents.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text")).withColumn("has_digit", F.col("text").rlike("[0-9]"))
-    candidates = F.when(F.col("has_digit") | F.contains("text", F.lit("@")), matches(F.col("text"), CANDIDATE)).otherwise(F.array().cast(f"array<{SPAN}>"))
-    return d.select("doc_id", "text_key", *[seed_spans(F.col("text"), k).alias(k) for k in KINDS], candidates.alias("candidates"))
+    kinds = (*KINDS, SECRET)
+    d = d.withColumns({k: seed_spans(F.col("text"), k) for k in kinds})
+    for kind in kinds:
+        d = d.withColumn("text", F.when(F.size(kind) > 0, covered(F.col("text"), kind)).otherwise(F.col("text")))
+    possible = F.col("has_digit") | F.contains("text", F.lit("@"))
+    return d.select("doc_id", "text_key", *kinds, F.when(possible, matches(F.col("text"), CANDIDATE)).otherwise(no_spans()).alias("candidates"))
 
 
-def before_seeds(candidate: Column, seeds: Column) -> Column:
-    """The candidate if it overlaps no seed; of a number that runs on into a seed after a space, what stands before it; else null."""
-    met = F.filter(seeds, lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"]))
-    head = F.left(candidate["value"], (F.array_min(F.transform(met, lambda s: s["start"])) - candidate["start"]).cast("int"))
-    value = F.rtrim(head)
-    cut = F.struct(candidate["start"].alias("start"), (candidate["start"] + F.length(value)).alias("end"), value.alias("value"), candidate["before"].alias("before"))
-    return F.when(F.size(met) == 0, candidate).when(head.endswith(" ") & (F.length(value) >= 4), cut)
+def pattern_keys(words: Column, last: Column) -> Column:
+    """Keys of the runs of one to three words that end in place `last` of an array; null where there is none."""
+    word = F.get(words, last)
+    keys = [F.when(~word.rlike("[a-z0-9]$"), F.xxhash64(word))]
+    keys += [F.when(last >= n - 1, F.xxhash64(*[F.get(words, last - k) for k in range(n - 1, -1, -1)])) for n in range(2, PATTERN_WORDS + 1)]
+    return F.array(*keys)
 
 
 def instances(mentions: DataFrame) -> DataFrame:
-    """One row per mention: doc_id, text_key, pattern, value, start, end and kind, which is null for candidates outside the seeds."""
+    """One row per mention and pattern before it: doc_id, text_key, key, start, end, value and kind, null for candidates."""
     def mention(kind: Column):
         return lambda s: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), s["before"].alias("before"))
 
-    seeds = F.concat(*[F.transform(k, mention(F.lit(k))) for k in KINDS])
-    rest = F.filter(F.transform("candidates", lambda c: before_seeds(c, F.col("seeds"))), lambda c: c.isNotNull())
-    rest = F.transform(rest, mention(F.lit(None).cast("string")))
-    return (mentions.withColumn("seeds", seeds).select("doc_id", "text_key", F.explode(F.concat("seeds", rest)).alias("m")).select("doc_id", "text_key", "m.*")
-            .withColumn("pattern", pattern_of(F.col("before"))).drop("before").where("pattern != ''"))
+    seeds = [F.transform(k, mention(F.lit(k))) for k in (*KINDS, SECRET)]
+    rows = mentions.select("doc_id", "text_key", F.inline(F.concat(*seeds, F.transform("candidates", mention(F.lit(None).cast("string"))))))
+    rows = rows.where((F.size("before") > 0) & ~F.exists("before", lambda word: F.contains(word, F.lit(COVER))))
+    return rows.select("doc_id", "text_key", "kind", "start", "end", "value", F.explode(pattern_keys(F.col("before"), F.size("before") - 1)).alias("key")).where("key is not null")
 
 
-def possible_patterns(documents: DataFrame) -> DataFrame:
-    """(pattern): every word of the texts, and what it begins with up to each sign that ties it to the rest."""
-    word, longest = F.col("word"), F.least(F.length("word") - 1, F.lit(CONTEXT_CHARS))
-    ties = F.filter(F.sequence(F.lit(1), longest), lambda i: F.contains(F.lit(TIES), F.substring(word, i, F.lit(1))))
-    tied = F.when(word.rlike(r"[\"'(<\[=:]."), F.concat(F.array(word), F.transform(ties, lambda i: F.left(word, i)))).otherwise(F.array(word))
-    return documents.select(F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")).select(F.explode(tied).alias("pattern"))
+def pattern_uses(documents: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(key, used): how often each of the patterns stands in the texts."""
+    words = F.filter(F.split(F.lower("text"), WORD_END), lambda word: word != "")
+    runs = documents.select(words.alias("words")).select(F.explode(F.flatten(F.transform("words", lambda _, i: pattern_keys(F.col("words"), i)))).alias("key"))
+    return possible_members(runs, patterns, "key").groupBy("key").agg(F.count("*").alias("used"))
 
 
 def scored_patterns(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """(pattern, confidence, kind) of the patterns that mostly introduce identifiers.
+    """(key, confidence, kind) of the patterns that mostly introduce identifiers.
 
-    Only patterns seen before LEAST_SEEDS different seeds at first are scored.
+    Patterns before fewer than LEAST_SEEDS different strings are not scored, nor are those that
+    would lack confidence even if all those strings were identifiers.
     """
-    edges = found.groupBy("pattern", "value").agg(F.count("*").alias("n"), F.max("kind").alias("kind"))
-    induced = edges.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind").alias("pattern_kind")).where(F.col("seeds") >= LEAST_SEEDS)
-    known = induced.select(F.xxhash64("pattern").alias("key"))
-    used = possible_members(possible_patterns(documents).withColumn("key", F.xxhash64("pattern")), known, "key").groupBy("pattern").agg(F.count("*").alias("used"))
-    induced = stored(induced.join(used, "pattern", "left").fillna(0, ["used"]), "identifier-patterns")
-    edges = stored(edges.join(induced, "pattern"), "pattern-instances")
-    scored = edges.withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
-    for _ in range(TURNS):
-        patterns = scored.groupBy("pattern").agg((F.sum(F.col("n") * F.col("score")) / F.greatest(F.max("used"), F.sum("n"))).alias("confidence"))
-        best = edges.join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
-        scored = edges.join(best, "value").withColumn("score", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.col("best")))
-    return patterns.join(induced, "pattern").where(F.col("confidence") >= LEAST_CONFIDENCE).select("pattern", "confidence", F.col("pattern_kind").alias("kind"))
+    edges = stored(found.groupBy("key", "value").agg(F.count("*").alias("n"), F.max("kind").alias("seed")), "pattern-instances")
+    often = edges.groupBy("key").agg(F.count("*").alias("strings"), F.sum("n").alias("followed")).where(F.col("strings") >= LEAST_SEEDS)
+    used = F.greatest(F.coalesce("used", F.lit(0)), "followed")
+    likely = often.join(pattern_uses(documents, often), "key", "left").withColumn("used", used).where(F.col("followed") >= LEAST_CONFIDENCE * F.col("used"))
+    edges = stored(edges.join(likely.select("key", "used"), "key"), "likely-pattern-instances")
+    scored = edges.withColumns({"score": F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0), "kind": F.col("seed")})
+    for turn in range(TURNS):
+        by_kind = scored.groupBy("key", "kind").agg(F.sum(F.col("n") * F.col("score")).alias("good"), F.count_if(F.col("score") > 0).alias("strings"), F.max("used").alias("used"))
+        patterns = by_kind.groupBy("key").agg((F.sum("good") / F.max("used")).alias("confidence"), F.sum("strings").alias("strings"), F.max(F.struct("good", "kind"))["kind"].alias("kind"))
+        patterns = patterns.where((F.col("strings") >= LEAST_SEEDS) & (F.col("confidence") >= LEAST_CONFIDENCE)).select("key", "confidence", "kind")
+        if turn < TURNS - 1:
+            best = edges.where("seed is null").join(patterns, "key").groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+            scored = edges.join(best, "value", "left").withColumns({
+                "score": F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best.confidence", F.lit(0.0))), "kind": F.coalesce("seed", "best.kind")})
+    return patterns
 
 
 def find_identifiers(documents: DataFrame) -> DataFrame:
-    """(doc_id, email, ip, card, phone, discovered): arrays of spans; discovered ones also carry their kind."""
+    """(doc_id, email, ip, card, phone, secret, discovered): arrays of spans; discovered ones also carry their kind."""
     mentions = stored(identifier_mentions(documents), "identifier-mentions")
     found = stored(instances(mentions), "identifier-instances")
-    unseen = (found.where("kind is null").drop("kind").join(scored_patterns(documents, found), "pattern")
-              .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("kind", "start", "end", "value")).alias("discovered")))
+    patterns = stored(scored_patterns(documents, found), "identifier-patterns")
+    candidates = possible_members(found.where("kind is null").drop("kind"), patterns, "key").join(patterns, "key")
+    unseen = (candidates.groupBy("doc_id", "text_key", "start", "end", "value").agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
+              .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end", "value"))).alias("discovered")))
     m, u = mentions.drop("candidates").alias("m"), unseen.alias("u")
     joined = m.join(u, F.col("m.doc_id").eqNullSafe(F.col("u.doc_id")) & F.col("m.text_key").eqNullSafe(F.col("u.text_key")), "left")
-    return joined.select("m.doc_id", *[f"m.{k}" for k in KINDS], F.coalesce("u.discovered", F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")).alias("discovered"))
+    nothing = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    return joined.select("m.doc_id", *[f"m.{k}" for k in (*KINDS, SECRET)], F.coalesce("u.discovered", nothing).alias("discovered"))
 
 
 def span_list(with_discovered: bool) -> Column:
-    """kind:start:end of all spans by kind and start, joined by commas."""
+    """kind:start:end of all spans by kind and start, joined by commas; the first four kinds alone, or secrets and discovered ones as well."""
     def place(s: Column) -> Column:
         return F.struct(s["start"].alias("start"), s["end"].alias("end"))
 
@@ -176,11 +231,12 @@ def span_list(with_discovered: bool) -> Column:
             spans = F.array_sort(F.concat(spans, F.transform(F.filter("discovered", lambda s: s["kind"] == kind), place)))
         return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
-    return F.array_join(F.concat(*map(of_kind, KINDS)), ",")
+    return F.array_join(F.concat(*map(of_kind, (*KINDS, SECRET) if with_discovered else KINDS)), ",")
 
 
 def run_identifier_spans(spark, sf_dir: str) -> DataFrame:
-    """Identifiers in every document: counts and positions of the regular ones, and the positions of all."""
+    """Identifiers in every document: counts and positions of the regular ones, and number and positions of all."""
     found = find_identifiers(read_input(spark, sf_dir, "documents"))
+    n_found = sum((F.size(k) for k in (*KINDS, SECRET)), F.size("discovered")).cast("long")
     return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS],
-                        F.sha2(span_list(False), 256).alias("base_sha256"), span_list(True).alias("spans"))
+                        F.sha2(span_list(False), 256).alias("base_sha256"), span_list(True).alias("spans"), n_found.alias("n_found"))

@@ -110,6 +110,26 @@ def test_identifiers_written_in_groups(spark):
     assert found == {0: [], 90: [], 91: []} | {i: [("phone", 11, 11 + len(value), value)] for i, value in enumerate(texts, 1)}
 
 
+def test_identifiers_after_several_words_and_after_found_ones(spark):
+    # The identifiers and keys are made up for this test.
+    rows = [(i, f"Please call me at +1 555 000 {1000 + i} today, or meet us at noon.") for i in range(20)]
+    rows += [(30, "Then call me at 777-1234"), (31, "we met at 777-1234, as it was"), (32, "x token = \"3f9a1c7be2d84f60\" y"), (33, "")]
+    # What the first pattern finds makes "extension:" a pattern, which finds more.
+    rows += [(40 + i, f"call me at 888-{1000 + i} or extension: 888-{1000 + i}") for i in range(5)] + [(50, "my extension: 999-77-1")]
+    found = {r.doc_id: r for r in contextual_identifiers.find_identifiers(documents(spark, rows)).collect()}
+    values = {i: [s.value for s in r.discovered] for i, r in found.items()}
+    assert values[30] == ["777-1234"] and values[31] == [] and values[50] == ["999-77-1"]
+    assert [(s.start, s.end, s.value) for s in found[32].secret] == [(11, 27, "3f9a1c7be2d84f60")]
+    assert all(values[i] == [] for i in range(20))
+
+
+def test_identifiers_in_one_very_long_text(spark):
+    text = "".join(f"host 10.{i % 250}.{i // 250 % 250}.7 é ok\n" for i in range(20000))
+    row = contextual_identifiers.find_identifiers(documents(spark, [(1, text), (2, "9 " * 50000), (3, "a=" * 50000)])).where("doc_id = 1").first()
+    assert [(s.start, s.end) for s in row.ip] == [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text)]
+    assert contextual_identifiers.find_identifiers(documents(spark, [(1, "x")]).limit(0)).count() == 0
+
+
 def test_quality_scores_reach_held_out_documents(spark, data_root):
     scores = quality_classifier.run_quality_scores(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
