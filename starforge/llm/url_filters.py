@@ -1,17 +1,20 @@
 """Allow or block web addresses by rules, and by what the rules say about similar addresses.
 
-Addresses of a host form a tree of path templates.  A path segment keeps its own branch if
-the host has few values at that depth, if the value recurs often or if enough of its pages
-have labels; all others (ids, dates, titles) become a wildcard.  The rules' verdicts are summed up the tree.  A branch with few labels or
-none is merged with its siblings of that sort, pages with pages and sections with sections.
-A template without a rule is judged by its own branch, by the merged one, or else by the
-nearest branch above it that has labels.  It is rejected if the smoothed share of blocked
-pages there is above one half.  Pages without a label count as not blocked: where rules only
-ever block, what they leave out would otherwise fall with the rest.  The smoothing counts for
-PSEUDO_PAGES pages, mostly allowed ones, so a few labels alone do not block a template.
+Addresses of a host form a tree of path templates.  A path segment that recurs at its place on
+the host keeps its own branch; a value that only one path has there (an id, date or title)
+becomes a wildcard.  The rules' verdicts are summed up the tree.  Branches of one parent whose
+shares of blocked pages are alike are merged and share one verdict.
+
+A template without a rule is judged by the deepest branch on its way that has labels.  It is
+rejected if the purity of that branch, the share of blocked pages, is above one half after
+smoothing: purity counts twice as much as the share of the branch above, or of all pages for a
+whole host.  Pages that no rule fits count as not blocked: where rules only ever block, what
+they leave out would otherwise fall with the rest.  Only shares decide, never counts, so a site
+is judged alike at any size.
 
 Null addresses and those without "://" have an empty host and path, match no rule and are
-judged as the template "" of the host "".  Repeated pages are each judged.
+judged as the template "" of the host "".  Repeated pages are each judged, and no pages give no
+rows.  Addresses of any length are read whole.
 """
 
 from __future__ import annotations
@@ -21,16 +24,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.group_joins import join_group_values
 from starforge.llm.work_tables import stored
 from starforge.session import read_input
 
-#: Where a host has at most so many values at a depth, each has a branch of its own.
-FEW_VALUES = 20
-#: So has a value on at least so many pages, however large the host is.
-OFTEN = 10
-PSEUDO_PAGES, PSEUDO_BLOCKED = 4, 1
-#: A branch with so many labelled pages is kept apart and judged by itself.
-ENOUGH_LABELS = 3
+#: Branches are alike if their shares of blocked pages fall into the same of so many equal ranges.
+SHARE_RANGES = 4
+#: What the share above a branch counts for against its own.
+SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
@@ -72,41 +73,44 @@ def matching_rule(rules: tuple[UrlRule, ...]) -> tuple[Column, Column]:
 
 
 def path_templates(pages: DataFrame) -> DataFrame:
-    """(host, path, verdict, n, template) of the different paths; `pages` has host, path and a verdict or null."""
-    paths = pages.groupBy("host", "path", "verdict").agg(F.count("*").alias("n"))
-    segments = paths.select("*", F.posexplode_outer(F.filter(F.split("path", "/"), lambda s: s != "")).alias("depth", "segment"))
-    seen = (segments.where("segment is not null").groupBy("host", "depth", "segment")
-            .agg(F.sum("n").alias("recurs"), F.sum(F.when(F.col("verdict").isNotNull(), F.col("n")).otherwise(0)).alias("labels")))
-    few = seen.groupBy("host", "depth").agg(F.count("*").alias("n_values")).where(F.col("n_values") <= FEW_VALUES).select("host", "depth", F.lit(True).alias("few"))
-    branches = (seen.join(few, ["host", "depth"], "left").where(F.col("few") | (F.col("recurs") >= OFTEN) | (F.col("labels") >= ENOUGH_LABELS))
-                .select("host", "depth", "segment", F.col("segment").alias("branch")))
-    part = F.when(F.col("depth").isNotNull(), F.coalesce("branch", F.lit("*")))
-    return (segments.join(branches, ["host", "depth", "segment"], "left").groupBy("host", "path", "verdict", "n")
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("depth", part.alias("part")))), lambda s: s["part"]), "/").alias("template")))
+    """(path_key, host, verdict, n, template) of the different paths; `pages` has host, path and a verdict or null."""
+    key = F.xxhash64("host", "path").alias("path_key")
+    segments = F.filter(F.split("path", "/"), lambda s: s != "").alias("segments")
+    paths = stored(pages.groupBy("host", "path", "verdict").agg(F.count("*").alias("n")).select(key, "host", "verdict", "n", segments), "url-paths")
+    places = paths.select("path_key", F.posexplode("segments").alias("depth", "segment"), "host").withColumn("place", F.xxhash64("host", "depth", "segment"))
+    recurring = stored(places.groupBy("place").agg(F.count("*").alias("n_paths")).where("n_paths > 1"), "recurring-segments")
+    fixed = join_group_values(places, recurring, "place", "n_paths").groupBy("path_key").agg(F.collect_set("depth").alias("fixed"))
+    part = F.transform("segments", lambda segment, i: F.when(F.array_contains("fixed", i), segment).otherwise("*"))
+    wild = F.transform("segments", lambda _: F.lit("*"))
+    return paths.join(fixed, "path_key", "left").select("path_key", "host", "verdict", "n", F.array_join(F.coalesce(part, wild), "/").alias("template"))
 
 
 def rejected_templates(labelled: DataFrame) -> DataFrame:
-    """(host, template) of the templates to block; `labelled` has host, template, a verdict or null, and n if a row stands for several pages."""
+    """(host, template, n_pages) of the templates to block; `labelled` has host, template, a verdict or null, and n if a row stands for several pages."""
     sums = [F.sum(c).alias(c) for c in ("pages", "labels", "blocked")]
     n = F.col("n") if "n" in labelled.columns else F.lit(1)
     counts = labelled.groupBy("host", "template").agg(
         F.sum(n).alias("pages"), F.sum(F.when(F.col("verdict").isNotNull(), n).otherwise(0)).alias("labels"), F.sum(F.when(F.col("verdict") == "block", n).otherwise(0)).alias("blocked"))
+    counts = stored(counts, "url-templates")
+    overall = counts.agg(F.sum("blocked") / F.sum("pages")).first()[0] or 0.0
     parts = F.filter(F.split("template", "/"), lambda s: s != "")
 
     def node(depth: Column) -> Column:
         return F.xxhash64("host", F.slice("parts", F.lit(1), depth))
 
     way = F.transform(F.sequence(F.lit(0), F.size("parts")), lambda i: F.struct(
-        i.alias("depth"), node(i).alias("node"), F.when(i > 0, node(F.greatest(i - 1, F.lit(0)))).alias("parent"), (i < F.size("parts")).alias("goes_on")))
+        i.alias("depth"), node(i).alias("node"), F.when(i > 0, node(F.greatest(i - 1, F.lit(0)))).alias("parent")))
     tree = counts.withColumn("parts", parts).withColumn("way", F.explode(way)).select("host", "template", "pages", "labels", "blocked", "way.*")
-    nodes = tree.groupBy("node", "parent", "depth").agg(*sums, F.max("goes_on").alias("goes_on"))
-    apart = (F.col("labels") >= ENOUGH_LABELS) | F.col("parent").isNull()
-    share = (F.col("blocked") + PSEUDO_BLOCKED) / (F.col("pages") + PSEUDO_PAGES)
-    merged = nodes.where(~apart).groupBy("parent", "goes_on").agg(*sums).where("labels > 0").select("parent", "goes_on", share.alias("share"))
-    judged = (nodes.where(apart & (F.col("labels") > 0)).select("node", share.alias("share"))
-              .unionByName(nodes.where(~apart).join(merged, ["parent", "goes_on"]).select("node", "share")))
-    return (tree.join(judged, "node").groupBy("host", "template").agg(F.max_by("share", "depth").alias("share"))
-            .where("share > 0.5").select("host", "template", F.lit("block").alias("learnt")))
+    nodes = stored(tree.groupBy("node", "parent").agg(*sums).withColumn("share", F.col("blocked") / F.col("pages")), "url-branches")
+    alike = F.least(F.floor(F.col("share") * SHARE_RANGES), F.lit(SHARE_RANGES - 1)).alias("alike")
+    labelled_nodes = nodes.where("labels > 0").select("node", "parent", alike, "pages", "blocked")
+    merged = labelled_nodes.where("parent is not null").groupBy("parent", "alike").agg((F.sum("blocked") / F.sum("pages")).alias("purity"))
+    above = nodes.select(F.col("node").alias("parent"), F.col("share").alias("above"))
+    branches = labelled_nodes.select("node", "parent", "alike").join(merged.join(above, "parent"), ["parent", "alike"]).select("node", "purity", "above")
+    hosts = nodes.where("parent is null and labels > 0").select("node", F.col("share").alias("purity"), F.lit(overall).alias("above"))
+    judged = branches.unionByName(hosts).select("node", ((F.col("purity") + SMOOTHING * F.col("above")) / (1 + SMOOTHING)).alias("smoothed"))
+    return (tree.join(judged, "node").groupBy("host", "template").agg(F.max_by("smoothed", "depth").alias("smoothed"), F.max("pages").alias("n_pages"))
+            .where("smoothed > 0.5").select("host", "template", "n_pages"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
@@ -114,8 +118,12 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES) -> DataFram
     name, verdict = matching_rule(rules)
     judged = with_host_and_path(pages).withColumns({"rule": name, "verdict": verdict})
     templates = stored(path_templates(judged), "path-templates")
-    learnt = templates.where("verdict is null").join(rejected_templates(templates), ["host", "template"]).select("host", "path", "learnt")
-    return judged.join(learnt, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", "learnt", F.lit("allow"))).drop("learnt")
+    key = F.xxhash64("host", "template").alias("template_key")
+    rejected = stored(rejected_templates(templates).select(key, "n_pages"), "rejected-templates")
+    learnt = join_group_values(templates.where("verdict is null").select("path_key", "n", key), rejected, "template_key", "n_pages").select("path_key", "n")
+    pages = judged.withColumn("path_key", F.xxhash64("host", "path"))
+    found = join_group_values(pages, stored(learnt, "rejected-paths"), "path_key", "n", "left")
+    return found.withColumn("verdict", F.coalesce("verdict", F.when(F.col("n").isNotNull(), "block"), F.lit("allow"))).drop("path_key", "n")
 
 
 def run_url_verdicts(spark, sf_dir: str) -> DataFrame:

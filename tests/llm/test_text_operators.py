@@ -168,6 +168,54 @@ def test_url_sections_are_judged_alike_on_hosts_of_any_size(spark):
     assert all(r.verdict == "block" for r in rows if r.path.startswith(("/es", "/fr", "/a/b/c/d/e/f/ads")))
 
 
+def tree_verdicts(urls, smoothing=0.5):
+    """Which of the addresses without a rule are blocked, by a tree of dictionaries."""
+    def split(url):
+        host, _, path = url.split("://")[1].partition("/")
+        return host, tuple(s for s in path.split("/") if s)
+
+    different = {url: split(url) for url in urls}
+    at_place = collections.Counter((host, i, s) for host, path in different.values() for i, s in enumerate(path))
+    label = {u: "block" if ".net/es/" in u or ".net/fr/" in u else "allow" if ".com/" in u else None for u in urls}
+    way = {}
+    for url, (host, path) in different.items():
+        template = [s if at_place[host, i, s] > 1 else "*" for i, s in enumerate(path)]
+        way[url] = [(host, *template[:k]) for k in range(len(template) + 1)]
+    pages, labels, blocked = collections.Counter(), collections.Counter(), collections.Counter()
+    for url in urls:
+        for node in way[url]:
+            pages[node] += 1
+            labels[node] += label[url] is not None
+            blocked[node] += label[url] == "block"
+    share = {node: blocked[node] / pages[node] for node in pages}
+    rejected = set()
+    for url in urls:
+        node = next((x for x in reversed(way[url]) if labels[x]), None)
+        if label[url] or node is None:
+            continue
+        alike = [x for x in pages if len(x) == len(node) > 1 and x[:-1] == node[:-1] and labels[x] and min(int(4 * share[x]), 3) == min(int(4 * share[node]), 3)] or [node]
+        purity = sum(blocked[x] for x in alike) / sum(pages[x] for x in alike)
+        above = share[node[:-1]] if len(node) > 1 else sum(v == "block" for v in map(label.get, urls)) / len(urls)
+        if (purity + smoothing * above) / (1 + smoothing) > 0.5:
+            rejected.add(url)
+    return rejected
+
+
+def test_url_verdicts_match_a_plain_tree_and_do_not_depend_on_size(spark):
+    rng = random.Random(11)
+    urls = [f"http://{host}/{section}{'/' + str(rng.randrange(40)) if rng.random() < 0.9 else ''}" for host in ("a.net", "b.net", "c.org", "d.com")
+            for section in ("es", "fr", "news", "es/x", "shop") for _ in range(rng.choice([1, 3, 9]))]
+    urls += [f"http://e.net/es/{i}" for i in range(9)] + ["http://e.net/about", "http://e.net/es"]
+
+    def blocked(rows):
+        got = url_filters.judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")).where("rule is null and verdict = 'block'")
+        return {r.url for r in got.collect()}
+
+    want = tree_verdicts(urls)
+    assert {"http://e.net/about", "http://e.net/es"} <= want and len(want) < len([u for u in urls if ".net/" in u])
+    assert blocked(urls) == want == blocked(urls * 10)
+
+
 def one_edit(a, b):
     if abs(len(a) - len(b)) > 1:
         return False
