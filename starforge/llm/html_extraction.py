@@ -25,10 +25,12 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from starforge.llm.text_columns import map_record_batches
 from starforge.session import read_input
 
 #: Frequent function words of English, German, French and Spanish.
@@ -264,14 +266,17 @@ def main_text(page: str | None) -> str:
 
 
 def extract_texts(pages: DataFrame, source: str = "html", text: str = "text") -> DataFrame:
-    """Put the main text of the pages in `source` into the column `text`."""
-    @F.pandas_udf("string")
-    def extract(column: pd.Series) -> pd.Series:
-        return column.map(main_text)
+    """Put the main text of the pages in `source` into the column `text`, replacing one of that name."""
+    kept = [i for i, column in enumerate(pages.columns) if column != text]
 
-    return pages.withColumn(text, extract(F.coalesce(F.col(source), F.lit(""))))
+    def run(batches):
+        for batch in batches:
+            texts = pa.array([main_text(page.as_py()) for page in batch.column(batch.schema.get_field_index(source))], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), texts], [*(batch.schema.names[i] for i in kept), text])
+
+    return map_record_batches(pages, run, StructType([pages.schema[i] for i in kept] + [StructField(text, StringType())]))
 
 
 def run_page_texts(spark, sf_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_texts(read_input(spark, sf_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extract_texts(read_input(spark, sf_dir, "pages").select("page_id", "url", "html")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -65,7 +65,7 @@ class Measures:
         distinct = np.unique(span_hashes(self.texts.data, starts, ends) ^ mixed(owner.astype(np.uint64)), return_index=True)[1]
         return np.bincount(owner, minlength=len(self.texts)), np.bincount(owner[distinct], minlength=len(self.texts))
 
-    @property
+    @cached_property
     def n_lines(self) -> np.ndarray:
         return self._lines[0]
 
