@@ -3,11 +3,12 @@
 Encoding finds the segmentation with the highest sum of log scores (Viterbi) over a
 double-array trie of the pieces.  A space counts as the first character of the piece that
 follows it, so pieces never reach across a word's end, and each distinct word of a batch
-is segmented once.  Characters outside the vocabulary become one piece per UTF-8 byte.
+is segmented once.  Long words, as in texts without spaces, are first cut between characters
+that stand side by side in no piece.  Characters outside the vocabulary become one piece per UTF-8 byte.
 One space is put in front of every text; decoding takes it away, so that decoding an
 encoded text gives back exactly its characters, line breaks and runs of spaces included.
 
-Null texts have null pieces, empty texts none; decoding null gives null.  Repeated rows and
+Null texts have null pieces, empty texts none; decoding null gives null; no rows give none.  Repeated rows and
 texts of any length are encoded alike, and all other columns are kept.
 """
 
@@ -32,6 +33,8 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words are segmented once per this many bytes of text.
 ENCODED_BYTES = 1_000_000
+#: Words of more bytes are cut where no piece can reach across; what is longer still afterwards is segmented alone.
+LONG_WORD, ALONE = 48, 4096
 
 
 @dataclass(frozen=True)
@@ -138,6 +141,17 @@ class DoubleArrayTrie:
             low += width
 
 
+def _starts_character(data: np.ndarray) -> np.ndarray:
+    return (data & 0xC0) != 0x80
+
+
+def _neighbour_codes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """What tells the characters before and at each place apart from most others: their two nearest bytes, or one if that is all."""
+    wide = np.concatenate([[0, 0], data, [0]]).astype(np.uint32)
+    far, near, first, second = (wide[places + i] for i in range(4))
+    return np.where(near < 128, 0, far) << 24 | near << 16 | first << 8 | np.where(first < 128, 0, second)
+
+
 class Segmenter:
     """Best segmentations of many words at once."""
 
@@ -147,6 +161,20 @@ class Segmenter:
         self.unknown = vocabulary.scores[vocabulary.usable].min() - UNKNOWN_PENALTY
         self.char_bytes = np.ones(256, np.int64)
         self.char_bytes[0xC0:0xE0], self.char_bytes[0xE0:0xF0], self.char_bytes[0xF0:] = 2, 3, 4
+        pieces = np.flatnonzero(vocabulary.usable & (self.lengths > 1))
+        spelled = np.frombuffer(b"".join(vocabulary.pieces[i] for i in pieces), np.uint8)
+        inside = np.ones(len(spelled), bool)
+        inside[np.cumsum(self.lengths[pieces]) - self.lengths[pieces]] = False
+        self.neighbours = np.unique(_neighbour_codes(spelled, np.flatnonzero(inside & _starts_character(spelled))))
+
+    def cuts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Places in long words that no piece can reach across."""
+        long = ends - starts > LONG_WORD
+        change = np.zeros(len(data) + 1, np.int8)
+        change[starts[long] + 1] += 1
+        change[ends[long]] -= 1
+        places = np.flatnonzero((np.cumsum(change[:-1]) > 0) & _starts_character(data))
+        return places[~np.isin(_neighbour_codes(data, places), self.neighbours)]
 
     def segment(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words, one after the other, and the number of pieces of each word."""
@@ -154,6 +182,9 @@ class Segmenter:
         group = np.ceil(np.log2(np.maximum(lengths, 8))).astype(np.int64)
         for g in np.unique(group):
             rows = np.flatnonzero(group == g)
+            if 1 << int(g) > ALONE:
+                found += [self._best_alone(data[starts[i]:starts[i] + lengths[i]].tobytes(), i) for i in rows]
+                continue
             step = max(1, (1 << 19) >> int(g))
             for k in range(0, len(rows), step):
                 found.append(self._best(data, starts, lengths, rows[k:k + step]))
@@ -211,6 +242,31 @@ class Segmenter:
             word, end = word[end > 0], end[end > 0]
         return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (words, places, pieces))
 
+    def _best_alone(self, word: bytes, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same as _best for one long word, where steps over many words at once do not pay."""
+        t, n = self.trie, len(word)
+        base, check, piece, scores, sizes = (memoryview(x) for x in (t.base, t.check, t.piece, self.v.scores, self.char_bytes))
+        best, back = [float("-inf")] * (n + 1), [0] * (n + 1)
+        best[0] = 0.0
+        for s, score in enumerate(best):
+            if s == n or score == float("-inf"):
+                continue
+            char, state, k, single = min(sizes[word[s]], n - s), 0, s, False
+            while k < n and check[to := base[state] + word[k]] == state:
+                state, k = to, k + 1
+                if (p := piece[state]) >= 0:
+                    single = single or k - s == char
+                    if score + scores[p] > best[k]:
+                        best[k], back[k] = score + scores[p], p
+            if not single and score + self.unknown > best[s + char]:
+                best[s + char], back[s + char] = score + self.unknown, -char
+        places, pieces = [], []
+        while n:
+            pieces.append(back[n])
+            n -= -back[n] if back[n] < 0 else int(self.lengths[back[n]])
+            places.append(n)
+        return np.full(len(places), row), np.array(places), np.array(pieces, np.int64)
+
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(piece ids, number of pieces of each text) of one slice of texts after the other."""
         for _, _, texts in slices(column, ENCODED_BYTES):
@@ -222,6 +278,8 @@ class Segmenter:
             begins[1:] &= ~space[:-1]
             begins[offsets[:-1][filled]] = True
             starts = np.flatnonzero(begins)
+            begins[self.cuts(data, starts, np.append(starts[1:], len(data))[:len(starts)])] = True
+            starts = np.flatnonzero(begins)
             ends = np.append(starts[1:], len(data))[:len(starts)]
             _, first, same = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
             ids, counts = self.segment(data, starts[first], (ends - starts)[first])
