@@ -24,8 +24,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from starforge.llm.text_arrays import FOLDED_BYTES, PLAIN_WORD, slices
+from starforge.llm.text_columns import map_record_batches
 from starforge.llm.token_bitmaps import flagged, token_bitmap
 from starforge.llm.work_tables import stored
 from starforge.session import read_input
@@ -79,7 +81,7 @@ def token_frequencies(documents: DataFrame, shingles: DataFrame) -> DataFrame:
                     token, seen = np.unique(hashes[flagged(bitmap.value, hashes)], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(seen)], ["token", "seen"])
 
-    return documents.select("text").mapInArrow(run, "token long, seen long").groupBy("token").agg(F.sum("seen").alias("seen"))
+    return map_record_batches(documents.select("text"), run, _parse_datatype_string("token long, seen long")).groupBy("token").agg(F.sum("seen").alias("seen"))
 
 
 def rarest_shingles(documents: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -89,8 +91,11 @@ def rarest_shingles(documents: DataFrame, shingles: DataFrame) -> DataFrame:
     return rated.groupBy("passage").agg(rarest).where("r.seen > 0").select("passage", "r.n", "r.size", "r.at", "r.token")
 
 
-def marked_places(documents: DataFrame, kept: DataFrame, window: int) -> DataFrame:
-    """(doc_id, text_key, n_words, places): where each document has a kept shingle, with the words around it."""
+def marked_places(documents: DataFrame, kept: DataFrame, window: int, shingle: int) -> DataFrame:
+    """(doc_id, text_key, n_words, places): where each document has a kept shingle, with the words around it.
+
+    A shingle of fewer words than `shingle` is a whole passage, so its own words are enough; they are taken once for each slice of texts.
+    """
     bitmap = documents.sparkSession.sparkContext.broadcast(token_bitmap(kept))
     sizes = _sizes(kept)
     place = pa.struct([("token", pa.int64()), ("word", pa.int32()), ("context_from", pa.int32()), ("context", pa.string())])
@@ -104,16 +109,19 @@ def marked_places(documents: DataFrame, kept: DataFrame, window: int) -> DataFra
                     first, hashes = words.windows(size)
                     hit = flagged(bitmap.value, hashes)
                     owner = np.searchsorted(words.offsets, first[hit], "right") - 1
+                    whole = {}
                     for i, w, token in zip(owner, first[hit], hashes[hit].view(np.int64)):
-                        a, b = max(words.offsets[i], w - window + 1), min(words.offsets[i + 1], w + window)
-                        context = b" ".join(texts.data[words.starts[k]:words.ends[k]].tobytes().lower() for k in range(a, b))
-                        found[i].append({"token": int(token), "word": int(w - words.offsets[i]), "context_from": int(a - words.offsets[i]), "context": context.decode()})
+                        a, b = (w, w + size) if size < shingle else (max(words.offsets[i], w - window + 1), min(words.offsets[i + 1], w + window))
+                        context = whole.get(token) if size < shingle else None
+                        if context is None:
+                            context = whole[token] = b" ".join(texts.data[words.starts[k]:words.ends[k]].tobytes().lower() for k in range(a, b)).decode()
+                        found[i].append({"token": int(token), "word": int(w - words.offsets[i]), "context_from": int(a - words.offsets[i]), "context": context})
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(low, high - low), batch.column(1).slice(low, high - low),
                     pa.array(words.counts()), pa.array(found, pa.list_(place))], ["doc_id", "text_key", "n_words", "places"])
 
-    return documents.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(
-        run, "doc_id long, text_key long, n_words long, places array<struct<token:long,word:int,context_from:int,context:string>>")
+    found = "doc_id long, text_key long, n_words long, places array<struct<token:long,word:int,context_from:int,context:string>>"
+    return map_record_batches(documents.select("doc_id", text_key().alias("text_key"), "text"), run, _parse_datatype_string(found))
 
 
 def text_key() -> Column:
@@ -129,7 +137,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     """
     windows = stored(benchmark_windows(benchmark, window), "benchmark-windows")
     kept = stored(rarest_shingles(documents, stored(passage_shingles(windows, shingle), "benchmark-shingles")), "rare-shingles")
-    places = stored(marked_places(documents, kept, window), "marked-places")
+    places = stored(marked_places(documents, kept, window, shingle), "marked-places")
     start = F.col("word") - F.col("at")
     words = F.split("context", " ")
     found = (places.select("doc_id", "text_key", "n_words", F.explode("places").alias("p")).select("doc_id", "text_key", "n_words", "p.*")

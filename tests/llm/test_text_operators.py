@@ -79,6 +79,27 @@ def test_rule_counts_and_order(spark):
     assert quality_rules.in_best_order((a, b, c), {"a": (1.0, 0.5), "b": (0.1, 0.2)}) == [b, a, c]
 
 
+def test_rules_reject_what_each_of_them_rejects(spark):
+    base = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    made = [base, base.upper(), base.replace(" ", " !! "), base.replace("word", "4711"), base.replace(" ", " # $ "), " ".join(base.replace(" ", "")[:60]), base.replace(" ", "\n") + "\n" + base.replace(" ", "\n"),
+            base.replace(" ", "x" * 20 + " "), base + " 12 A! #"]
+
+    def kept(text):
+        w = text.split()
+        chars, lines = sum(map(len, w)), [x for x in text.split("\n") if x.strip()]
+        runs = collections.Counter(zip(w, w[1:], w[2:]))
+        again = {i + k for i, run in enumerate(zip(w, w[1:], w[2:])) if runs[run] > 1 for k in range(3)}
+        return not (len(w) < 50 or 2 * len(again) > len(w) or len(re.findall(r"[#*$%&|<>]", text)) > 0.2 * len(w) or sum(c in "!?" for c in text) > 0.5 * len(w)
+                    or len(re.findall("[A-Z]", text)) > 0.3 * chars or len(re.findall("[0-9]", text)) > 0.5 * chars or not 2 * len(w) <= chars <= 15 * len(w)
+                    or len(lines) - len(set(lines)) > 0.6 * len(lines))
+
+    rows = list(enumerate(made))
+    assert {r.doc_id: r.kept for r in quality_rules.judge_documents(documents(spark, rows)).collect()} == {i: kept(text) for i, text in rows}
+    assert {kept(text) for text in made} == {True, False}
+    trials = quality_rules.rule_trials(documents(spark, rows * 100).repartition(20), quality_rules.RULES, 80).collect()
+    assert {r.seen for r in trials} == {10} and len(trials) == 20 * len(quality_rules.RULES)
+
+
 def test_identifiers_of_regular_form_and_by_context(spark):
     # The identifiers are made up for this test.
     text = "mail a.b@c.d_e@f.gh and 1.2.3.4.5.6.7.8 or 300.1.1.1 x 4111 1111-1111 1111 +1 (499) 555-6503."
@@ -347,6 +368,33 @@ def test_pieces_restore_texts_and_score_best(spark):
         assert sum(vocabulary.scores[i] for i in by_id[doc_id]) == pytest.approx(best_score(b" " + text.encode()))
 
 
+def test_pieces_of_texts_without_spaces_score_best():
+    import pyarrow as pa
+    vocabulary = unigram_pieces.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    segmenter, rng = unigram_pieces.Segmenter(vocabulary), random.Random(4)
+    ids = {p: i for i, p in enumerate(vocabulary.pieces) if vocabulary.usable[i]}
+    single = [p.decode() for p in ids if len(p) == 3 and len(p.decode(errors="ignore")) == 1]
+    joined = [p.decode() for p in ids if len(p) > 4 and not p.isascii() and b" " not in p]
+    texts = ["".join(rng.choice(rng.choice([single, joined, ["a", "ing", "."]])) for _ in range(n)) for n in (30, 900, 5000)] + ["internationalization" * 400, "\U0001f600" * 30 + "x" * 70]
+    longest = max(map(len, ids))
+    for text in texts:
+        data = b" " + text.encode()
+        best = [0.0] + [float("-inf")] * len(data)
+        for i in range(len(data)):
+            if data[i] & 0xC0 != 0x80:
+                size = len(data[i:i + 4].decode(errors="ignore")[:1].encode())
+                if data[i:i + size] not in ids:
+                    best[i + size] = max(best[i + size], best[i] + segmenter.unknown)
+                for j in range(i + 1, min(len(data), i + longest) + 1):
+                    if data[i:j] in ids:
+                        best[j] = max(best[j], best[i] + vocabulary.scores[ids[data[i:j]]])
+        (pieces, counts), = segmenter.encode(pa.array([text]))
+        spelled = [i for i in pieces if not vocabulary.usable[i]]
+        unknown = len(b"".join(vocabulary.pieces[i] for i in spelled).decode())
+        assert sum(vocabulary.scores[i] for i in pieces if vocabulary.usable[i]) + unknown * segmenter.unknown == pytest.approx(best[-1])
+        assert b"".join(vocabulary.pieces[i] for i in pieces) == data and counts.tolist() == [len(pieces)]
+
+
 def test_token_counts_match_another_tokenizer_of_the_same_vocabulary(spark):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
