@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
@@ -403,6 +403,59 @@ def overstays_by_citizenship(arrivals: DataFrame, country_codes: DataFrame, as_o
         F.try_divide(F.col("left_late") + F.col("overdue"), F.col("limited")).alias("overstay_share"))
 
 
+VISITOR_PROFILES = (
+    "country_of_residence int, country string, arrivals bigint, by_month array<struct<year: int, month: int, arrivals: bigint>>, "
+    "by_visa array<struct<visa: int, arrivals: bigint>>, by_port array<struct<code: string, city: string, arrivals: bigint>>")
+
+
+def visitor_profiles(fact: DataFrame, traveller: DataFrame, country_codes: DataFrame, city_codes: DataFrame) -> DataFrame:
+    """One nested row per country of residence: its arrivals by month, by visa category and by port, busiest ports first."""
+    home = "country_of_residence"
+    star = fact.select("cic_id", "i94_year", "i94_month", "i94_visa", "city_code").join(traveller.select("cic_id", home), "cic_id")
+    counts = star.groupBy(home, "i94_year", "i94_month", "i94_visa", "city_code").agg(F.count(F.lit(1)).alias("n"))
+    # One row for each entry of a list; the lists are told apart by which of the three is filled.
+    lists = counts.select(home, "n", F.inline(F.array(*[F.struct(
+        F.lit(kind).alias("kind"), *[(F.col(c) if c in own else F.lit(None).cast(t)).alias(c) for c, t in
+                                     (("i94_year", "int"), ("i94_month", "int"), ("i94_visa", "int"), ("city_code", "string"))])
+        for kind, own in (("month", ("i94_year", "i94_month")), ("visa", ("i94_visa",)), ("port", ("city_code",)))])))
+    entries = lists.groupBy(home, "kind", "i94_year", "i94_month", "i94_visa", "city_code").agg(F.sum("n").alias("arrivals"))
+    cities = F.broadcast(city_codes.select(F.col("code").alias("city_code"), "city"))
+    entries = entries.join(cities, "city_code", "left")
+
+    def collected(kind: str, *columns) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct(*columns))))
+
+    rows = entries.groupBy(home).agg(
+        F.sum(F.when(F.col("kind") == "visa", F.col("arrivals"))).alias("arrivals"),
+        collected("month", F.col("i94_year").alias("year"), F.col("i94_month").alias("month"), "arrivals").alias("by_month"),
+        collected("visa", F.col("i94_visa").alias("visa"), "arrivals").alias("by_visa"),
+        collected("port", (-F.col("arrivals")).alias("order"), F.col("city_code").alias("code"), "city", "arrivals").alias("by_port"))
+    countries = F.broadcast(country_codes.select(F.col("code").alias("_code"), "country"))
+    ports = F.transform("by_port", lambda p: F.struct(p["code"].alias("code"), p["city"].alias("city"), p["arrivals"].alias("arrivals")))
+    return rows.join(countries, F.col(home).cast("string") == F.col("_code"), "left").select(
+        home, "country", "arrivals", "by_month", "by_visa", ports.alias("by_port"))
+
+
+def store_profiles(profiles: DataFrame, path: str) -> DataFrame:
+    """Write one JSON document per country, NULL fields included, and read them back."""
+    profiles.write.option("ignoreNullFields", "false").json(path)
+    return profiles.sparkSession.read.schema(VISITOR_PROFILES).json(path)
+
+
+def temperature_anomalies(temperatures: DataFrame, first_year: int = 1951, last_year: int = 1980) -> DataFrame:
+    """Per country and year: how far readings lie from what their own series has in that month in the normal years.
+
+    A series is a city at one place.  Readings of months without any normal reading are left out,
+    so series that start later do not shift the mean.
+    """
+    series = ["City", "Country", "Latitude", "Longitude"]
+    readings = temperatures.distinct().select(*series, F.try_to_date("dt").alias("date"), F.col("AverageTemperature").alias("t")).where("t is not null and date is not null")
+    readings = readings.select(*series, F.year("date").alias("year"), F.month("date").alias("month"), "t")
+    normals = readings.where(F.col("year").between(first_year, last_year)).groupBy(*series, "month").agg(F.avg("t").alias("normal"))
+    return readings.join(normals, [*series, "month"]).groupBy(F.col("Country").alias("country"), "year").agg(
+        F.count_distinct("City", "Latitude", "Longitude").alias("series"), F.count(F.lit(1)).alias("readings"), F.avg(F.col("t") - F.col("normal")).alias("anomaly"))
+
+
 # Profiles of the raw arrivals ----------------------------------------------------------------------
 
 CODE_COLUMNS_TEXT = ("i94port", "i94addr")

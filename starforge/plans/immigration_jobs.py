@@ -162,6 +162,20 @@ def run_overstays_by_citizenship(spark: SparkSession, source_dir: str, as_of: dt
     return im.overstays_by_citizenship(arrivals, im.code_table(im.code_tables(lines), "country_code"), as_of)
 
 
+def run_visitor_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals of each country of residence by month, visa and port, stored as JSON documents."""
+    arrivals, lines = _inputs(spark, source_dir, "arrivals", "label_file_lines")
+    staged, codes = im.stage_arrivals(arrivals), im.code_tables(lines)
+    fact, traveller = im.fact_immigration(staged), im.dim_traveller(staged)
+    profiles = im.visitor_profiles(fact, traveller, im.code_table(codes, "country_code"), im.code_table(codes, "city_code"))
+    return im.store_profiles(profiles, f"{run_folder(spark, 'visitor_profiles')}/documents")
+
+
+def run_temperature_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    (temps,) = _inputs(spark, source_dir, "city_temperatures")
+    return im.temperature_anomalies(temps)
+
+
 def run_arrival_value_frequencies(spark: SparkSession, source_dir: str, column: str = "gender") -> DataFrame:
     """Top-20 frequency table of one raw text column of the arrivals (default: gender)."""
     (arrivals,) = _inputs(spark, source_dir, "arrivals")
@@ -404,6 +418,31 @@ SELECT g.citizen_of_country, c.label AS country, CAST(arrivals AS BIGINT) AS arr
 FROM g LEFT JOIN ({CODE_TABLES_SQL}) c ON c.table_name = 'country_code' AND c.code = CAST(g.citizen_of_country AS VARCHAR)
 """
 
+VISITOR_PROFILES_SQL = f"""
+WITH s AS (SELECT t.country_of_residence AS home, f.* FROM ({FACT_IMMIGRATION_SQL}) f JOIN ({DIM_TRAVELLER_SQL}) t USING (cic_id)),
+codes AS ({CODE_TABLES_SQL}),
+m AS (SELECT home, i94_year AS year, i94_month AS month, count(*) AS arrivals FROM s GROUP BY ALL),
+v AS (SELECT home, i94_visa AS visa, count(*) AS arrivals FROM s GROUP BY ALL),
+p AS (SELECT home, city_code AS code, label AS city, count(*) AS arrivals
+      FROM s LEFT JOIN codes c ON c.table_name = 'city_code' AND c.code = s.city_code GROUP BY ALL),
+ml AS (SELECT home, list({{'year': year, 'month': month, 'arrivals': arrivals}} ORDER BY year NULLS FIRST, month NULLS FIRST) AS by_month FROM m GROUP BY 1),
+vl AS (SELECT home, list({{'visa': visa, 'arrivals': arrivals}} ORDER BY visa NULLS FIRST) AS by_visa FROM v GROUP BY 1),
+pl AS (SELECT home, list({{'code': code, 'city': city, 'arrivals': arrivals}} ORDER BY arrivals DESC, code NULLS FIRST) AS by_port FROM p GROUP BY 1),
+n AS (SELECT home, count(*) AS arrivals FROM s GROUP BY 1)
+SELECT n.home AS country_of_residence, c.label AS country, CAST(n.arrivals AS BIGINT) AS arrivals, by_month, by_visa, by_port
+FROM n JOIN ml ON n.home IS NOT DISTINCT FROM ml.home JOIN vl ON n.home IS NOT DISTINCT FROM vl.home JOIN pl ON n.home IS NOT DISTINCT FROM pl.home
+LEFT JOIN codes c ON c.table_name = 'country_code' AND c.code = CAST(n.home AS VARCHAR)
+"""
+
+TEMPERATURE_ANOMALIES_SQL = """
+WITH r AS (SELECT City, Country, Latitude, Longitude, year(TRY_CAST(dt AS DATE)) AS year, month(TRY_CAST(dt AS DATE)) AS month, AverageTemperature AS t
+           FROM (SELECT DISTINCT * FROM city_temperatures) WHERE AverageTemperature IS NOT NULL AND TRY_CAST(dt AS DATE) IS NOT NULL),
+n AS (SELECT City, Country, Latitude, Longitude, month, avg(t) AS normal FROM r WHERE year BETWEEN 1951 AND 1980 GROUP BY ALL)
+SELECT r.Country AS country, CAST(r.year AS INTEGER) AS year, CAST(count(DISTINCT (r.City, r.Latitude, r.Longitude)) AS BIGINT) AS series,
+       CAST(count(*) AS BIGINT) AS readings, avg(t - normal) AS anomaly
+FROM r JOIN n USING (City, Country, Latitude, Longitude, month) GROUP BY r.Country, r.year
+"""
+
 ARRIVAL_VALUE_FREQUENCIES_SQL = """
 WITH g AS (SELECT gender AS value, count(*) AS rows FROM arrivals GROUP BY 1),
 r AS (SELECT CAST(row_number() OVER (ORDER BY rows DESC, value ASC NULLS FIRST) AS INTEGER) AS rank, value, rows

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import functions as sf
+from ..operators.components import linked_ids
 from ..operators.keys import sequential_ids
-from ..operators.sequence import with_previous
+from ..operators.sequence import with_last_before, with_previous
 from ..operators.sinks import write_parquet
 from ..session import run_folder
-from .music import dim_songs_distinct, listener_plays, plays
+from .music import PLAY_PAGE, dim_songs_distinct, listener_plays, plays
 
 
 def top_songs_by_plays(log: DataFrame, catalog: DataFrame, k: int = 20) -> DataFrame:
@@ -171,3 +172,41 @@ def song_match_gaps(log: DataFrame, catalog: DataFrame) -> DataFrame:
     reason = (F.when(incomplete, "incomplete").when(F.col("nearest").isNull(), "absent")
               .when(F.col("nearest.gap") == 0, "text").otherwise("length"))
     return found.select(*key, "plays", reason.alias("reason"), F.when(~incomplete, F.col("nearest.song_id")).alias("song_id"))
+
+
+FEEDBACK_PAGES = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Playlist": "playlist_adds"}
+
+
+def song_feedback(log: DataFrame) -> DataFrame:
+    """Per (artist, song): plays, and the feedback that followed them, with the share of thumbs that point up.
+
+    Feedback names no song; it belongs to the last play before it in its session, by ts and
+    itemInSession.  Identical repeated log rows count once, rows without a user not at all.
+    """
+    is_play = F.col("page") == PLAY_PAGE
+    rows = log.where((F.col("userId") != "") & (is_play | F.col("page").isin(list(FEEDBACK_PAGES)))).distinct()
+    rows = rows.select("userId", "sessionId", "ts", "itemInSession", "page", is_play.alias("is_play"), "artist", "song",
+                       F.when(is_play, F.struct("artist", "song")).alias("played"))
+    placed = with_last_before(rows, ["userId", "sessionId"], ["ts", "itemInSession", "is_play", "artist", "song"], "played", "before")
+    about = placed.select("page", F.coalesce("played", "before").alias("about")).where("about is not null")
+    counts = about.groupBy("about.artist", "about.song").agg(
+        F.count_if(F.col("page") == PLAY_PAGE).alias("plays"), *[F.count_if(F.col("page") == page).alias(c) for page, c in FEEDBACK_PAGES.items()])
+    return counts.withColumn("approval", F.try_divide("thumbs_up", F.col("thumbs_up") + F.col("thumbs_down")))
+
+
+def plays_by_recording(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalogue song ids that stand for one recording, and the plays of each recording.
+
+    Two ids are linked by equal durations, like titles, and equal artist ids or like artist
+    names; texts are alike if only case and outer spaces differ.
+    """
+    songs = catalog.select("song_id", "title", "artist_name", "duration", "artist_id").distinct()
+    title, artist = F.lower(F.trim("title")), F.lower(F.trim("artist_name"))
+    keys = F.array(F.struct(F.lit("id").alias("by"), "duration", title.alias("title"), F.col("artist_id").alias("artist")),
+                   F.struct(F.lit("name").alias("by"), "duration", title.alias("title"), artist.alias("artist")))
+    recordings = linked_ids(songs.select("song_id", F.explode(keys).alias("key")), "song_id", "key")
+    played = plays(log).distinct().groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
+    named = songs.join(recordings, "song_id").select("group", F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).distinct()
+    counts = named.join(played, ["song", "artist", "length"]).groupBy("group").agg(F.sum("n").alias("plays"))
+    ids = recordings.groupBy("group").agg(F.sort_array(F.collect_list("song_id")).alias("song_ids"))
+    return ids.join(counts, "group", "left").select(F.col("group").alias("recording_id"), "song_ids", F.coalesce("plays", F.lit(0)).alias("plays"))

@@ -336,6 +336,35 @@ def append_songplays(spark: SparkSession, log: DataFrame, root: str) -> dict[str
     return {"time": time.commit(times), "songplays": fact.commit(new_plays if prior is None else prior.unionByName(new_plays))}
 
 
+def audit_plays(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
+    """Per log file, what became of its plays in the star that ``load_upsert_star`` stored from this log under ``root``.
+
+    A play is rejected (no user), loaded, repeated (equal to the loaded play of its millisecond
+    but for the file) or lost (another play of that millisecond was loaded).  Fails when the
+    loaded plays do not add up to the stored fact.
+    """
+    fact = SnapshotTable(spark, f"{root}/songplays").read(SONGPLAYS.schema)
+    played = listener_plays(log).drop("user_id").groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    whole = F.struct(*LOG_ORDER)
+    but_file = [c for c in LOG_ORDER if c != "source_file"]
+    first = listener_plays(log).groupBy("ts").agg(F.min(whole).alias("first"))
+    found = played.join(first, "ts").join(fact.select(F.unix_millis("start_time").alias("ts"), "song_id"), "ts", "left")
+    is_loaded = whole.eqNullSafe(F.col("first"))
+    is_like = F.struct(*but_file).eqNullSafe(F.struct(*[F.col(f"first.{c}").alias(c) for c in but_file]))
+    kinds = found.select("source_file", F.when(is_loaded, 1).otherwise(0).alias("loaded"), F.when(is_like, F.col("n") - F.when(is_loaded, 1).otherwise(0)).otherwise(0).alias("repeated"),
+                         F.when(is_like, 0).otherwise(F.col("n")).alias("lost"), F.when(is_loaded & F.col("song_id").isNull(), 1).otherwise(0).alias("without_song"))
+    sums = ["loaded", "repeated", "lost", "without_song"]
+    kinds = kinds.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in sums])
+    files = with_user_id(log).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("page") == PLAY_PAGE).alias("plays"), F.count_if((F.col("page") == PLAY_PAGE) & F.col("user_id").isNull()).alias("rejected"))
+    report = files.join(kinds, "source_file", "left").fillna(0, sums).select("source_file", "lines", "plays", "rejected", *sums)
+    report = spark.read.parquet(write_parquet(report, f"{root}/_work/{_token()}"))
+    loaded, stored = report.agg(F.sum("loaded")).first()[0] or 0, fact.count()
+    if loaded != stored:
+        raise q.DataQualityError(f"{loaded} plays should be loaded, {stored} are stored", report)
+    return report
+
+
 def _reject(rows: DataFrame, root: str, table: str) -> None:
     SnapshotTable(rows.sparkSession, f"{root}/rejected/{table}").commit(rows)
 

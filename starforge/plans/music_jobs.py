@@ -18,6 +18,7 @@ from ..operators.keys import max_id, sequential_ids
 from ..operators.merge import SnapshotTable, insert_ignore, upsert_columns
 from ..operators.sinks import load_dimension, restage_table, write_parquet, write_partitioned, write_sorted_table
 from ..session import read_input, run_folder
+from . import erasure as er
 from . import events as ev
 from . import listening as li
 from . import music as mu
@@ -329,6 +330,32 @@ def run_song_match_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return li.song_match_gaps(log, catalog)
 
 
+def run_song_feedback(spark: SparkSession, source_dir: str) -> DataFrame:
+    (log,) = _inputs(spark, source_dir, "activity_log")
+    return li.song_feedback(log)
+
+
+def run_plays_by_recording(spark: SparkSession, source_dir: str) -> DataFrame:
+    catalog, log = _inputs(spark, source_dir, "song_catalog", "activity_log")
+    return li.plays_by_recording(log, catalog)
+
+
+def run_play_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the constrained star, then report per log file which of its plays are in it."""
+    catalog, log = _inputs(spark, source_dir, "song_catalog", "activity_log")
+    root = run_folder(spark, "play_load_audit")
+    mu.load_upsert_star(spark, catalog, log, root)
+    return mu.audit_plays(spark, log, root)
+
+
+def run_erase_closed_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store five tables about listeners, then delete the rows of those who closed their account."""
+    catalog, log = _inputs(spark, source_dir, "song_catalog", "activity_log")
+    root = run_folder(spark, "erase_closed_accounts")
+    er.load_personal_tables(spark, catalog, log, root)
+    return er.erase_closed_accounts(spark, log, root)
+
+
 def run_backfill_log_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill every month of the log, out of order and with one month loaded twice."""
     from ..streaming import backfill as bf
@@ -807,3 +834,58 @@ SELECT u.song, u.artist, u.length, CAST(u.plays AS BIGINT) AS plays,
 FROM u LEFT JOIN n ON n.place = 1 AND u.song IS NOT DISTINCT FROM n.song AND u.artist IS NOT DISTINCT FROM n.artist
                   AND u.length IS NOT DISTINCT FROM n.length
 """
+
+_FEEDBACK = "('Thumbs Up', 'Thumbs Down', 'Add to Playlist')"
+SONG_FEEDBACK_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER () AS id FROM (SELECT DISTINCT * FROM activity_log WHERE userId <> '')),
+p AS (SELECT * FROM d WHERE page = 'NextSong'),
+f AS (SELECT d.id, d.page, p.artist, p.song,
+             row_number() OVER (PARTITION BY d.id ORDER BY p.ts DESC, p.itemInSession DESC, p.artist DESC NULLS LAST, p.song DESC NULLS LAST) AS place
+      FROM d JOIN p ON d.userId = p.userId AND d.sessionId = p.sessionId
+                   AND (p.ts < d.ts OR p.ts = d.ts AND p.itemInSession < d.itemInSession)
+      WHERE d.page IN {_FEEDBACK}),
+a AS (SELECT page, artist, song FROM p UNION ALL SELECT page, artist, song FROM f WHERE place = 1),
+c AS (SELECT artist, song, CAST(count(*) FILTER (WHERE page = 'NextSong') AS BIGINT) AS plays,
+             CAST(count(*) FILTER (WHERE page = 'Thumbs Up') AS BIGINT) AS thumbs_up, CAST(count(*) FILTER (WHERE page = 'Thumbs Down') AS BIGINT) AS thumbs_down,
+             CAST(count(*) FILTER (WHERE page = 'Add to Playlist') AS BIGINT) AS playlist_adds
+      FROM a GROUP BY artist, song)
+SELECT *, CASE WHEN thumbs_up + thumbs_down > 0 THEN CAST(thumbs_up AS DOUBLE) / (thumbs_up + thumbs_down) END AS approval FROM c
+"""
+
+PLAYS_BY_RECORDING_SQL = """
+WITH RECURSIVE s AS (SELECT DISTINCT song_id, title, artist_name, duration, artist_id, lower(trim(title, ' ')) AS t, lower(trim(artist_name, ' ')) AS a FROM song_catalog),
+links AS (SELECT DISTINCT x.song_id AS a, y.song_id AS b FROM s x JOIN s y ON x.duration = y.duration AND x.t = y.t AND (x.artist_id = y.artist_id OR x.a = y.a)),
+reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+r AS (SELECT a AS song_id, min(b) AS recording_id FROM reach GROUP BY 1),
+p AS (SELECT song, artist, length, count(*) AS n FROM (SELECT DISTINCT * FROM activity_log WHERE page = 'NextSong') GROUP BY ALL),
+k AS (SELECT DISTINCT recording_id, title, artist_name, duration FROM s JOIN r USING (song_id)),
+c AS (SELECT recording_id, sum(n) AS plays FROM k JOIN p ON p.song = k.title AND p.artist = k.artist_name AND p.length = k.duration GROUP BY 1)
+SELECT r.recording_id, list(r.song_id ORDER BY r.song_id) AS song_ids, CAST(coalesce(any_value(c.plays), 0) AS BIGINT) AS plays
+FROM r LEFT JOIN c ON c.recording_id = r.recording_id GROUP BY r.recording_id
+"""
+
+_BUT_FILE = [c for c in mu.LOG_COLUMNS if c != "source_file"]
+PLAY_LOAD_AUDIT_SQL = f"""
+WITH l AS (SELECT *, {_UID} AS uid, row_number() OVER () AS id FROM activity_log),
+o AS (SELECT *, row_number() OVER (PARTITION BY ts ORDER BY {_LOG_ORDER_SQL}, id) AS place FROM l WHERE page = 'NextSong' AND uid IS NOT NULL),
+k AS (SELECT o.source_file, o.ts, CASE WHEN o.place = 1 THEN 'loaded'
+             WHEN {" AND ".join(f"o.{c} IS NOT DISTINCT FROM w.{c}" for c in _BUT_FILE)} THEN 'repeated' ELSE 'lost' END AS kind
+      FROM o JOIN o w ON w.ts = o.ts AND w.place = 1),
+u AS ({MUSIC_STAR_UPSERT_SQL}),
+n AS (SELECT k.source_file, count(*) FILTER (WHERE kind = 'loaded') AS loaded, count(*) FILTER (WHERE kind = 'repeated') AS repeated,
+             count(*) FILTER (WHERE kind = 'lost') AS lost, count(*) FILTER (WHERE kind = 'loaded' AND u.song_id IS NULL) AS without_song
+      FROM k JOIN u ON u.start_time = make_timestamp(k.ts * 1000) GROUP BY 1),
+f AS (SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+             count(*) FILTER (WHERE page = 'NextSong' AND uid IS NULL) AS rejected FROM l GROUP BY 1)
+SELECT f.source_file, CAST(lines AS BIGINT) AS lines, CAST(plays AS BIGINT) AS plays, CAST(rejected AS BIGINT) AS rejected,
+       CAST(coalesce(loaded, 0) AS BIGINT) AS loaded, CAST(coalesce(repeated, 0) AS BIGINT) AS repeated, CAST(coalesce(lost, 0) AS BIGINT) AS lost,
+       CAST(coalesce(without_song, 0) AS BIGINT) AS without_song
+FROM f LEFT JOIN n ON n.source_file = f.source_file
+"""
+
+_PERSONAL_ROWS = {
+    "staging_events": STAGE_EVENTS_TYPED_SQL, "songplays": MUSIC_STAR_LAKE_ROWS_SQL, "users": DIM_USERS_DISTINCT_SQL,
+    "playlist_by_user_session": PLAYLIST_BY_USER_SESSION_SQL, "listeners_by_song": LISTENERS_BY_SONG_SQL}
+ERASE_CLOSED_ACCOUNTS_SQL = f"WITH gone AS (SELECT DISTINCT {_UID} AS id FROM activity_log WHERE page = 'Cancellation Confirmation' AND {_UID} IS NOT NULL) " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS rows_before, CAST(count(gone.id) AS BIGINT) AS erased,
+       CAST(count(*) - count(gone.id) AS BIGINT) AS rows_after FROM ({rows}) r LEFT JOIN gone ON gone.id = r.user_id""" for name, rows in _PERSONAL_ROWS.items())

@@ -20,6 +20,8 @@ def duck(folder):
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, dict)):
+        return tuple(_norm(x) for x in (v.values() if isinstance(v, dict) else v))
     if isinstance(v, float):
         return "nan" if math.isnan(v) else v
     if hasattr(v, "isoformat"):

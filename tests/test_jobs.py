@@ -44,6 +44,12 @@ CASES = {
     "songs_heard_together": (mj.run_songs_heard_together, mj.SONGS_HEARD_TOGETHER_SQL),
     "listener_retention_by_week": (mj.run_listener_retention_by_week, mj.LISTENER_RETENTION_BY_WEEK_SQL),
     "song_match_gaps": (mj.run_song_match_gaps, mj.SONG_MATCH_GAPS_SQL),
+    "visitor_profiles": (ij.run_visitor_profiles, ij.VISITOR_PROFILES_SQL),
+    "temperature_anomalies": (ij.run_temperature_anomalies, ij.TEMPERATURE_ANOMALIES_SQL),
+    "song_feedback": (mj.run_song_feedback, mj.SONG_FEEDBACK_SQL),
+    "plays_by_recording": (mj.run_plays_by_recording, mj.PLAYS_BY_RECORDING_SQL),
+    "play_load_audit": (mj.run_play_load_audit, mj.PLAY_LOAD_AUDIT_SQL),
+    "erase_closed_accounts": (mj.run_erase_closed_accounts, mj.ERASE_CLOSED_ACCOUNTS_SQL),
     "music_star_upsert": (mj.run_music_star_upsert, mj.MUSIC_STAR_UPSERT_SQL),
     "music_star_warehouse": (mj.run_music_star_warehouse, mj.MUSIC_STAR_WAREHOUSE_SQL),
     "music_star_incremental": (mj.run_music_star_incremental, mj.MUSIC_STAR_INCREMENTAL_SQL),

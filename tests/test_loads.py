@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starforge.operators import quality as q
 from starforge.operators.deliveries import DeliveredTables
 from starforge.operators.merge import SnapshotTable
+from starforge.plans import erasure as er
 from starforge.plans import events as ev
 from starforge.plans import immigration as im
 from starforge.plans import music as mu
@@ -138,3 +139,17 @@ def test_a_delivery_replaces_its_month_in_all_three_tables(spark, data_root, scr
         im.refresh_arrivals(tables, march, [(2016, 4)])
     im.refresh_arrivals(tables, march.limit(0), [(2016, 3)])
     assert tables.read("fact_immigration").where("i94_month = 3").count() == 0
+
+
+def test_erased_listeners_do_not_come_back(spark, data_root, scratch):
+    catalog, log = _table(spark, data_root, "song_catalog"), _table(spark, data_root, "activity_log")
+    user = mu.listener_plays(log).agg(F.min("user_id")).first()[0]
+    # Made up for the test: this listener closed the account.
+    log = log.unionByName(log.where(F.col("userId") == str(user)).limit(1).withColumn("page", F.lit(er.CLOSED_PAGE)))
+    er.load_personal_tables(spark, catalog, log, scratch)
+    first = {r.table_name: r for r in er.erase_closed_accounts(spark, log, scratch).collect()}
+    assert set(first) == set(er.PERSONAL_TABLES) and all(r.erased > 0 and r.rows_after > 0 for r in first.values())
+    assert mu.STAGING_EVENTS.read(spark, f"{scratch}/staging_events").where("user_id is null").count() == mu.with_user_id(log).where("user_id is null").count()
+    assert {r.erased for r in er.erase_closed_accounts(spark, log, scratch).collect()} == {0}
+    er.load_personal_tables(spark, catalog, log, scratch)
+    assert {r.table_name: (r.rows_before, r.erased) for r in er.erase_closed_accounts(spark, log, scratch).collect()} == {n: (r.rows_after, 0) for n, r in first.items()}

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import quality as q
+from starforge.operators.components import linked_ids
 from starforge.operators.dedup import duplicates_after_first, first_per_key, last_per_key
 from starforge.operators.keys import sequential_ids, unique_ids
 from starforge.operators.merge import SnapshotTable, insert_ignore, upsert_columns, upsert_last_write
+from starforge.operators.sequence import with_last_before
 from starforge.operators.sinks import (load_dimension, write_csv_quoted, write_keyed_table, write_partitioned,
                                        write_sorted_table)
 
@@ -229,3 +231,21 @@ def test_failed_checks_keep_the_whole_report(spark):
     with pytest.raises(quality.DataQualityError, match="59 failed checks") as error:
         quality.assert_passed(report)
     assert error.value.report.count() == 60
+
+
+def test_linked_ids_follow_links_over_many_steps(spark):
+    chain = [(f"m{i:03d}", f"k{i // 2 + (i % 2) * 50}") for i in range(40)] + [(f"m{i + 1:03d}", f"k{i // 2 + (i % 2) * 50}") for i in range(39)]
+    rows = chain + [("z1", "x"), ("z2", "x"), ("alone", "y"), (None, "x"), ("nothing", None)]
+    found = {r.m: r.group for r in linked_ids(spark.createDataFrame(rows, "m string, k string"), "m", "k").collect()}
+    assert found == {f"m{i:03d}": "m000" for i in range(40)} | {"z1": "z1", "z2": "z1", "alone": "alone"}
+    assert linked_ids(spark.createDataFrame([], "m string, k string"), "m", "k").count() == 0
+
+
+def test_last_value_before_each_row_crosses_ranges(spark):
+    rows = [("hot" if i % 5 else None, i, i if i % 97 == 3 else None) for i in range(3000)]
+    got = with_last_before(spark.createDataFrame(rows, "k string, o int, v int").repartition(7), ["k"], ["o"], "v", "before")
+    last, want = {}, set()
+    for k, o, v in rows:
+        want.add((k, o, v, last.get(k)))
+        last[k] = v if v is not None else last.get(k)
+    assert {tuple(r) for r in got.collect()} == want
