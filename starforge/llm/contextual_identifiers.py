@@ -50,6 +50,8 @@ NUMBER = rf"(?=(?:[\x20().-]{{0,3}}[0-9]){{4}})\+?{DIGIT_GROUP}(?:[\x20.-]?{DIGI
 CANDIDATE = rf"(?<![^\x20\x09-\x0D\"'(<\[=:])(?:{NUMBER}|[A-Za-z._%+-]*+[0-9@][A-Za-z0-9._%+@/-]{{3,}}(?<![.,;:]))"
 #: Where one word ends: at white space, and after signs that can tie it to what follows.
 WORD_END = r"[\x20\x09-\x0D]+|(?<=[\"'(<\[=:])(?=[^\x20\x09-\x0D])"
+#: A single word is a pattern only if it ends in one of these.
+LEADING_SIGNS = list("\"'(<[=:#.")
 PATTERN_WORDS = 3
 LEAST_SEEDS, LEAST_CONFIDENCE, TURNS = 3, 0.5, 3
 SPAN = "struct<start:int,end:int,value:string,before:array<string>>"
@@ -160,7 +162,7 @@ def identifier_mentions(documents: DataFrame) -> DataFrame:
 def pattern_keys(words: Column, last: Column) -> Column:
     """Keys of the runs of one to three words that end in place `last` of an array; null where there is none."""
     word = F.get(words, last)
-    keys = [F.when(~word.rlike("[a-z0-9]$"), F.xxhash64(word))]
+    keys = [F.when(F.right(word, F.lit(1)).isin(LEADING_SIGNS), F.xxhash64(word))]
     keys += [F.when(last >= n - 1, F.xxhash64(*[F.get(words, last - k) for k in range(n - 1, -1, -1)])) for n in range(2, PATTERN_WORDS + 1)]
     return F.array(*keys)
 
@@ -187,12 +189,16 @@ def scored_patterns(documents: DataFrame, found: DataFrame) -> DataFrame:
     """(key, confidence, kind) of the patterns that mostly introduce identifiers.
 
     Patterns before fewer than LEAST_SEEDS different strings are not scored, nor are those that
-    would lack confidence even if all those strings were identifiers.
+    would lack confidence even if all those strings were identifiers.  Most of these are known
+    from the documents with digits alone, so few are left to count in all documents.
     """
     edges = stored(found.groupBy("key", "value").agg(F.count("*").alias("n"), F.max("kind").alias("seed")), "pattern-instances")
     often = edges.groupBy("key").agg(F.count("*").alias("strings"), F.sum("n").alias("followed")).where(F.col("strings") >= LEAST_SEEDS)
-    used = F.greatest(F.coalesce("used", F.lit(0)), "followed")
-    likely = often.join(pattern_uses(documents, often), "key", "left").withColumn("used", used).where(F.col("followed") >= LEAST_CONFIDENCE * F.col("used"))
+    for texts in (documents.where(F.col("text").rlike("[0-9@]")), documents):
+        used = F.greatest(F.coalesce("used", F.lit(0)), "followed")
+        counted = often.join(pattern_uses(texts, often), "key", "left").withColumn("used", used)
+        likely = stored(counted.where(F.col("followed") >= LEAST_CONFIDENCE * F.col("used")), "likely-patterns")
+        often = likely.drop("used")
     edges = stored(edges.join(likely.select("key", "used"), "key"), "likely-pattern-instances")
     scored = edges.withColumns({"score": F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0), "kind": F.col("seed")})
     for turn in range(TURNS):
