@@ -24,6 +24,14 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     return out.where("low < high").distinct()
 
 
+def _tangled(edges: DataFrame) -> bool:
+    """Whether some node hangs on two others, or hangs on one and holds one itself."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")),
+                                         F.struct(F.col("low").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return nodes.where("hangs > 1 or hangs = 1 and holds = 1").limit(1).count() > 0
+
+
 def linked_groups(edges: DataFrame) -> DataFrame:
     """(node, root): the smallest node that links (low, high), low < high, connect each node with.
 
@@ -31,10 +39,6 @@ def linked_groups(edges: DataFrame) -> DataFrame:
     group is one star; the number of turns grows with the logarithm of a group's width.
     """
     edges = stored(edges.select("low", "high").distinct(), "links")
-    state = None
-    while True:
+    while _tangled(edges):
         edges = stored(_stars(stored(_stars(edges, True), "links"), False), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct())
-        state = now
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct())

@@ -254,7 +254,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     mixed_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("token")
     leaves = rooted.join(mixed_tokens, "token", "left_semi")
     more = verified_links(documents, nodes, shared, tree_pairs(leaves, nodes, percent), size, percent)
-    groups = linked_groups(links.unionByName(more))
+    groups = linked_groups(groups.where("node != root").select(F.col("root").alias("low"), F.col("node").alias("high")).unionByName(more))
     members = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = members.join(members.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("node", "root", "component_id")
     return (found.select("doc_id", "text_key", "node", F.col("n").cast("long").alias("n_shingles")).join(names, "node", "left")
