@@ -7,6 +7,7 @@ The ``*_SQL`` constants state each result in plain SQL (DuckDB dialect) over the
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ from . import events as ev
 from . import listening as li
 from . import music as mu
 from . import music_database as mdb
+from . import recommendations as rec
+
+logger = logging.getLogger(__name__)
 
 
 def _inputs(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -320,6 +324,23 @@ def run_songs_heard_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return li.songs_heard_together(log)
 
 
+def run_song_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten new songs per listener, as of a week before the last play.
+
+    The hits of that week are logged and stored, beside those of the most played songs.
+    """
+    (log,) = _inputs(spark, source_dir, "activity_log")
+    as_of = rec.week_before_last_play(log)
+    if as_of is None:
+        return spark.createDataFrame([], "user_id int, rank int, artist string, song string")
+    recommended, most_played = rec.recommend_songs(log, as_of)
+    report = write_parquet(rec.later_hits(log, as_of, recommended=recommended, most_played=most_played),
+                           f"{run_folder(spark, 'song_recommendations')}/hits")
+    for row in spark.read.parquet(report).collect():
+        logger.info("%s: %d of %d songs were played in the week after (%s)", row.method, row.hits, row.recommended, report)
+    return recommended
+
+
 def run_listener_retention_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
     (log,) = _inputs(spark, source_dir, "activity_log")
     return li.listener_retention_by_week(log)
