@@ -1,14 +1,15 @@
 """Score the quality of documents, learning from trusted positives and unlabelled text.
 
 No document is taken as a negative example.  The unlabelled documents are a mixture of good
-and bad ones with a known share of good ones, the class prior; what they show beyond that
-share of the trusted positives is the risk on the bad ones.  This estimate of the risk is
+and bad ones; what they show beyond the good ones' share of them (the class prior, estimated
+from both samples) of the trusted positives is the risk on the bad ones.  This estimate of the risk is
 kept from falling below zero, where a flexible model would only be learning its examples by
 heart (non-negative risk estimation).
 
 The model is a logistic one over measures of a text's form, so it works for any language.
 Null and empty texts get the score that such measures of an empty text give.  Repeated
 documents get equal scores.  Without any trusted positive every score is 0.5.
+No documents give no rows.
 """
 
 from __future__ import annotations
@@ -73,18 +74,32 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return QualityModel(center, scale, w)
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled, from these two samples alone.
+
+    Above any score, the unlabelled hold at least that share of what the positives hold.  The
+    bound is closest where hardly any bad text scores as high, so the score is chosen at which
+    it is lowest with room for chance.  One half of the rows teaches the scores, the other is counted.
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return 0.5
+    model = fit_positive_unlabelled(positive[::2], unlabelled[::2], 0.5)
+    good, mixed = (np.sort(model.scores(rows[1::2])) for rows in (positive, unlabelled))
+    above_good = 1 - np.arange(len(good)) / len(good)
+    above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
+    chance = sum(np.sqrt(np.log(40) / (2 * len(x))) for x in (good, mixed))
+    best = np.argmin((above_mixed + chance) / above_good)
+    return float(above_mixed[best] / above_good[best])
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """One of three parts of the documents by id, never used for learning; null ids are not in it."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
 def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> QualityModel | None:
-    """Fit on bounded samples outside the held-out part; documents labelled both ways are not trusted.
-
-    The class prior is the share of good ones among the labelled documents outside the held-out part.
-    """
+    """Fit on bounded samples outside the held-out part; documents labelled both ways are not trusted."""
     trusted = labels.where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality")).where("doc_id is not null and quality is not null")
-    prior = trusted.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     def some(ids: DataFrame, role: str) -> DataFrame:
         return ids.select("doc_id", F.xxhash64("doc_id", F.lit(role)).alias("turn")).orderBy("turn", "doc_id").limit(sample).select("doc_id", F.lit(role).alias("role"))
     chosen = some(trusted.where("quality = 1"), "positive").unionByName(some(documents.where(~held_out()).select("doc_id").where("doc_id is not null"), "unlabelled"))
@@ -92,9 +107,10 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAM
     rows = add_text_columns(texts, ", ".join(f"{f} double" for f in FEATURES), lambda t: list(text_features(t).T)).select("role", *FEATURES).toPandas()
     rows = rows.sort_values(list(FEATURES))  # so that the sums below do not depend on which task answers first
     parts = {role: part[list(FEATURES)].to_numpy(float) for role, part in rows.groupby("role")}
-    if prior is None or "positive" not in parts or "unlabelled" not in parts:
+    if "positive" not in parts or "unlabelled" not in parts:
         return None
-    return fit_positive_unlabelled(parts["positive"], parts["unlabelled"], min(prior, 0.99))
+    prior = estimate_prior(parts["positive"], parts["unlabelled"])
+    return fit_positive_unlabelled(parts["positive"], parts["unlabelled"], min(max(prior, 0.01), 0.99))
 
 
 def score_documents(documents: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,15 @@ def test_quality_scores_reach_held_out_documents(spark, data_root):
     assert {r.quality_score for r in odd.collect()} == {0.5}
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.9])
+def test_prior_is_found_without_negative_labels(share):
+    rng = np.random.default_rng(3)
+    good, bad = (lambda n: rng.normal(2, 1, (n, 3))), (lambda n: rng.normal(-1, 1, (n, 3)))
+    unlabelled = rng.permutation(np.concatenate([good(int(4000 * share)), bad(int(4000 * (1 - share)))]))
+    assert abs(quality_classifier.estimate_prior(good(3000), unlabelled) - share) < 0.06
+    assert quality_classifier.estimate_prior(good(1), unlabelled) == 0.5
+
+
 def test_url_rules_and_templates(spark):
     urls = ["http://WWW.Example.com/en/1", "http://a.example.com/en/1", "http://x.com/q", "ftp://a.net/es/2?x", "a.net/es/", None, "http://net?x=/es/", "http://b.org"]
     rows = url_filters.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()
