@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table.  No documents give no rows; null texts are judged as empty ones."""
     docs = read_input(spark, sf_dir, "documents")
     folder = run_folder(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES, 1):
