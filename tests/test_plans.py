@@ -5,6 +5,8 @@ import os
 
 import pytest
 
+from starforge.operators import sequence
+from starforge.plans import immigration as im
 from starforge.plans import immigration_jobs as ij
 from starforge.plans import music_jobs as mj
 
@@ -76,3 +78,14 @@ def test_plan_shape(spark, data_root, name):
         assert "TakeOrderedAndProject" in plan, f"{name}: unpartitioned window over table rows"
     if name in PLAY_QUERIES:
         assert "EqualTo(page,NextSong)" in plan, f"{name}: page filter not pushed to the scan"
+
+
+def test_dimensions_with_a_row_per_arrival_are_not_broadcast(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    arrivals, lines = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("arrivals", "label_file_lines"))
+    codes = im.code_tables(lines)
+    countries, cities = im.code_table(codes, "country_code"), im.code_table(codes, "city_code")
+    fact, traveller, airline = im.fact_immigration(arrivals), im.dim_traveller(arrivals), im.dim_airline(arrivals)
+    for df, merges in ((im.visitor_profiles(fact, traveller, countries, cities), 1),
+                       (im.arrivals_by_residence_and_airline(fact, traveller, airline, countries), 2)):
+        assert _plan(df).count("SortMergeJoin [cic_id") == merges
