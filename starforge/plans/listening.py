@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import functions as sf
 from ..operators.components import linked_ids
+from ..operators.dedup import distinct_rows
 from ..operators.keys import sequential_ids
 from ..operators.sequence import with_last_before, with_previous
 from ..operators.sinks import write_parquet
@@ -90,7 +91,7 @@ def level_changes_per_user(log: DataFrame) -> DataFrame:
     play.  One row per (user_id, from_level, to_level) with the number of such changes
     and the first and last time one happened.
     """
-    p = listener_plays(log.distinct()).select("user_id", "ts", "sessionId", "itemInSession", "level")
+    p = distinct_rows(listener_plays(log), ["user_id", "ts", "sessionId", "itemInSession", "level"])
     ordered = with_previous(p, ["user_id"], ["ts", "sessionId", "itemInSession", "level"], ["level"])
     changes = ordered.where(F.col("previous_level").isNotNull() & (F.col("previous_level") != F.col("level")))
     return changes.groupBy("user_id", F.col("previous_level").alias("from_level"),

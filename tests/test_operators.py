@@ -249,3 +249,15 @@ def test_last_value_before_each_row_crosses_ranges(spark):
         want.add((k, o, v, last.get(k)))
         last[k] = v if v is not None else last.get(k)
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_distinct_rows_compares_all_columns_and_returns_some(spark):
+    from starforge.operators.dedup import distinct_rows
+    rows = [("a", "x", 0.0), ("a", "x", -0.0), ("a", "y", 0.0), ("a", None, 0.0), ("a", None, 0.0), ("a", "", 0.0), (None, "a", None),
+            ("a", None, None), ("b", 'x","c":1', 1.5), ("b", "x", 1.5), ("b", "x", float("nan")), ("b", "x", float("nan"))]
+    df = spark.createDataFrame(rows, "a string, b string, c double")
+    for columns in (["a"], ["a", "b"], ["a", "b", "c"]):
+        expected = df.distinct().select(*columns)
+        found = distinct_rows(df, columns)
+        assert found.columns == columns
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0

@@ -89,3 +89,19 @@ def test_dimensions_with_a_row_per_arrival_are_not_broadcast(spark, data_root):
     for df, merges in ((im.visitor_profiles(fact, traveller, countries, cities), 1),
                        (im.arrivals_by_residence_and_airline(fact, traveller, airline, countries), 2)):
         assert _plan(df).count("SortMergeJoin [cic_id") == merges
+
+
+#: Analyses in which identical repeated log rows count once.
+REPEATS_COUNT_ONCE = {
+    "level_changes_per_user": mj.run_level_changes_per_user,
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPEATS_COUNT_ONCE))
+def test_repeated_rows_are_found_without_shuffling_whole_rows(spark, data_root, name, monkeypatch):
+    plans, in_ranges = [], sequence._in_ranges
+    monkeypatch.setattr(sequence, "_in_ranges", lambda df, *rest: plans.append(_plan(df)) or in_ranges(df, *rest))
+    plans.append(_plan(REPEATS_COUNT_ONCE[name](spark, os.path.join(data_root, "sf0.001"))))
+    keys = [line for plan in plans for line in plan.splitlines() if "Aggregate(keys=[" in line]
+    assert any("_row#" in k for k in keys)
+    assert not any("userAgent#" in k for k in keys)
