@@ -163,7 +163,7 @@ def song_match_gaps(log: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.lower(F.trim(c))
 
     key = ["song", "artist", "length"]
-    played = plays(log).distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("plays"))
+    played = distinct_rows(plays(log), key).groupBy(*key).agg(F.count(F.lit(1)).alias("plays"))
     exact = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length"))
     unmatched = played.join(exact, key, "left_anti").withColumns({"like_title": like("song"), "like_artist": like("artist")})
     songs = catalog.groupBy(like("title").alias("like_title"), like("artist_name").alias("like_artist"), "duration").agg(F.min("song_id").alias("song_id"))

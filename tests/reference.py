@@ -32,7 +32,9 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row)
+    """Rows in the order of their rounded values, then of the exact ones."""
+    rounded = tuple((x is None, f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row)
+    return rounded, tuple(x if isinstance(x, float) else 0.0 for x in row)
 
 
 def _same(a, b):
