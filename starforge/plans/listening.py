@@ -44,7 +44,7 @@ def plays_by_weekday_and_level(log: DataFrame) -> DataFrame:
 
     ``weekday_number`` runs 1 (Monday) to 7 (Sunday) and ``weekday`` is its short name.
     """
-    p = plays(log).distinct()
+    p = distinct_rows(plays(log), ["ts", "level", "userId"])
     st = sf.epoch_millis("ts")
     return p.groupBy((F.weekday(st) + 1).cast("int").alias("weekday_number"),
                      F.date_format(st, "EEE").alias("weekday"), "level").agg(
