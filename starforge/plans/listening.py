@@ -75,7 +75,7 @@ def sessions_per_user_day(log: DataFrame) -> DataFrame:
     Both aggregates are partial-then-final, so a very active listener is combined on the
     map side rather than gathered into one task.
     """
-    p = listener_plays(log.distinct())
+    p = distinct_rows(listener_plays(log), ["user_id", "ts", "sessionId"])
     per_session = p.groupBy("user_id", F.to_date(sf.epoch_millis("ts")).alias("day"), "sessionId").agg(
         F.count(F.lit(1)).alias("_plays"), ((F.max("ts") - F.min("ts")) / F.lit(60000.0)).alias("_minutes"))
     return per_session.groupBy("user_id", "day").agg(
