@@ -185,8 +185,8 @@ def song_feedback(log: DataFrame) -> DataFrame:
     itemInSession.  Identical repeated log rows count once, rows without a user not at all.
     """
     is_play = F.col("page") == PLAY_PAGE
-    rows = log.where((F.col("userId") != "") & (is_play | F.col("page").isin(list(FEEDBACK_PAGES)))).distinct()
-    rows = rows.select("userId", "sessionId", "ts", "itemInSession", "page", is_play.alias("is_play"), "artist", "song",
+    rows = log.where((F.col("userId") != "") & (is_play | F.col("page").isin(list(FEEDBACK_PAGES))))
+    rows = distinct_rows(rows, ["userId", "sessionId", "ts", "itemInSession", "page", "artist", "song"]).select("userId", "sessionId", "ts", "itemInSession", "page", is_play.alias("is_play"), "artist", "song",
                        F.when(is_play, F.struct("artist", "song")).alias("played"))
     placed = with_last_before(rows, ["userId", "sessionId"], ["ts", "itemInSession", "is_play", "artist", "song"], "played", "before")
     about = placed.select("page", F.coalesce("played", "before").alias("about")).where("about is not null")
