@@ -21,7 +21,7 @@ def top_songs_by_plays(log: DataFrame, catalog: DataFrame, k: int = 20) -> DataF
     Identical repeated log rows count once.  Plays are counted per (song, artist, length)
     before the join, so the join sees one row per distinct played song, not one per play.
     """
-    distinct_plays = plays(log).distinct()
+    distinct_plays = distinct_rows(plays(log), ["song", "artist", "length"])
     per_key = distinct_plays.groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
     songs = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"),
                            F.col("duration").alias("length"), "song_id").distinct()
