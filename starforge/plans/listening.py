@@ -206,7 +206,7 @@ def plays_by_recording(log: DataFrame, catalog: DataFrame) -> DataFrame:
     keys = F.array(F.struct(F.lit("id").alias("by"), "duration", title.alias("title"), F.col("artist_id").alias("artist")),
                    F.struct(F.lit("name").alias("by"), "duration", title.alias("title"), artist.alias("artist")))
     recordings = linked_ids(songs.select("song_id", F.explode(keys).alias("key")), "song_id", "key")
-    played = plays(log).distinct().groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
+    played = distinct_rows(plays(log), ["song", "artist", "length"]).groupBy("song", "artist", "length").agg(F.count(F.lit(1)).alias("n"))
     named = songs.join(recordings, "song_id").select("group", F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).distinct()
     counts = named.join(played, ["song", "artist", "length"]).groupBy("group").agg(F.sum("n").alias("plays"))
     ids = recordings.groupBy("group").agg(F.sort_array(F.collect_list("song_id")).alias("song_ids"))
