@@ -3,9 +3,15 @@ quoted CSV, keyed layout and sorted layout."""
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOAD_MODES = ("delete-load", "append-only")
@@ -32,16 +38,66 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: st
     into very many partition values (songs by year and artist) is bound by the cost of
     each file rather than by bytes, and adaptive execution would fold it into one task;
     ``tasks`` then gives that many writer tasks one range of rows each, in the order of the
-    partition values.  A value with very many rows is cut between tasks.
+    partition values.  A value with very many rows is cut between tasks.  On local and mounted
+    disks these tasks write through Arrow (``_write_small_files``).
     """
     if tasks:
         df = df.repartitionByRange(tasks, *columns, *[c for c in df.columns if c not in columns])
+        if "://" not in path or path.startswith("file:"):
+            return _write_small_files(df, path, columns, mode)
     else:
         df = df.hint("rebalance", *columns)
     df.write.mode(mode).partitionBy(*columns).parquet(path)
     return path
 
 
+#: Characters that stand as %XX in the folder names of a partitioned table, the percent sign first.
+_ESCAPED = "%\"#'*/:=?\\{[]^\x7f" + "".join(map(chr, range(1, 32)))
+
+
+def _folder_text(text: Column) -> Column:
+    """A value as partition folders spell it; an empty text shares the partition of NULL."""
+    spelled = reduce(lambda c, char: F.replace(c, F.lit(char), F.lit(f"%{ord(char):02X}")), _ESCAPED, text)
+    return F.when(text.rlike(r"""[%"#'*/:=?\\{\[\]^\x7f\x01-\x1f]"""), spelled).when(text != "", text).otherwise("__HIVE_DEFAULT_PARTITION__")
+
+
+def _write_small_files(df: DataFrame, path: str, columns: Sequence[str], mode: str) -> str:
+    """Write a table of very many small partitions to a disk that all tasks see.
+
+    Hadoop starts processes for every file on such disks, to set its permissions, which takes
+    far longer than the writing.  Arrow does not.  A task that is run again writes the same
+    files again, and ``_SUCCESS`` follows once all tasks are done.
+    """
+    folder = "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else os.path.abspath(path)
+    # The table's old contents are replaced or kept by an empty write in the same mode.
+    df.limit(0).write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(*columns).parquet(path)
+    run = uuid.uuid4().hex[:12]
+
+    def write(batches):
+        place, out = None, None
+        for batch in batches:
+            places, rows = batch.column(0).to_pylist(), batch.select(batch.schema.names[1:])
+            start = 0
+            for name, same in groupby(places):
+                n = sum(1 for _ in same)
+                if name != place:
+                    if out:
+                        out.close()
+                    os.makedirs(f"{folder}/{name}", exist_ok=True)
+                    place, out = name, pq.ParquetWriter(f"{folder}/{name}/part-{TaskContext.get().partitionId():05d}-{run}.parquet", rows.schema)
+                out.write_batch(rows.slice(start, n))
+                start += n
+        if out:
+            out.close()
+        yield from ()
+
+    place = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), _folder_text(F.col(c).cast("string"))) for c in columns])
+    rows = df.select(place.alias("place"), *[c for c in df.columns if c not in columns]).sortWithinPartitions("place")
+    rows.mapInArrow(write, "done int").count()
+    open(f"{folder}/_SUCCESS", "w").close()
+    return path
+
+
 def write_csv_quoted(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write UTF-8 CSV with a header and every field quoted, inner quotes doubled.
 

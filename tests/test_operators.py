@@ -1,3 +1,4 @@
+import glob
 import os
 
 import pytest
@@ -261,3 +262,18 @@ def test_distinct_rows_compares_all_columns_and_returns_some(spark):
         found = distinct_rows(df, columns)
         assert found.columns == columns
         assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_small_partitions_are_written_without_hadoop_files(spark, scratch):
+    # Made up for the test: partition values that need escaping, an empty and a missing one.
+    rows = [("a/b", 1, "x"), ("c d=%", 1, "y"), ("", 2, "z"), (None, 2, None), ("é", None, "u"), ("é", None, "v")]
+    df = spark.createDataFrame(rows, "artist string, year int, title string")
+    path = os.path.join(scratch, "songs")
+    for _ in range(2):
+        write_partitioned(df, path, ["year", "artist"], tasks=3)
+    back = spark.read.schema("title string, year int, artist string").parquet(path).select(*df.columns)
+    assert sorted(map(str, back.collect())) == sorted(str(r) for r in df.replace("", None, ["artist"]).collect())
+    assert os.path.exists(f"{path}/_SUCCESS")
+    assert not glob.glob(f"{path}/*/*/.part-*.crc")     # Hadoop leaves one beside each file
+    write_partitioned(df, path, ["year", "artist"], mode="append", tasks=3)
+    assert spark.read.parquet(path).count() == 2 * len(rows)
