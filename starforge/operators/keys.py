@@ -21,19 +21,21 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str = "id", start: int = 1,
-                   work_path: str | None = None) -> DataFrame:
+                   work_path: str | None = None, distinct: bool = False) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order`` ascending, NULLs first, with no gaps.
 
     ``order`` should be a total order of the rows (ties get consecutive ids in task order).
     The numbered rows are stored under ``work_path`` (default: a new run folder) so that
-    the ids are fixed once, whatever is recomputed later.
+    the ids are fixed once, whatever is recomputed later.  With ``distinct`` equal rows count
+    once; they share a range, so that takes no shuffle of its own.
     """
     spark = df.sparkSession
     cols = [F.col(c).asc_nulls_first() for c in order]
-    ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    ranged = df.repartitionByRange(*cols)
+    ranged = ((ranged.distinct() if distinct else ranged).sortWithinPartitions(*cols)
               .withColumn("_mid", F.monotonically_increasing_id()))
     path = work_path or run_folder(spark, "sequence")
-    ranged.write.mode("overwrite").parquet(path)
+    ranged.write.mode("overwrite").option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_mid", 33))
     counts = stored.groupBy("_range").agg(F.count("*").alias("_n"))
     offsets = counts.withColumn(

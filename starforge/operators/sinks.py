@@ -19,7 +19,7 @@ LOAD_MODES = ("delete-load", "append-only")
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Replace (or append to) a Parquet table."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").parquet(path)
     return path
 
 
@@ -136,7 +136,7 @@ def load_dimension(spark: SparkSession, target: str, source, mode: str = "append
 
 def restage_table(df: DataFrame, path: str) -> str:
     """Empty a staging table and bulk-load it."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
 
 
@@ -157,5 +157,5 @@ def write_sorted_table(df: DataFrame, path: str, sort_keys: Sequence[str],
                        tie_keys: Sequence[str] = ()) -> str:
     """Store rows in sort-key order: each file covers its own range of the sort key."""
     keys = [F.col(c).asc_nulls_first() for c in [*sort_keys, *tie_keys]]
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path

@@ -277,3 +277,12 @@ def test_small_partitions_are_written_without_hadoop_files(spark, scratch):
     assert not glob.glob(f"{path}/*/*/.part-*.crc")     # Hadoop leaves one beside each file
     write_partitioned(df, path, ["year", "artist"], mode="append", tasks=3)
     assert spark.read.parquet(path).count() == 2 * len(rows)
+
+
+def test_distinct_rows_are_numbered_in_one_shuffle(spark, scratch):
+    df = spark.createDataFrame([(2, "b"), (1, None), (2, "b"), (1, "a"), (1, None)] * 40, "n int, t string").repartition(5)
+    numbered = sequential_ids(df, ["n", "t"], "id", 0, os.path.join(scratch, "ids"), distinct=True)
+    assert sorted(map(tuple, numbered.collect())) == [(0, 1, None), (1, 1, "a"), (2, 2, "b")]
+    ranged = df.repartitionByRange("n", "t").distinct()
+    assert ranged._jdf.queryExecution().executedPlan().toString().count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in ranged._jdf.queryExecution().executedPlan().toString()
