@@ -28,21 +28,23 @@ class TableLoad(NamedTuple):
     """One step of a load: the query's columns fill the table's by position.
 
     With ``numbered_by`` the table's first column gets the numbers 0, 1, 2, ... in that order
-    of the query's rows, and the query fills the columns after it.
+    of the query's rows, and the query fills the columns after it.  Where ``distinct`` is set,
+    equal rows count once.
     """
 
     table: str
     query: str
     numbered_by: Sequence[str] = ()
+    distinct: bool = False
 
 
 STAR_LOADS = [
     TableLoad("songplay", """
-        SELECT DISTINCT timestamp_seconds(floor(e.ts / 1000)) AS start_time, e.user_id, e.level, s.song_id,
+        SELECT timestamp_seconds(floor(e.ts / 1000)) AS start_time, e.user_id, e.level, s.song_id,
                s.artist_id, e.session_id, e.location, e.user_agent
         FROM staging_events e
         JOIN staging_songs s ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
-        WHERE e.page = 'NextSong'""", mu.WAREHOUSE_ORDER),
+        WHERE e.page = 'NextSong'""", mu.WAREHOUSE_ORDER, distinct=True),
     TableLoad("users", """
         SELECT DISTINCT user_id, first_name, last_name, gender, level FROM staging_events
         WHERE page = 'NextSong' AND user_id IS NOT NULL"""),
@@ -69,7 +71,7 @@ def reload_database(spark: SparkSession, database: str, catalog: DataFrame, log:
         append_rows(spark, "staging_songs", mu.stage_songs(catalog))
         for load in loads:
             rows = spark.sql(load.query)
-            append_rows(spark, load.table, sequential_ids(rows, load.numbered_by, start=0) if load.numbered_by else rows)
+            append_rows(spark, load.table, sequential_ids(rows, load.numbered_by, start=0, distinct=load.distinct) if load.numbered_by else rows)
     finally:
         spark.catalog.setCurrentDatabase(before)
 
