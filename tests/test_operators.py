@@ -3,6 +3,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starforge.operators import quality as q
 from starforge.operators.components import linked_ids
@@ -12,6 +13,7 @@ from starforge.operators.merge import SnapshotTable, insert_ignore, upsert_colum
 from starforge.operators.sequence import with_last_before
 from starforge.operators.sinks import (load_dimension, write_csv_quoted, write_keyed_table, write_partitioned,
                                        write_sorted_table)
+from starforge.sources.files import read_json_tree
 
 
 def test_first_and_last_per_key_null_lowest(spark):
@@ -286,3 +288,20 @@ def test_distinct_rows_are_numbered_in_one_shuffle(spark, scratch):
     ranged = df.repartitionByRange("n", "t").distinct()
     assert ranged._jdf.queryExecution().executedPlan().toString().count("Exchange rangepartitioning") == 1
     assert "Exchange hashpartitioning" not in ranged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_small_json_files_are_read_by_few_tasks(spark, scratch):
+    for i in range(400):
+        folder = os.path.join(scratch, "songs", *str(i % 3))
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{i}.json"), "w") as file:
+            file.write(f'{{"n": {i}}}\n\n')
+    for name in ("notes.txt", "_hidden.json"):
+        with open(os.path.join(scratch, "songs", name), "w") as file:
+            file.write('{"n": -1}\n')
+    with open(os.path.join(scratch, "top.json"), "w") as file:
+        file.write('{"n": 400}\r\n{"n": "no number"}')
+    df = read_json_tree(spark, scratch, StructType([StructField("n", LongType())]))
+    expected = {(f"songs/{i % 3}/{i}.json", i) for i in range(400)} | {("top.json", 400), ("top.json", None)}
+    assert sorted(map(str, map(tuple, df.collect()))) == sorted(map(str, expected))
+    assert df.rdd.getNumPartitions() <= 8
