@@ -8,6 +8,7 @@ import pytest
 from starforge.operators import sequence
 from starforge.plans import immigration as im
 from starforge.plans import immigration_jobs as ij
+from starforge.plans import music as mu
 from starforge.plans import music_jobs as mj
 
 ANALYSES = {
@@ -112,3 +113,13 @@ def test_repeated_rows_are_found_without_shuffling_whole_rows(spark, data_root,
     keys = [line for plan in plans for line in plan.splitlines() if "Aggregate(keys=[" in line]
     assert any("_row#" in k for k in keys)
     assert not any("userAgent#" in k for k in keys)
+
+
+def test_current_users_need_only_columns_up_to_the_level(spark):
+    # People made up for this test.
+    columns = [*mu.LOG_ORDER[:mu.LOG_ORDER.index("level") + 1], "page", "userId"]
+    types = ", ".join(f"{c} {t}" for name in columns for c, t in mu.LOG_FILE_TYPES if c == name)
+    rows = [(5, 1, 2, "A", "in", "Ida", "F", "Old", 1.0, "free"), (5, 1, 2, "A", "in", "Ida", "F", "New", 1.0, "paid"),
+            (9, 1, 0, None, "in", "Eva", "F", "Old", 1.0, "free"), (9, 1, 0, None, "in", "Eva", "F", "Old", 1.0, "paid")]
+    log = spark.createDataFrame([(*r, "NextSong", "7") for r in rows], types)
+    assert [tuple(r) for r in mu.dim_users_current(log).collect()] == [(7, "Ida", "New", "F", "paid")]
