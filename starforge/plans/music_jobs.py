@@ -108,7 +108,7 @@ def run_dim_time_from_plays(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_dim_time_lake(spark: SparkSession, source_dir: str) -> DataFrame:
     (log,) = _inputs(spark, source_dir, "activity_log")
-    path = write_partitioned(mu.dim_time_lake(log), f"{run_folder(spark, 'dim_time_lake')}/time", ["year", "month"])
+    path = mu.store_time_lake(log, f"{run_folder(spark, 'dim_time_lake')}/time")
     return mu.TIME.read(spark, path)
 
 

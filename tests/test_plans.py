@@ -123,3 +123,9 @@ def test_current_users_need_only_columns_up_to_the_level(spark):
             (9, 1, 0, None, "in", "Eva", "F", "Old", 1.0, "free"), (9, 1, 0, None, "in", "Eva", "F", "Old", 1.0, "paid")]
     log = spark.createDataFrame([(*r, "NextSong", "7") for r in rows], types)
     assert [tuple(r) for r in mu.dim_users_current(log).collect()] == [(7, "Ida", "New", "F", "paid")]
+
+
+def test_a_month_of_times_is_written_by_several_tasks(spark, data_root, tmp_path):
+    log = spark.read.parquet(os.path.join(data_root, "sf0.001", "activity_log.parquet"))
+    mu.store_time_lake(log, str(tmp_path / "time"))
+    assert max(len(list(month.glob("*.parquet"))) for month in (tmp_path / "time").glob("year=*/month=*")) > 1
