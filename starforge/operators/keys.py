@@ -10,7 +10,7 @@ offset; that table has one row per range, so it is small and broadcast by constr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,19 +21,22 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str = "id", start: int = 1,
-                   work_path: str | None = None, distinct: bool = False) -> DataFrame:
+                   work_path: str | None = None, distinct: bool = False,
+                   choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order`` ascending, NULLs first, with no gaps.
 
     ``order`` should be a total order of the rows (ties get consecutive ids in task order).
     The numbered rows are stored under ``work_path`` (default: a new run folder) so that
     the ids are fixed once, whatever is recomputed later.  With ``distinct`` equal rows count
-    once; they share a range, so that takes no shuffle of its own.
+    once; they share a range, so that takes no shuffle of its own.  Nor does ``choose``, which
+    may take the rows to those that get a number, as long as it only groups them by ``order``.
     """
     spark = df.sparkSession
     cols = [F.col(c).asc_nulls_first() for c in order]
     ranged = df.repartitionByRange(*cols)
-    ranged = ((ranged.distinct() if distinct else ranged).sortWithinPartitions(*cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = ranged.distinct() if distinct else ranged
+    chosen = choose(ranged) if choose else ranged
+    ranged = chosen.sortWithinPartitions(*cols).withColumn("_mid", F.monotonically_increasing_id())
     path = work_path or run_folder(spark, "sequence")
     ranged.write.mode("overwrite").option("compression", "zstd").parquet(path)
     stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_mid", 33))
@@ -44,7 +47,7 @@ def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str = "id", star
     offsets = offsets.select("_range", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     numbered = stored.join(F.broadcast(offsets), "_range").withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).cast("bigint"))
-    return numbered.select(id_col, *df.columns)
+    return numbered.select(id_col, *chosen.columns)
 
 
 def unique_ids(df: DataFrame, id_col: str = "id") -> DataFrame:

@@ -305,3 +305,9 @@ def test_many_small_json_files_are_read_by_few_tasks(spark, scratch):
     expected = {(f"songs/{i % 3}/{i}.json", i) for i in range(400)} | {("top.json", 400), ("top.json", None)}
     assert sorted(map(str, map(tuple, df.collect()))) == sorted(map(str, expected))
     assert df.rdd.getNumPartitions() <= 8
+
+
+def test_sequential_ids_of_the_rows_chosen_in_each_range(spark, scratch):
+    df = spark.createDataFrame([(i % 50, i) for i in range(500)], "n int, v int")
+    numbered = sequential_ids(df, ["n"], "id", 1, os.path.join(scratch, "ids"), choose=lambda rows: first_per_key(rows, ["n"], ["v"]))
+    assert sorted(map(tuple, numbered.collect())) == [(n + 1, n, n) for n in range(50)]
