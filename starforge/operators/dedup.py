@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import run_folder
@@ -37,16 +37,21 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _winner(df, keys, order, cols, F.max)
 
 
+def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """SHA-256 digest of each row's ``columns`` (default: all), for telling rows apart."""
+    # As in a plain distinct, the two zeros of a fractional column are equal.
+    whole = [(F.col(c) + F.lit(0.0).cast(t)).alias(c) if t in ("double", "float") else F.col(c)
+             for c, t in df.dtypes if columns is None or c in columns]
+    return F.unhex(F.sha2(F.to_json(F.struct(*whole)), 256))
+
+
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of every row of ``df``, where rows equal in all columns of ``df`` count once.
 
     Whole rows are compared by their SHA-256 digest, so that wide rows are neither held in
     memory nor shuffled for a few of their columns.
     """
-    # As in a plain distinct, the two zeros of a fractional column are equal.
-    whole = [(F.col(c) + F.lit(0.0).cast(t)).alias(c) if t in ("double", "float") else F.col(c) for c, t in df.dtypes]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*whole)), 256))
-    return df.select(digest.alias("_row"), *columns).distinct().drop("_row")
+    return df.select(row_digest(df).alias("_row"), *columns).distinct().drop("_row")
 
 
 def duplicates_after_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None,

@@ -29,7 +29,7 @@ def writer_tasks(spark: SparkSession) -> int:
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: str = "overwrite",
-                      tasks: int | None = None) -> str:
+                      tasks: int | None = None, in_ranges: bool = False) -> str:
     """Replace a table partitioned on ``columns``; NULL values get their own partition.
 
     By default a rebalance on the partition columns gives each partition few files, and
@@ -39,15 +39,16 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: st
     each file rather than by bytes, and adaptive execution would fold it into one task;
     ``tasks`` then gives that many writer tasks one range of rows each, in the order of the
     partition values.  A value with very many rows is cut between tasks.  On local and mounted
-    disks these tasks write through Arrow (``_write_small_files``).
+    disks these tasks write through Arrow (``_write_small_files``).  ``in_ranges`` says that the
+    rows already come in ranges of the partition values, so each task writes those that it has.
     """
     if tasks:
         df = df.repartitionByRange(tasks, *columns, *[c for c in df.columns if c not in columns])
         if "://" not in path or path.startswith("file:"):
             return _write_small_files(df, path, columns, mode)
-    else:
+    elif not in_ranges:
         df = df.hint("rebalance", *columns)
-    df.write.mode(mode).partitionBy(*columns).parquet(path)
+    df.write.mode(mode).option("compression", "zstd").partitionBy(*columns).parquet(path)
     return path
 
 
@@ -141,15 +142,17 @@ def restage_table(df: DataFrame, path: str) -> str:
 
 
 def write_keyed_table(df: DataFrame, path: str, partition_keys: Sequence[str],
-                      cluster_keys: Sequence[str]) -> str:
+                      cluster_keys: Sequence[str], in_ranges: bool = False) -> str:
     """Lay rows out for lookup by partition key, clustered in key order.
 
     Files hold contiguous, non-overlapping key ranges sorted within, so a key lookup
     reads only the row groups whose statistics cover it.  The range includes the
     clustering keys, so one very large partition key still spreads over several files.
+    ``in_ranges`` says that the rows already come in ranges of all these keys.
     """
     keys = [F.col(c).asc_nulls_first() for c in [*partition_keys, *cluster_keys]]
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    ranged = df if in_ranges else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
 
 

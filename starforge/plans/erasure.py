@@ -40,11 +40,11 @@ PERSONAL_TABLES = {
 }
 
 
-def _store(name: str, rows: DataFrame, path: str) -> None:
+def _store(name: str, rows: DataFrame, path: str, loaded: bool = False) -> None:
     if PERSONAL_TABLES[name].spec.partition_by:
-        write_partitioned(rows, path, PERSONAL_TABLES[name].spec.partition_by)
+        write_partitioned(rows, path, PERSONAL_TABLES[name].spec.partition_by, in_ranges=True)
     elif name in ev.KEYED_LAYOUT:
-        ev.store_keyed(rows, name, path)
+        ev.store_keyed(rows, name, path, in_ranges=loaded and name == "playlist_by_user_session")
     else:
         write_parquet(rows, path)
 
@@ -52,14 +52,15 @@ def _store(name: str, rows: DataFrame, path: str) -> None:
 def erased_listeners(spark: SparkSession, root: str) -> DataFrame:
     """(user_id) of all listeners erased so far."""
     stored = SnapshotTable(spark, f"{root}/erased_listeners").read("user_id int")
-    return stored if stored is not None else spark.createDataFrame([], "user_id int")
+    # An empty range, unlike empty local rows, is known to be small, so joins with it move nothing.
+    return stored if stored is not None else spark.range(0).select(F.col("id").cast("int").alias("user_id"))
 
 
 def load_personal_tables(spark: SparkSession, catalog: DataFrame, log: DataFrame, root: str) -> None:
     """Replace the tables under ``root`` by what the log holds about listeners who were not erased."""
     log = mu.with_user_id(log).join(erased_listeners(spark, root), "user_id", "left_anti").select(*log.columns)
     for name, table in PERSONAL_TABLES.items():
-        _store(name, table.rows(catalog, log), f"{root}/{name}")
+        _store(name, table.rows(catalog, log), f"{root}/{name}", loaded=True)
 
 
 def erase_closed_accounts(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:

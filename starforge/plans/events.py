@@ -90,11 +90,12 @@ def song_by_session_item(log: DataFrame) -> DataFrame:
 
 
 def playlist_by_user_session(log: DataFrame) -> DataFrame:
-    """A listener's songs per session and item; the greatest (ts, song, artist, firstName, lastName) wins."""
+    """A listener's songs per session and item, in ranges of these; the greatest (ts, song, artist, firstName, lastName) wins."""
     rows = with_artist(log).withColumn("user_id", sf.whole_number_user("userId")).where(F.col("user_id").isNotNull())
     rows = rows.select("user_id", F.col("sessionId").cast("int").alias("session_id"),
                        F.col("itemInSession").cast("int").alias("item_in_session"),
                        "ts", "song", "artist", "firstName", "lastName")
+    rows = rows.repartitionByRange(*[F.asc_nulls_first(c) for c in ("user_id", "session_id", "item_in_session")])
     won = last_per_key(rows, ["user_id", "session_id", "item_in_session"],
                        ["ts", "song", "artist", "firstName", "lastName"], ["artist", "song", "firstName", "lastName"])
     return won.select("user_id", "session_id", "item_in_session", F.col("artist").alias("artist_name"),
@@ -137,9 +138,9 @@ def keyed_tables_from_extract(extract: DataFrame) -> dict[str, DataFrame]:
     return {"song_by_session_item": song, "playlist_by_user_session": playlist, "listeners_by_song": listeners}
 
 
-def store_keyed(df: DataFrame, name: str, path: str) -> str:
+def store_keyed(df: DataFrame, name: str, path: str, in_ranges: bool = False) -> str:
     part, clus = KEYED_LAYOUT[name]
-    return write_keyed_table(df, path, part, clus)
+    return write_keyed_table(df, path, part, clus, in_ranges)
 
 
 # Lookups ----------------------------------------------------------------------------------------
