@@ -153,3 +153,32 @@ def test_erased_listeners_do_not_come_back(spark, data_root, scratch):
     assert {r.erased for r in er.erase_closed_accounts(spark, log, scratch).collect()} == {0}
     er.load_personal_tables(spark, catalog, log, scratch)
     assert {r.table_name: (r.rows_before, r.erased) for r in er.erase_closed_accounts(spark, log, scratch).collect()} == {n: (r.rows_after, 0) for n, r in first.items()}
+
+
+def _made_up_log(spark, rows):
+    """Plays made up for these tests: (ts, sessionId, itemInSession, song, userId, source_file), the rest alike."""
+    types = dict(mu.LOG_FILE_TYPES)
+    given = ["ts", "sessionId", "itemInSession", "song", "userId", "source_file"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} {types[c]}" for c in given))
+    rest = {"page": "NextSong", "level": "free", "artist": "A", "length": 1.5, "auth": "in", "method": "PUT", "status": 200}
+    return df.select(*[F.col(c) if c in given else F.lit(rest.get(c)).cast(types[c]).alias(c) for c in mu.LOG_COLUMNS])
+
+
+def test_audit_compares_plays_of_one_moment_as_a_whole(spark, scratch):
+    log = _made_up_log(spark, [(1000, 5, 1, "b", "1", "f1"), (1000, 5, 1, "a", "2", "f2"), (1000, 5, 1, "a", "2", "f3"),
+                               (2000, 5, 2, "c", "1", "f1"), (2000, 4, 9, "d", "1", "f2"), (3000, 5, 3, "e", "", "f1")])
+    catalog = spark.createDataFrame([("S1", 1, "R1", None, None, None, "A", "a", 1.5, 0, "s", 0)],
+                                    "song_id string, num_songs bigint, artist_id string, artist_latitude double, artist_longitude double, "
+                                    "artist_location string, artist_name string, title string, duration double, year bigint, source_file string, line_in_file int")
+    paths = mu.load_upsert_star(spark, catalog, log, scratch)
+    fact = mu.SONGPLAYS.read(spark, paths["songplays"]).orderBy("songplay_id").collect()
+    assert [(r.songplay_id, r.user_id, r.session_id, r.song_id) for r in fact] == [(1, 2, 5, "S1"), (2, 1, 4, None)]
+    report = {r.source_file: tuple(r)[1:] for r in mu.audit_plays(spark, log, scratch).collect()}
+    assert report == {"f1": (3, 3, 1, 0, 0, 2, 0), "f2": (2, 2, 0, 2, 0, 0, 1), "f3": (1, 1, 0, 0, 1, 0, 0)}
+
+
+def test_no_erased_listener_means_no_shuffle_of_the_log(spark, scratch):
+    log = _made_up_log(spark, [(1000, 5, 1, "b", "1", "f1")])
+    kept = mu.with_user_id(log).join(er.erased_listeners(spark, scratch), "user_id", "left_anti")
+    assert kept.count() == 1
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
