@@ -13,6 +13,7 @@ from starforge.plans import erasure as er
 from starforge.plans import events as ev
 from starforge.plans import immigration as im
 from starforge.plans import music as mu
+from starforge.plans import music_jobs as mj
 from starforge.plans import music_database as mdb
 from starforge.streaming import backfill as bf
 from starforge.tables import reset_database
@@ -182,3 +183,12 @@ def test_no_erased_listener_means_no_shuffle_of_the_log(spark, scratch):
     kept = mu.with_user_id(log).join(er.erased_listeners(spark, scratch), "user_id", "left_anti")
     assert kept.count() == 1
     assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_prior_users_take_levels_from_a_log_without_later_columns(spark, scratch):
+    log = _made_up_log(spark, [(1000, 5, 1, "b", "1", "f1"), (2000, 5, 2, "c", "2", "f1")])
+    log.select(*mu.LOG_ORDER[:mu.LOG_ORDER.index("level") + 1], "page", "userId").write.parquet(f"{scratch}/activity_log.parquet")
+    prior = spark.createDataFrame([(1, "Ida", "Old", "F", "paid")], "user_id bigint, first_name string, last_name string, gender string, level string")
+    prior.write.parquet(f"{scratch}/prior_users.parquet")
+    merged = mj.run_upsert_users_prior(spark, scratch).orderBy("user_id")
+    assert [tuple(r) for r in merged.collect()] == [(1, "Ida", "Old", "F", "free"), (2, None, None, None, "free")]
