@@ -100,35 +100,49 @@ def level_changes_per_user(log: DataFrame) -> DataFrame:
         F.max(sf.epoch_millis("ts")).alias("last_change_at"))
 
 
-#: Songs of one session that are paired with all its others in one group of the join below.
+#: Songs of one session that are paired with each other, or with as many others of that session, at a time.
 SESSION_SLICE = 500
+#: Pairs of songs that one task counts before it passes them on, so that their counts fit into its memory.
+PAIRS_PER_TASK = 4_000_000
+
+
+def companions(played: DataFrame, session: list[str], k: int, work_path: str) -> DataFrame:
+    """(number, rank, companion, sessions): for every song number, the ``k`` others that share most sessions with it.
+
+    ``played`` has a row per play, with the columns of ``session`` and the song's ``number``; ties go to the lower number.
+    The songs of a long session are cut into slices, whose pairs are formed in different tasks.
+    """
+    spark = played.sparkSession
+    sets = played.dropna(subset=session).groupBy(*session).agg(F.sort_array(F.collect_set("number")).alias("songs"))
+    sets = spark.read.parquet(write_parquet(sets.select("songs").where(F.size("songs") > 1), f"{work_path}/sessions"))
+    size = F.size("songs").cast("long")
+    pairs = sets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, int(pairs / PAIRS_PER_TASK) + 1)
+    slices = F.transform(F.sequence(F.lit(1), F.size("songs"), F.lit(SESSION_SLICE)), lambda i: F.slice("songs", i, SESSION_SLICE))
+    sliced = sets.select(slices.alias("slices")).select("slices", F.posexplode("slices").alias("i", "one"))
+    met = sliced.select("one", F.explode(F.slice("slices", F.col("i") + 1, F.size("slices"))).alias("others")).repartition(tasks)
+    # Slices are in the order of the numbers, so each pair is formed once, lower number first, and then given to both its songs.
+    met = met.select(F.explode("one").alias("a"), "others").select("a", F.explode("others").alias("b")).where("a < b")
+    counted = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
+    both = counted.select("sessions", F.inline(F.array(F.struct(F.col("a").alias("number"), F.col("b").alias("companion")),
+                                                       F.struct(F.col("b").alias("number"), F.col("a").alias("companion")))))
+    order = Window.partitionBy("number").orderBy(F.desc("sessions"), "companion")
+    return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("number", "rank", "companion", "sessions")
 
 
 def songs_heard_together(log: DataFrame, k: int = 10) -> DataFrame:
     """For every (artist, song), the ``k`` others that most listening sessions played as well.
 
     A session is a (userId, sessionId) pair.  Songs are numbered in the order of artist and
-    song, so pairs are counted, and ties broken, by two numbers.  The songs of a long session
-    are cut into slices that meet all of the session's songs in different tasks, and each pair
-    is counted once and then given to both its songs.
+    song, so pairs are counted, and ties broken, by two numbers.
     """
     root = run_folder(log.sparkSession, "songs_heard_together")
     session = ["userId", "sessionId"]
-    heard = plays(log).where(F.col("artist").isNotNull() & F.col("song").isNotNull()).select(*session, "artist", "song").distinct()
-    heard = log.sparkSession.read.parquet(write_parquet(heard, f"{root}/heard"))
+    heard = plays(log).where(F.col("artist").isNotNull() & F.col("song").isNotNull()).select(*session, "artist", "song")
     songs = sequential_ids(heard.select("artist", "song").distinct(), ["artist", "song"], "number", work_path=f"{root}/songs")
-    slices = heard.groupBy(*session).agg(F.ceil(F.count(F.lit(1)) / SESSION_SLICE).cast("int").alias("slices"))
-    numbered = write_parquet(heard.join(songs, ["artist", "song"]).join(slices, session).select(*session, "number", "slices"), f"{root}/numbered")
-    numbered = log.sparkSession.read.parquet(numbered)
-    one = numbered.select(*session, F.col("number").alias("a"), F.pmod(F.xxhash64("number"), F.col("slices")).cast("int").alias("slice"))
-    others = numbered.select(*session, F.col("number").alias("b"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    pairs = one.join(others, [*session, "slice"]).where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("sessions"))
-    both = pairs.select("sessions", F.inline(F.array(F.struct(F.col("a").alias("number"), F.col("b").alias("companion")),
-                                                     F.struct(F.col("b").alias("number"), F.col("a").alias("companion")))))
-    order = Window.partitionBy("number").orderBy(F.desc("sessions"), "companion")
-    top = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    companions = songs.select(F.col("number").alias("companion"), F.col("artist").alias("companion_artist"), F.col("song").alias("companion_song"))
-    return top.join(companions, "companion").join(songs, "number").select(
+    top = companions(heard.join(songs, ["artist", "song"]).select(*session, "number"), session, k, root)
+    names = songs.select(F.col("number").alias("companion"), F.col("artist").alias("companion_artist"), F.col("song").alias("companion_song"))
+    return top.join(names, "companion").join(songs, "number").select(
         "artist", "song", "rank", "companion_artist", "companion_song", "sessions")
 
 
