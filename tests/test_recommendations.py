@@ -70,5 +70,23 @@ def test_every_listener_gets_new_songs_and_hits_are_counted(spark, data_root):
     assert 2 * report["best"].hits >= report["top"].hits
 
 
+def test_company_adds_up_over_popular_and_rare_songs_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(rec, "POPULAR", 4)
+    monkeypatch.setattr(rec, "SONG_BLOCK", 3)
+    rng = random.Random(6)
+    lists = {song: {c: rng.randint(1, 5) for c in rng.sample(range(12), 4) if c != song} for song in range(11)}  # song 11 has no company
+    known = {user: rng.sample(range(12), 5) for user in range(8)}
+    heard = spark.createDataFrame([(u, s, s, s + 1) for u, songs in known.items() for s in songs], "user_id int, name_number long, number long, sessions long")
+    together = spark.createDataFrame([(s, c, n) for s, others in lists.items() for c, n in others.items()], "name_number long, companion long, together long")
+    expected = collections.Counter()
+    for user, songs in known.items():
+        for song in songs:
+            for other, n in lists.get(song, {}).items():
+                if other not in songs:
+                    expected[user, other] += n / (song + 1 + rec.PRIOR)
+    got = {(r.user_id, r.companion): round(r.company, 9) for r in rec._company(heard, together).collect()}
+    assert got == {pair: round(n, 9) for pair, n in expected.items()}
+
+
 def test_no_plays_give_no_date(spark):
     assert rec.week_before_last_play(spark.createDataFrame([], LOG)) is None
