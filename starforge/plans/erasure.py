@@ -63,11 +63,17 @@ def load_personal_tables(spark: SparkSession, catalog: DataFrame, log: DataFrame
         _store(name, table.rows(catalog, log), f"{root}/{name}", loaded=True)
 
 
+def _count_rows(rows: DataFrame, erased: DataFrame) -> tuple[int, int]:
+    """Number of rows, and how many of them belong to erased listeners."""
+    marked = rows.select("user_id").join(erased.withColumn("gone", F.lit(True)), "user_id", "left")
+    return tuple(marked.agg(F.count(F.lit(1)), F.count("gone")).first())
+
+
 def erase_closed_accounts(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
     """Delete every row of listeners whose log says that they closed their account; returns row counts per table.
 
     What remains of a table is first stored aside, so a failure while the table is rewritten loses
-    nothing.  Tables without such rows are not touched.  Fails if an erased id is still found.
+    nothing.  Tables without such rows are neither copied nor rewritten.  Fails if an erased id is still found.
     """
     closed = mu.with_user_id(log.where(F.col("page") == CLOSED_PAGE)).select("user_id").where("user_id is not null")
     SnapshotTable(spark, f"{root}/erased_listeners").commit(closed.union(erased_listeners(spark, root)).distinct())
@@ -77,14 +83,13 @@ def erase_closed_accounts(spark: SparkSession, log: DataFrame, root: str) -> Dat
         path = f"{root}/{name}"
         if not exists(spark, path):
             continue
-        before = table.spec.read(spark, path).count()
-        rest = table.spec.read(spark, path).join(erased, "user_id", "left_anti").select(*table.spec.column_names)
-        rest = table.spec.read(spark, write_parquet(rest, f"{aside}/{name}"))
-        left = rest.count()
-        if left < before:
-            _store(name, rest, path)
-        stored = table.spec.read(spark, path)
-        if stored.join(erased, "user_id", "left_semi").limit(1).count():
-            raise q.DataQualityError(f"table {name} still holds erased listeners")
-        report.append((name, before, before - left, stored.count()))
+        before, gone = _count_rows(table.spec.read(spark, path), erased)
+        after = before
+        if gone:
+            rest = table.spec.read(spark, path).join(erased, "user_id", "left_anti").select(*table.spec.column_names)
+            _store(name, table.spec.read(spark, write_parquet(rest, f"{aside}/{name}")), path)
+            after, left = _count_rows(table.spec.read(spark, path), erased)
+            if left:
+                raise q.DataQualityError(f"table {name} still holds erased listeners")
+        report.append((name, before, gone, after))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, erased bigint, rows_after bigint")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starforge.operators import quality as q
 from starforge.operators.deliveries import DeliveredTables
 from starforge.operators.merge import SnapshotTable
+from starforge.operators.sinks import write_parquet
 from starforge.plans import erasure as er
 from starforge.plans import events as ev
 from starforge.plans import immigration as im
@@ -185,6 +186,22 @@ def test_no_erased_listener_means_no_shuffle_of_the_log(spark, scratch):
     assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tables_without_erased_listeners_are_not_copied(spark, scratch, monkeypatch):
+    log = _made_up_log(spark, [(1000, 5, 1, "a", "1", "f1"), (1000, 5, 1, "a", "1", "f1"), (2000, 5, 2, "b", "2", "f1"), (2000, 5, 2, "b", "2", "f1"),
+                               (3000, 6, 1, "c", "", "f1"), (4000, 6, 2, None, None, "f1"), (5000, 5, 3, "d", "3", "f1")])
+    catalog = spark.createDataFrame([], "song_id string, num_songs bigint, artist_id string, artist_latitude double, artist_longitude double, "
+                                        "artist_location string, artist_name string, title string, duration double, year bigint, source_file string, line_in_file int")
+    er.load_personal_tables(spark, catalog, log, scratch)
+    # Made up for the test: listener 2 closed the account.
+    closing = log.withColumn("page", F.when(F.col("userId") == "2", er.CLOSED_PAGE).otherwise(F.col("page")))
+    written = []
+    monkeypatch.setattr(er, "write_parquet", lambda df, path: written.append(path) or write_parquet(df, path))
+    report = [tuple(r) for r in er.erase_closed_accounts(spark, closing, scratch).collect()]
+    assert report == [("staging_events", 7, 2, 5), ("songplays", 0, 0, 0), ("users", 3, 1, 2), ("playlist_by_user_session", 3, 1, 2), ("listeners_by_song", 3, 1, 2)]
+    assert [path.rsplit("/", 1)[1] for path in written if not path.startswith(scratch)] == ["staging_events", "users", "playlist_by_user_session", "listeners_by_song"]
+    assert {r.user_id for r in mu.STAGING_EVENTS.read(spark, f"{scratch}/staging_events").collect()} == {1, 3, None}
+
+
 def test_prior_users_take_levels_from_a_log_without_later_columns(spark, scratch):
     log = _made_up_log(spark, [(1000, 5, 1, "b", "1", "f1"), (2000, 5, 2, "c", "2", "f1")])
     log.select(*mu.LOG_ORDER[:mu.LOG_ORDER.index("level") + 1], "page", "userId").write.parquet(f"{scratch}/activity_log.parquet")
