play_load_audit: put the plays of each time in order once instead of joining them with themselves

Symptom: The audit read the log four times, and grouped and sorted the same shuffled plays twice to find the first of each time.
Evidence: On 2.6 million log rows, loading the star and auditing it read 39.7 million rows and shuffled 897 MB; one pass looked only for times whose first play is unclear, another read whole plays for them even when there were none.
Fix: One window over each time numbers its plays and notices when the first one is unclear; whole plays are read only for such times.
Effect: at 1 GB of input CPU 1713 -> 1504 s, shuffle 9.18 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 4.07 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 470 -> 303 MB; at 6 GB of input CPU 8027 -> 6050 s, shuffle 59.63 -> 51.39 GB, spill 1.08 -> 1.08 GB, read 31.85 -> 24.89 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1796 -> 1239 s, shuffle 9.23 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 4.62 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 478 -> 303 MB.

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import functions as sf
@@ -384,28 +384,34 @@ def audit_plays(spark: SparkSession, log: DataFrame, root: str) -> DataFrame:
     fact = SnapshotTable(spark, f"{root}/songplays").read(SONGPLAYS.schema)
     # Plays are told apart by digests.  Only where these leave open which one comes first are whole plays compared.
     whole = listener_plays(log).where(F.col("ts").isNotNull()).select(*LOG_COLUMNS)
-    place, but_file = ["ts", "sessionId", "itemInSession"], [c for c in LOG_COLUMNS if c != "source_file"]
-    played = whole.select(*place, row_digest(whole, but_file).alias("play"), "source_file")
-    code = F.xxhash64(*but_file)
-    rivals = whole.select(*place, code.alias("code")).groupBy(*place).agg(F.min("code").alias("a"), F.max("code").alias("b")).where("a <> b")
-    rivals = spark.read.parquet(write_parquet(rivals.select("ts").distinct(), f"{root}/_work/{_token()}"))
-    compared = first_per_key(whole.join(rivals, "ts", "left_semi"), ["ts"], LOG_ORDER[1:]).select(*LOG_COLUMNS)
-    compared = compared.select("ts", F.struct(row_digest(compared, but_file).alias("play"), "source_file").alias("compared"))
-
-    played = played.repartition("ts").groupBy(*played.columns).agg(F.count(F.lit(1)).alias("n"))
-    first = played.groupBy("ts").agg(F.min(F.struct("sessionId", "itemInSession", "play", "source_file")).alias("least"))
-    first = first.join(compared, "ts", "left").select("ts", F.coalesce("compared", F.struct("least.play", "least.source_file")).alias("first"))
-    stored = fact.select(F.unix_millis("start_time").alias("ts"), F.col("song_id").isNull().alias("no_song"))
-    found = played.join(first, "ts").join(stored, "ts", "left")
+    place, but_file = ["sessionId", "itemInSession"], [c for c in LOG_COLUMNS if c != "source_file"]
+    played = whole.select("ts", *place, row_digest(whole, but_file).alias("play"), "source_file")
+    of_time = Window.partitionBy("ts")
+    in_order = of_time.orderBy(*place, "play", "source_file")
+    played = played.withColumns({"number": F.row_number().over(in_order), "first": F.first(F.struct(*place, "play")).over(in_order)})
     is_like = F.col("play") == F.col("first.play")
-    is_loaded = is_like & (F.col("source_file") == F.col("first.source_file"))
-    kinds = found.select("source_file", F.when(is_loaded, 1).otherwise(0).alias("loaded"), F.when(is_like, F.col("n") - F.when(is_loaded, 1).otherwise(0)).otherwise(0).alias("repeated"),
-                         F.when(is_like, 0).otherwise(F.col("n")).alias("lost"), F.when(is_loaded & F.coalesce("no_song", F.lit(True)), 1).otherwise(0).alias("without_song"))
-    sums = ["loaded", "repeated", "lost", "without_song"]
-    kinds = kinds.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in sums])
+    is_rival = reduce(and_, [F.col(c).eqNullSafe(F.col(f"first.{c}")) for c in place]) & ~is_like
+    stored = fact.select(F.unix_millis("start_time").alias("ts"), F.col("song_id").isNull().alias("no_song"))
+    found = played.withColumn("is_open", F.max(is_rival).over(of_time)).join(stored, "ts", "left")
+    # Plays are added up per file, but those of an open time stay apart until it is settled.
+    apart = [F.when(F.col("is_open"), F.col(c)).alias(c) for c in ("ts", "play")]
+    found = found.groupBy("source_file", F.coalesce("no_song", F.lit(True)).alias("no_song"), *apart).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("number") == 1).alias("loaded"), F.count_if(is_like).alias("alike"))
+    found = spark.read.parquet(write_parquet(found, f"{root}/_work/{_token()}"))
+    open_times = found.where("ts is not null").select("ts").distinct()
+    if not open_times.isEmpty():
+        compared = first_per_key(whole.join(open_times, "ts", "left_semi"), ["ts"], LOG_ORDER[1:]).select(*LOG_COLUMNS)
+        compared = compared.select("ts", F.struct(row_digest(compared, but_file).alias("play"), "source_file").alias("first"))
+        is_loaded = is_like & (F.col("source_file") == F.col("first.source_file"))
+        settled = found.where("ts is not null").join(compared, "ts").withColumns({
+            "loaded": F.when(is_loaded, 1).otherwise(0), "alike": F.when(is_like, F.col("n")).otherwise(0)})
+        found = found.where("ts is null").unionByName(settled.select(*found.columns))
+    sums = {"loaded": F.col("loaded"), "repeated": F.col("alike") - F.col("loaded"), "lost": F.col("n") - F.col("alike"),
+            "without_song": F.when(F.col("no_song"), F.col("loaded")).otherwise(0)}
+    kinds = found.groupBy("source_file").agg(*[F.sum(v).alias(c) for c, v in sums.items()])
     files = with_user_id(log).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("page") == PLAY_PAGE).alias("plays"), F.count_if((F.col("page") == PLAY_PAGE) & F.col("user_id").isNull()).alias("rejected"))
-    report = files.join(kinds, "source_file", "left").fillna(0, sums).select("source_file", "lines", "plays", "rejected", *sums)
+    report = files.join(kinds, "source_file", "left").fillna(0, list(sums)).select("source_file", "lines", "plays", "rejected", *sums)
     report = spark.read.parquet(write_parquet(report, f"{root}/_work/{_token()}"))
     loaded, stored = report.agg(F.sum("loaded")).first()[0] or 0, fact.count()
     if loaded != stored:

@@ -179,6 +179,18 @@ def test_audit_compares_plays_of_one_moment_as_a_whole(spark, scratch):
     assert report == {"f1": (3, 3, 1, 0, 0, 2, 0), "f2": (2, 2, 0, 2, 0, 0, 1), "f3": (1, 1, 0, 0, 1, 0, 0)}
 
 
+def test_audit_compares_no_whole_plays_when_their_places_differ(spark, scratch, monkeypatch):
+    log = _made_up_log(spark, [(1000, None, 1, "a", "1", "f1"), (1000, None, 1, "a", "1", "f1"), (1000, None, 1, "a", "1", "f2"), (1000, 3, 1, "b", "2", "f1"),
+                               (1000, 3, 1, "c", "2", "f1"), (2000, 5, None, None, "1", "f2"), (2000, 5, 2, None, "1", "f2"), (3000, 5, 3, "d", None, "f3")])
+    catalog = spark.createDataFrame([("S1", 1, "R1", None, None, None, "A", "a", 1.5, 0, "s", 0)],
+                                    "song_id string, num_songs bigint, artist_id string, artist_latitude double, artist_longitude double, "
+                                    "artist_location string, artist_name string, title string, duration double, year bigint, source_file string, line_in_file int")
+    mu.load_upsert_star(spark, catalog, log, scratch)
+    monkeypatch.setattr(mu, "first_per_key", None)
+    report = {r.source_file: tuple(r)[1:] for r in mu.audit_plays(spark, log, scratch).collect()}
+    assert report == {"f1": (4, 4, 0, 1, 1, 2, 0), "f2": (3, 3, 0, 1, 1, 1, 1), "f3": (1, 1, 1, 0, 0, 0, 0)}
+
+
 def test_no_erased_listener_means_no_shuffle_of_the_log(spark, scratch):
     log = _made_up_log(spark, [(1000, 5, 1, "b", "1", "f1")])
     kept = mu.with_user_id(log).join(er.erased_listeners(spark, scratch), "user_id", "left_anti")
